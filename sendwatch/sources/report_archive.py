@@ -134,5 +134,10 @@ def write_reports(documents: DataFrame, folder: str) -> None:
 
 def read_written_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports written by ``write_reports``: ``report_date``, ``report_name``, ``body``."""
-    files = spark.read.schema("value string, report_date date, report_name string").text(folder, wholetext=True)
-    return files.select("report_date", "report_name", F.col("value").alias("body"))
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.to_date(F.regexp_extract(path, r"report_date=([0-9-]+)/", 1)).alias("report_date"),
+        F.regexp_extract(path, r"report_name=([^/]+)/", 1).alias("report_name"),
+        F.col("value").alias("body"),
+    )
