@@ -273,3 +273,18 @@ SELECT CAST(row_number() OVER (ORDER BY stuck_invoices DESC, seller_tax_code) AS
        seller_tax_code, stuck_invoices, stuck_invoices / (SELECT n FROM total) AS share
 FROM per_code ORDER BY rank LIMIT 20
 """
+
+
+# DataSketches HLL log2 of register count: about 0.8% relative standard error on large days, and
+# small days stay exact inside the sketch's coupon list.
+HLL_LG_K = 14
+
+
+def approx_distinct_sellers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation day: approximate distinct sellers with stuck invoices (a mergeable HLL
+    sketch, cheap at fleet scale) and the exact number of such rows."""
+    rows = with_status(read_table(spark, data_dir, "invoices")).where(F.col("seller_tax_code").isNotNull())
+    return rows.groupBy(F.to_date("creation_time").alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("seller_tax_code", HLL_LG_K)).cast("double").alias("sellers_approx"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )

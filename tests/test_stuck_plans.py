@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sendwatch.plans import hygiene, stuck
@@ -36,3 +38,21 @@ def test_matches_sql(spark, job, sql, folder):
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_approx_distinct_sellers_daily_within_five_percent(spark):
+    import duckdb
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = dict(
+        (day, (n, rows))
+        for day, n, rows in duckdb.sql(
+            "SELECT CAST(creation_time AS DATE), count(DISTINCT seller_tax_code), count(*) "
+            f"FROM '{d}/invoices.parquet' WHERE send_tax_status = 3 AND seller_tax_code IS NOT NULL GROUP BY 1"
+        ).fetchall()
+    )
+    got = {r.day: (r.sellers_approx, r.n_rows) for r in stuck.approx_distinct_sellers_daily(spark, d).collect()}
+    assert set(got) == set(exact)
+    for day, (n, rows) in exact.items():
+        assert got[day][1] == rows
+        assert abs(got[day][0] - n) <= 0.05 * n
