@@ -8,7 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # A Vietnamese tax code: exactly 10 ASCII digits, optionally '-' and a 3-digit branch number.
 VALID_TAX_CODE = r"^[0-9]{10}(-[0-9]{3})?$"
@@ -46,3 +46,48 @@ def normalize_name(names: pd.Series) -> pd.Series:
     than once per invoice.
     """
     return names.map(normalize_name_text, na_action="ignore")
+
+
+# Vietnamese legal-form and branch designations (accent-folded, upper case), removed as whole
+# phrases before comparing the core of business names.
+LEGAL_FORM_PHRASES = (
+    "CONG TY",
+    "TNHH",
+    "CO PHAN",
+    "MOT THANH VIEN",
+    "CHI NHANH",
+    "DOANH NGHIEP TU NHAN",
+    "HOP TAC XA",
+    "CUA HANG",
+    "VAN PHONG DAI DIEN",
+)
+_LEGAL_FORM = re.compile(r"\b(?:" + "|".join(re.escape(p) for p in LEGAL_FORM_PHRASES) + r")\b")
+_NON_WORD = re.compile(r"[^0-9A-Z ]+")
+
+
+def fold_accents(text: str) -> str:
+    """Upper-case ASCII letters and digits only: accents dropped, Đ read as D."""
+    decomposed = unicodedata.normalize("NFD", text.upper().replace("Đ", "D").replace("đ", "D"))
+    bare = "".join(c for c in decomposed if not unicodedata.combining(c))
+    return _WHITESPACE.sub(" ", _NON_WORD.sub(" ", bare)).strip()
+
+
+def name_keys_text(name: str | None) -> list[str]:
+    """Blocking keys of a business name: its normal form, its accent-folded form, and its core
+    (folded, legal-form words removed, remaining words sorted). Names sharing a key are treated
+    as likely the same business."""
+    if name is None:
+        return []
+    keys = ["norm:" + (normalize_name_text(name) or "")]
+    folded = fold_accents(name)
+    keys.append("fold:" + folded)
+    core = sorted(w for w in _LEGAL_FORM.sub(" ", folded).split(" ") if w)
+    if len(core) >= 2:
+        keys.append("core:" + " ".join(core))
+    return [k for k in keys if not k.endswith(":")]
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def name_keys(names: pd.Series) -> pd.Series:
+    """Vectorised ``name_keys_text``; applied to distinct names only."""
+    return names.map(lambda n: name_keys_text(n) if isinstance(n, str) else [])
