@@ -60,7 +60,8 @@ def chosen_connections(connections: DataFrame, tenants: DataFrame, routes: DataF
     here; callers that publish must drop ``value`` and apply ``without_secret``.
     """
     usable = registered(connections, tenants).where(~has_bad_piece(F.col("value")))
-    routed = usable.join(best_routes(usable, routes), list(CONNECTION_KEY))
+    # The route matches carry every connection column, so no join back to the connections.
+    routed = best_routes(usable, routes)
     winner = routed.groupBy("tenant_id").agg(
         F.max_by(
             F.struct("name", "value", F.col("route.priority").alias("priority"), F.col("route.replica_host").alias("replica_host")),

@@ -21,7 +21,6 @@ from sendwatch.operators.registry import (
     best_routes,
     chosen_connections,
     endpoints,
-    registered,
     route_matches,
     routing_rows,
     tenants_by_endpoint,
@@ -92,7 +91,7 @@ def unscanned_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = companies.unionByName(grouped).distinct()
 
     per_tenant = conns.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n_conn"))
-    routed = conns.join(best_routes(conns, routes), list(CONNECTION_KEY), "left_semi")
+    routed = best_routes(conns, routes)
     routed_stats = routed.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("n_routed"),
         F.count(F.when(~has_bad_piece(F.col("value")), 1)).alias("n_routed_ok"),

@@ -72,13 +72,25 @@ def read_source(
     columns: dict[str, str] = SOURCE_COLUMNS,
     created_from: str | None = None,
     fetch_size: int = 10_000,
+    slices: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """The invoice rows of ``endpoint``'s tenants, one Spark partition per tenant, columns
-    renamed and typed as landed. ``created_from`` pushes a lower time bound into the query."""
+    """The invoice rows of ``endpoint``'s tenants, one Spark partition per tenant (or per tenant
+    and time slice), columns renamed and typed as landed.
+
+    ``created_from`` pushes a lower time bound into the query. ``slices`` - ``[lo, hi)`` creation
+    time ranges - split every tenant's read further, so a tenant holding most of a database's
+    rows is read by many tasks instead of one."""
     tenant_column = columns["tenant_id"]
+    created = columns["creation_time"]
     predicates = [f'"{tenant_column}" = {_quote(t)}' for t in endpoint.tenant_ids]
     if created_from:
-        predicates = [f'{p} AND "{columns["creation_time"]}" >= TIMESTAMP {_quote(created_from)}' for p in predicates]
+        predicates = [f'{p} AND "{created}" >= TIMESTAMP {_quote(created_from)}' for p in predicates]
+    if slices:
+        predicates = [
+            f'{p} AND "{created}" >= TIMESTAMP {_quote(lo)} AND "{created}" < TIMESTAMP {_quote(hi)}'
+            for p in predicates
+            for lo, hi in slices
+        ]
     properties = {"fetchsize": str(fetch_size)}
     if endpoint.user is not None:
         properties["user"] = endpoint.user
@@ -98,9 +110,8 @@ def mask_secret(message: str, secrets: Iterable[str | None]) -> str:
 def land_endpoint(spark: SparkSession, endpoint: Endpoint, out: str, reader: Callable[..., DataFrame] = read_source) -> tuple:
     """Read one endpoint and write its rows below ``out/source_id=<id>``; returns an outcome row."""
     try:
-        rows = reader(spark, endpoint).withColumn("source_id", F.lit(endpoint.source_id))
         path = f"{out}/source_id={endpoint.source_id}"
-        rows.drop("source_id").write.mode("overwrite").parquet(path)
+        reader(spark, endpoint).write.mode("overwrite").parquet(path)
         landed = spark.read.parquet(path).count()
         return (endpoint.source_id, endpoint.host, len(endpoint.tenant_ids), landed, None)
     except Exception as error:  # one dead source must not stop the fleet
