@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sendwatch.functions.connections import REQUIRED_KEYS, mask_passwords, missing_keys
 from sendwatch.functions.timecols import hours, ntz, whole_seconds
 from sendwatch.operators.joins import bounded_broadcast, hour_range_join
-from sendwatch.operators.registry import chosen_connections, endpoints, tenants_by_endpoint
+from sendwatch.operators.registry import chosen_connections
 from sendwatch.operators.scanning import (
     CATCHUP,
     SHARED_SOURCE,
@@ -30,6 +30,9 @@ from sendwatch.operators.scanning import (
     latest_run,
     run_at,
     run_outcomes,
+    discovery_plan,
+    only_if_empty,
+    override_plan,
     scan_windows,
     windows_for_plan,
 )
@@ -217,46 +220,13 @@ FROM l WHERE prev_run_ts IS NOT NULL AND epoch_us(next_run_ts) - epoch_us(prev_r
 # --- plans -------------------------------------------------------------------------------------
 
 
-def _only_if_empty(df: DataFrame, gate: DataFrame) -> DataFrame:
-    """``df`` when ``gate`` has no rows, else no rows: an anti-join against one gate row."""
-    one = F.broadcast(gate.select(F.lit(1).alias("_g")).limit(1))
-    return df.withColumn("_g", F.lit(1)).join(one, "_g", "left_anti").drop("_g")
-
-
-def override_plan(overrides: DataFrame) -> DataFrame:
-    props = F.col("props")
-    return overrides.select(
-        props["Database"].alias("source_id"),
-        "tenant_id",
-        props["Host"].alias("host"),
-        F.lit("override").alias("kind"),
-    )
-
-
-def discovery_plan(connections, tenants, routes, companies) -> DataFrame:
-    grouped = tenants_by_endpoint(endpoints(chosen_connections(connections, tenants, routes)))
-    dedicated = grouped.select(
-        F.col("database_name").alias("source_id"),
-        F.explode("tenant_ids").alias("tenant_id"),
-        "host",
-        F.lit("dedicated").alias("kind"),
-    )
-    shared = companies.select(
-        F.lit(SHARED_SOURCE).alias("source_id"),
-        F.col("id").alias("tenant_id"),
-        F.lit(None).cast("string").alias("host"),
-        F.lit("shared").alias("kind"),
-    )
-    return dedicated.unionByName(shared)
-
-
 def scan_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tenants are scanned in which database: the override list alone if it has entries,
     otherwise discovered dedicated tenants plus the shared database's tenants."""
     t = Tables(spark, data_dir)
     overrides = t.overrides
     discovered = discovery_plan(t.tenant_connections, t.tenants, t.routes, t.tenant_companies)
-    return override_plan(overrides).unionByName(_only_if_empty(discovered, overrides))
+    return override_plan(overrides).unionByName(only_if_empty(discovered, overrides))
 
 
 # --- replay and reports ------------------------------------------------------------------------
@@ -359,14 +329,25 @@ def alert_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, out: str) -> DataFrame:
-    """Scan ``plan`` at ``as_of``; write report, alert, failures and state below ``out``."""
+    """Scan ``plan`` at ``as_of``; write report, alert, failures and state below ``out``.
+
+    The windows (one row per planned pair) are written first and read back, so the plan is
+    computed once and its size, lower time bound and broadcast check all come from that small
+    table.
+    """
     t = Tables(spark, data_dir)
-    run = run_at(t.scan_runs, as_of)
-    outcomes = run_outcomes(t.scan_outcomes, run)
-    failed_sources = outcomes.where("read_failed").select("source_id")
+    run = run_at(t.scan_runs, as_of).first()
+    run_id = run.run_id if run else None
+    outcomes = t.scan_outcomes.where(F.col("run_id") == F.lit(run_id)) if run else t.scan_outcomes.limit(0)
+    per_source = outcomes.groupBy("source_id").agg(F.max(F.col("error").isNotNull()).alias("read_failed"))
     state = t.scan_state
 
-    windows = windows_for_plan(plan, state, as_of).join(bounded_broadcast(failed_sources), "source_id", "left_anti")
+    windows_path = f"{out}/windows"
+    planned_windows = windows_for_plan(plan, state, as_of).join(F.broadcast(per_source), "source_id", "left")
+    planned_windows.write.mode("overwrite").parquet(windows_path)
+    planned = spark.read.parquet(windows_path)
+    # Pairs whose database failed in this run yield nothing; their state is flagged below.
+    windows = planned.where(~F.coalesce(F.col("read_failed"), F.lit(False)))
     lower = windows.agg(F.min("lo")).first()[0]
     counts = scan_windows(t.invoices, windows, lower)
 
@@ -374,10 +355,11 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     counts.write.mode("overwrite").parquet(staged)
     report = report_columns(spark.read.parquet(staged))
 
-    stamped = report.withColumn("report_name", report_name(ntz(as_of))).withColumn("report_date", F.to_date(ntz(as_of)))
-    documents = report_documents(stamped).join(stamped.select("report_name", "report_date").distinct(), "report_name")
+    name = report_name(ntz(as_of))
+    stamped = report.withColumn("report_name", name).withColumn("report_date", F.to_date(ntz(as_of)))
+    documents = report_documents(stamped).withColumn("report_date", F.to_date(ntz(as_of)))
     write_reports(documents, f"{out}/reports")
-    written = read_written_reports(spark, f"{out}/reports").where(F.col("report_name") == report_name(ntz(as_of)))
+    written = read_written_reports(spark, f"{out}/reports").where(F.col("report_name") == name)
     alerts = written.select(
         F.concat(F.lit(f"{out}/reports/"), F.col("report_name")).alias("path"),
         "report_name",
@@ -386,20 +368,20 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     )
     queue_alerts(alerts, f"{out}/outbox")
 
-    errors = t.scan_outcomes.join(F.broadcast(run.select("run_id")), "run_id", "left_semi").where(F.col("error").isNotNull())
+    errors = outcomes.where(F.col("error").isNotNull())
     errors.select("run_id", "source_id", mask_passwords(F.col("error")).alias("error")).write.mode("overwrite").parquet(
         f"{out}/failures"
     )
 
-    planned = plan.select("source_id", "tenant_id").distinct()
+    planned = planned.select("source_id", "tenant_id")
     known = state.join(planned, ["source_id", "tenant_id"], "left_semi")
     new_pairs = planned.join(state, ["source_id", "tenant_id"], "left_anti").select(
         "tenant_id", "source_id", F.lit(None).cast("timestamp_ntz").alias("checkpoint_ts"), F.lit(False).alias("failed")
     )
     untouched = state.join(planned, ["source_id", "tenant_id"], "left_anti")
-    advanced = advance_state(known.unionByName(new_pairs), outcomes_with_planned(outcomes, planned), as_of)
-    run_id = run.first()
-    write_state_version(advanced.unionByName(untouched), f"{out}/state", run_id.run_id if run_id else 0)
+    read = outcomes_with_planned(per_source, planned)
+    advanced = advance_state(known.unionByName(new_pairs), read, as_of)
+    write_state_version(advanced.unionByName(untouched), f"{out}/state", run_id if run_id is not None else 0)
     return report
 
 

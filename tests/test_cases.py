@@ -169,3 +169,32 @@ def test_entries_keep_text_exactly(spark):
     (row,) = explode_entries(classify_files(files)).collect()
     assert row.TaxCode == " 0100000001" and row.SellerLegalName == "CÔNG  TY " and row.SendingInvoice is None
     assert row.run_ts == dt.datetime(2024, 9, 1) and row.entry_index == 0
+
+
+def test_cycle_isolates_a_failed_database(spark, tmp_path):
+    # Made-up fleet: t1 and t2 share the central database, t3 has a dedicated one.
+    before = AS_OF - 30 * H
+    folder = _write_tables(
+        spark,
+        str(tmp_path / "data"),
+        invoices=[
+            ("a", "central", "t1", "0100000001", "A", 3, AS_OF - H, None),
+            ("b", "db3", "t3", "0100000003", "C", 3, AS_OF - H, None),
+        ],
+        tenants=[(t, t, True, False, before) for t in ("t1", "t2", "t3")],
+        tenant_connections=[("t3", "Default", "Host=pg-a.example;Port=5432;Database=db3;User ID=u;Password=made-up;")],
+        routes=[(1, "pg-a.example", "ro-a.example")],
+        tenant_companies=[("t1", before), ("t2", before)],
+        scan_runs=[(7, AS_OF)],
+        scan_outcomes=[(7, AS_OF, "central", "connection refused Password=made-up-2;"), (7, AS_OF, "db3", None)],
+        scan_state=[("t1", "central", AS_OF - 3 * H, False), ("t3", "db3", AS_OF - H, False)],
+    )
+    out = str(tmp_path / "cycle")
+    rows = [tuple(r) for r in cycle.scheduled_scan(spark, folder, out_dir=out).collect()]
+    assert rows == [("0100000003", "C", 1)]
+    state = {(r.tenant_id, r.source_id): (r.checkpoint_ts, r.failed) for r in spark.read.parquet(out + "/state").collect()}
+    assert state[("t1", "central")] == (AS_OF - 3 * H, True)
+    assert state[("t2", "central")] == (None, True)
+    assert state[("t3", "db3")] == (AS_OF, False)
+    (failure,) = spark.read.parquet(out + "/failures").collect()
+    assert failure.error == "connection refused Password=***;"
