@@ -369,3 +369,29 @@ FROM s
 WHERE to_timestamp(h * 3600) BETWEEN TIMESTAMPTZ '2024-09-08 00:00:00+00' AND TIMESTAMPTZ '2024-09-30 23:00:00+00'
   AND changes >= 5 AND changes > mean + 3 * sqrt(greatest(sq - mean * mean, 0))
 """
+
+
+def stuck_reopen_rate(spark: SparkSession, data_dir: str, reopen_hours: float = 24) -> DataFrame:
+    """Per seller and ISO week of episode start: closed episodes, and how many of them were
+    followed by the same invoice entering sending status again within ``reopen_hours`` of
+    leaving it - a sign the tax authority keeps rejecting that seller's invoices."""
+    eps = episodes(feed(spark, data_dir))
+    order = Window.partitionBy(*INVOICE).orderBy("start_at", "start_seq")
+    closed = eps.withColumn("next_start", F.lead("start_at").over(order)).where(F.col("end_at").isNotNull())
+    reopened = F.col("next_start").isNotNull() & (delta_hours(F.col("end_at"), F.col("next_start")) <= reopen_hours)
+    weekly = closed.groupBy("seller_tax_code", F.date_trunc("week", "start_at").alias("week")).agg(
+        F.count(F.lit(1)).alias("closed_episodes"), F.count(F.when(reopened, 1)).alias("reopened")
+    )
+    return weekly.withColumn("reopen_rate", F.col("reopened") / F.col("closed_episodes"))
+
+
+STUCK_REOPEN_RATE_SQL = "WITH " + EPISODES_CTE + """,
+n AS (
+  SELECT *, lead(start_at) OVER (PARTITION BY source_id, invoice_id ORDER BY start_at, start_seq) AS next_start
+  FROM episodes
+)
+SELECT seller_tax_code, date_trunc('week', start_at) AS week, count(*) AS closed_episodes,
+       count(*) FILTER (WHERE next_start IS NOT NULL AND epoch_us(next_start) - epoch_us(end_at) <= 24 * 3600e6) AS reopened,
+       count(*) FILTER (WHERE next_start IS NOT NULL AND epoch_us(next_start) - epoch_us(end_at) <= 24 * 3600e6) / count(*) AS reopen_rate
+FROM n WHERE end_at IS NOT NULL GROUP BY 1, 2
+"""

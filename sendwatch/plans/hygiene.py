@@ -343,3 +343,36 @@ SELECT tenant_id, count(*) AS n, avg(delay) AS mean_s,
        quantile_disc(delay, 0.5) AS median_s, max(delay) AS max_s
 FROM d WHERE delay >= 0 GROUP BY tenant_id
 """
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per database: how fresh its landed invoices are at ``as_of`` - the latest creation time
+    not after ``as_of``, its lag in hours, rows created in the last 24 hours and rows stamped in
+    the future. A database whose extract stalled shows a growing lag and no recent rows."""
+    rows = distinct_rows(read_table(spark, data_dir, "invoices"))
+    now = ntz(as_of)
+    past = F.when(F.col("creation_time") <= now, F.col("creation_time"))
+    stats = rows.groupBy("source_id").agg(
+        F.max(past).alias("last_created"),
+        F.count(F.when((F.col("creation_time") > now - F.expr("INTERVAL 24 HOURS")) & (F.col("creation_time") <= now), 1)).alias("rows_last_24h"),
+        F.count(F.when(F.col("creation_time") > now, 1)).alias("future_rows"),
+    )
+    return stats.select(
+        "source_id",
+        "last_created",
+        (delta_seconds(F.col("last_created"), now) / 3600.0).alias("lag_hours"),
+        "rows_last_24h",
+        "future_rows",
+    )
+
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source_id,
+       max(creation_time) FILTER (WHERE creation_time <= TIMESTAMP '2024-10-01 00:00:00') AS last_created,
+       (epoch_us(TIMESTAMP '2024-10-01 00:00:00')
+        - epoch_us(max(creation_time) FILTER (WHERE creation_time <= TIMESTAMP '2024-10-01 00:00:00'))) / 3600e6 AS lag_hours,
+       count(*) FILTER (WHERE creation_time > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 24 HOUR
+                          AND creation_time <= TIMESTAMP '2024-10-01 00:00:00') AS rows_last_24h,
+       count(*) FILTER (WHERE creation_time > TIMESTAMP '2024-10-01 00:00:00') AS future_rows
+FROM (SELECT DISTINCT * FROM invoices) GROUP BY source_id
+"""

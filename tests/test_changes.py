@@ -25,6 +25,7 @@ CASES = [
     (changes.stuck_sla_breaches, changes.STUCK_SLA_BREACHES_SQL),
     (changes.invoice_snapshot, changes.INVOICE_SNAPSHOT_SQL),
     (changes.stuck_spike_alerts, changes.STUCK_SPIKE_ALERTS_SQL),
+    (changes.stuck_reopen_rate, changes.STUCK_REOPEN_RATE_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (hygiene.seller_daily_stuck, hygiene.SELLER_DAILY_STUCK_SQL),
     (hygiene.future_dated_invoices, hygiene.FUTURE_DATED_INVOICES_SQL),
     (hygiene.sign_latency_stats, hygiene.SIGN_LATENCY_STATS_SQL),
+    (hygiene.source_freshness, hygiene.SOURCE_FRESHNESS_SQL),
 ]
 
 
