@@ -34,6 +34,7 @@ from sendwatch.operators.scanning import (
     only_if_empty,
     override_plan,
     scan_windows,
+    shared_tenants,
     windows_for_plan,
 )
 from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, seller_counts, with_status
@@ -400,7 +401,7 @@ def scheduled_scan(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_d
     t = Tables(spark, data_dir)
     chosen = chosen_connections(t.tenant_connections, t.tenants, t.routes)
     dedicated = chosen.select(F.trim(F.col("props")["Database"]).alias("source_id"), "tenant_id")
-    shared = t.tenant_companies.select(F.lit(SHARED_SOURCE).alias("source_id"), F.col("id").alias("tenant_id"))
+    shared = shared_tenants(t.tenant_companies).select(F.lit(SHARED_SOURCE).alias("source_id"), "tenant_id")
     return run_cycle(spark, data_dir, dedicated.unionByName(shared), as_of, out)
 
 

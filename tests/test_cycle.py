@@ -127,3 +127,13 @@ def test_empty_run_writes_nothing(spark, tmp_path):
     assert not any(f.endswith(".txt") for _, _, fs in os.walk(out + "/reports") for f in fs)
     assert spark.read.parquet(out + "/outbox").count() == 0
     assert spark.read.parquet(out + "/state").count() > 0
+
+
+def test_advance_checkpoints_rerun_gives_same_version(spark, tmp_path):
+    d = _dir("sf0.01")
+    out = str(tmp_path / "advance")
+    first = sorted(tuple(r) for r in cycle.advance_checkpoints(spark, d, out_dir=out).collect())
+    second = sorted(tuple(r) for r in cycle.advance_checkpoints(spark, d, out_dir=out).collect())
+    assert first == second
+    versions = [p for p in os.listdir(out + "/state") if p.startswith("run_id=")]
+    assert len(versions) == 1
