@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import REQUIRED_KEYS, mask_passwords, missing_keys
 from sendwatch.functions.timecols import hours, ntz, whole_seconds
-from sendwatch.operators.joins import bounded_broadcast, hour_range_join
+from sendwatch.operators.joins import hour_range_join
 from sendwatch.operators.registry import chosen_connections
 from sendwatch.operators.scanning import (
     CATCHUP,
@@ -37,7 +37,7 @@ from sendwatch.operators.scanning import (
     shared_tenants,
     windows_for_plan,
 )
-from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, seller_counts, with_status
+from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, with_status
 from sendwatch.runtime import new_run_dir
 from sendwatch.sources.report_archive import (
     classify_files,

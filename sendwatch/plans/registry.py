@@ -127,7 +127,7 @@ def double_scanned_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant ids referenced elsewhere that are not in the tenant registry, per table."""
-    ids = read_table(spark, data_dir, "tenants").select(F.col("id").alias("tenant_id")).distinct()
+    ids = bounded_broadcast(read_table(spark, data_dir, "tenants").select(F.col("id").alias("tenant_id")).distinct())
     references = [
         ("tenant_connections", "tenant_id"),
         ("tenant_companies", "id"),
@@ -138,7 +138,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, column in references:
         refs = read_table(spark, data_dir, table).select(F.col(column).alias("tenant_id"))
         counted = refs.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        orphans = counted.join(bounded_broadcast(ids), "tenant_id", "left_anti")
+        orphans = counted.join(ids, "tenant_id", "left_anti")
         parts.append(orphans.select(F.lit(table).alias("source_table"), "tenant_id", "n_rows"))
     result = parts[0]
     for part in parts[1:]:

@@ -16,7 +16,6 @@ from sendwatch.operators.joins import single_row, with_scalars
 from sendwatch.operators.stuck import (
     created_recently,
     created_since,
-    report_columns,
     seller_counts,
     signed_before,
     signed_within,

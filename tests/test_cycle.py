@@ -7,7 +7,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from sendwatch.plans import cycle
 from tests import archive_reference as ref
