@@ -12,6 +12,7 @@ Each job declares its aggregation once (``windowed``) and runs it two ways on th
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,19 @@ def windowed(rows: DataFrame, size: str, slide: str | None, groups: tuple[str, .
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *groups, "value")
 
 
+def remember_watermark(spark: SparkSession, path: str, mark: str | None) -> str | None:
+    """Store the watermark a run reached next to its checkpoint; a resumed run that found no new
+    input (and so reports none) reuses the stored one."""
+    if mark is not None:
+        spark.createDataFrame([(mark,)], "watermark string").write.mode("overwrite").parquet(path)
+        return mark
+    try:
+        row = spark.read.parquet(path).first()
+    except AnalysisException:
+        return None
+    return row.watermark if row else None
+
+
 def replay_windows(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +68,7 @@ def replay_windows(
         .start()
     )
     closed = spark.read.schema(windowed(deduped, size, slide, groups, agg).schema).parquet(f"{out}/closed")
-    mark = final_watermark(query)
+    mark = remember_watermark(spark, f"{out}/watermark", final_watermark(query))
     feed = first_deliveries(read_table(spark, data_dir, "invoice_changes"))
     if mark is None:
         return windowed(feed, size, slide, groups, agg)

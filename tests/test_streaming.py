@@ -86,3 +86,12 @@ def test_restart_from_checkpoint_adds_nothing(spark, tmp_path):
     first = state.dedupe_change_feed(spark, d, out_dir=out).count()
     again = state.dedupe_change_feed(spark, d, out_dir=out).count()
     assert first == again
+
+
+def test_sliding_counts_survive_a_restart(spark, tmp_path):
+    d = _dir("sf0.001")
+    out = str(tmp_path / "sliding-restart")
+    first = windows.sliding_stuck_counts(spark, d, out_dir=out)
+    rows_first = spark_rows(first)
+    again = windows.sliding_stuck_counts(spark, d, out_dir=out)
+    assert spark_rows(again) == rows_first
