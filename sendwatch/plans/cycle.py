@@ -337,6 +337,8 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     table.
     """
     t = Tables(spark, data_dir)
+    # A pair without a database name cannot be read (and matches no landed invoice).
+    plan = plan.where(F.col("source_id").isNotNull())
     run = run_at(t.scan_runs, as_of).first()
     run_id = run.run_id if run else None
     outcomes = t.scan_outcomes.where(F.col("run_id") == F.lit(run_id)) if run else t.scan_outcomes.limit(0)
