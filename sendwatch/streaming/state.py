@@ -6,7 +6,7 @@ duplicates anything (the engine re-runs an uncommitted batch with the same id an
 
 * ``dedupe_change_feed`` lands each change once, its first delivery, and counts deliveries.
 * ``invoice_snapshot_upsert`` merges the feed into a current-state table, one row per invoice,
-  where a late older change never overwrites a newer one.
+  where a late older change never overwrites a newer one (keyed streaming state, update mode).
 * ``monitor_changes`` keeps the latest state of each invoice still inside the lookback and
   writes, per batch, the sellers whose invoices are stuck now.
 """
@@ -48,8 +48,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream(spark, table_stream_path(data_dir, "invoice_changes"))
+def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return change_stream(spark, table_stream_path(data_dir, "invoice_changes"), max_files_per_trigger)
 
 
 # --- exactly-once landing ----------------------------------------------------------------------
@@ -78,12 +78,14 @@ def land_first_deliveries(batch: DataFrame, batch_id: int, out: str) -> None:
     firsts.select("change_seq", "n_deliveries").write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
 
 
-def dedupe_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dedupe_change_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Land the change feed exactly once (first delivery of each change_seq) and return it with
     the number of deliveries of each change."""
     out = out_dir or new_run_dir(spark, "dedupe_change_feed")
     run_to_end(
-        lambda: _stream(spark, data_dir)
+        lambda: _stream(spark, data_dir, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: land_first_deliveries(df, batch_id, out))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
@@ -137,19 +139,44 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
     return versions.where(F.col("version") == last).drop("version")
 
 
-def invoice_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def invoice_snapshot_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Merge the change feed into a current-state table, one row per database and invoice;
-    late older changes never overwrite newer ones. Returns the table after the feed is read."""
+    late older changes never overwrite newer ones. Returns the table after the feed is read.
+
+    The stream keeps, in its state store, the greatest (changed_at, change_seq) row per invoice
+    and runs in update mode: each micro-batch emits only the invoices whose state changed, and
+    those rows are appended to the table under their batch id (rewritten if the batch is
+    replayed). A late, older change leaves the state unchanged, so it is never written. The
+    current table is the newest row per invoice across batches, an order-independent maximum;
+    per-batch work grows with the batch, not with the table.
+    """
     out = out_dir or new_run_dir(spark, "invoice_snapshot_upsert")
     table = f"{out}/snapshot"
+    ordered = [c for c in STATE_COLUMNS if c not in ("source_id", "invoice_id", "changed_at", "change_seq")]
+    latest = _stream(spark, data_dir, max_files_per_trigger).groupBy("source_id", "invoice_id").agg(
+        F.max(F.struct("changed_at", "change_seq", *ordered)).alias("s")
+    )
+    rows = latest.select("source_id", "invoice_id", *[F.col(f"s.{c}").alias(c) for c in ordered], "s.changed_at", "s.change_seq")
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
     run_to_end(
-        lambda: _stream(spark, data_dir)
-        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table))
+        lambda: rows.writeStream.outputMode("update")
+        .foreachBatch(append_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    return latest_version(spark, table).select(*STATE_COLUMNS)
+    return current_snapshot(spark, table)
+
+
+def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest row per invoice across all appended batches of the snapshot table."""
+    appended = spark.read.parquet(table).drop("batch_id")
+    return latest_state(appended).select(*STATE_COLUMNS)
 
 
 # --- live monitor ------------------------------------------------------------------------------
@@ -171,14 +198,19 @@ def stuck_now(state: DataFrame) -> DataFrame:
 
 
 def monitor_changes(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_hours: float = LOOKBACK_HOURS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = AS_OF,
+    lookback_hours: float = LOOKBACK_HOURS,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep each invoice's latest state from the feed and report the sellers whose invoices are
     stuck now, as a poll at ``as_of`` would: an invoice that left status 3 stops counting even if
     an older change arrives later."""
     out = out_dir or new_run_dir(spark, "monitor_changes")
     run_to_end(
-        lambda: _stream(spark, data_dir)
+        lambda: _stream(spark, data_dir, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: monitor_batch(df, batch_id, out, as_of, lookback_hours))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)

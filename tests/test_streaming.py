@@ -95,3 +95,37 @@ def test_sliding_counts_survive_a_restart(spark, tmp_path):
     rows_first = spark_rows(first)
     again = windows.sliding_stuck_counts(spark, d, out_dir=out)
     assert spark_rows(again) == rows_first
+
+
+def _arrival_ordered_copy(spark, src, dst, parts=5):
+    """The feed split into ``parts`` files by arrival time, to replay it as several batches."""
+    from sendwatch.sources.tables import SCHEMAS
+
+    import time
+
+    from pyspark.sql import Window
+
+    feed = spark.read.parquet(f"{src}/invoice_changes.parquet")
+    ranked = feed.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at", "change_seq")))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(
+            f"{dst}/invoice_changes.parquet"
+        )
+        time.sleep(1.1)  # distinct modification times keep the arrival order
+    for name in SCHEMAS:
+        if name != "invoice_changes":
+            spark.read.parquet(f"{src}/{name}.parquet").write.mode("overwrite").parquet(f"{dst}/{name}.parquet")
+    return dst
+
+
+def test_streams_over_many_batches_match_batch_results(spark, tmp_path):
+    src = _dir("sf0.01")
+    data = _arrival_ordered_copy(spark, src, str(tmp_path / "arrivals"))
+    snap = state.invoice_snapshot_upsert(spark, data, out_dir=str(tmp_path / "snap"), max_files_per_trigger=1)
+    assert spark.read.parquet(str(tmp_path / "snap" / "snapshot")).select("batch_id").distinct().count() > 1
+    assert_same(snap, src, changes.INVOICE_SNAPSHOT_SQL)
+    landed = state.dedupe_change_feed(spark, data, out_dir=str(tmp_path / "dedupe"), max_files_per_trigger=1)
+    assert_same(landed, src, changes.DEDUPE_CHANGE_FEED_SQL)
+    live = state.monitor_changes(spark, data, out_dir=str(tmp_path / "monitor"), max_files_per_trigger=1)
+    single = state.monitor_changes(spark, src, out_dir=str(tmp_path / "monitor-one"))
+    assert spark_rows(live) == spark_rows(single)
