@@ -54,9 +54,10 @@ def replay_windows(
     groups: tuple[str, ...],
     agg: Column,
     size_hours: float,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the windowed aggregation over the whole feed; return closed plus flushed windows."""
-    stream = change_stream(spark, table_stream_path(data_dir, "invoice_changes"))
+    stream = change_stream(spark, table_stream_path(data_dir, "invoice_changes"), max_files_per_trigger)
     deduped = stream.withWatermark("changed_at", LATENESS).dropDuplicates(["change_seq", "changed_at"])
     query = run_to_end(
         lambda: windowed(deduped, size, slide, groups, agg)
@@ -80,11 +81,18 @@ def replay_windows(
 
 
 def sliding_stuck_counts(
-    spark: SparkSession, data_dir: str, size: str = "12 hours", slide: str = "5 minutes", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    size: str = "12 hours",
+    slide: str = "5 minutes",
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per seller: changes into sending status in each ``size`` window sliding every ``slide``."""
     out = out_dir or new_run_dir(spark, "sliding_stuck_counts")
-    result = replay_windows(spark, data_dir, out, size, slide, SELLER_GROUP, F.count(F.lit(1)), 12)
+    result = replay_windows(
+        spark, data_dir, out, size, slide, SELLER_GROUP, F.count(F.lit(1)), 12, max_files_per_trigger
+    )
     return result.select(
         "window_start",
         "window_end",

@@ -129,3 +129,12 @@ def test_streams_over_many_batches_match_batch_results(spark, tmp_path):
     live = state.monitor_changes(spark, data, out_dir=str(tmp_path / "monitor"), max_files_per_trigger=1)
     single = state.monitor_changes(spark, src, out_dir=str(tmp_path / "monitor-one"))
     assert spark_rows(live) == spark_rows(single)
+
+
+def test_sliding_counts_over_many_batches(spark, tmp_path):
+    src = _dir("sf0.001")
+    data = _arrival_ordered_copy(spark, src, str(tmp_path / "arrivals"), parts=4)
+    many = windows.sliding_stuck_counts(spark, data, out_dir=str(tmp_path / "many"), max_files_per_trigger=1)
+    one = windows.sliding_stuck_counts(spark, src, out_dir=str(tmp_path / "one"))
+    # Nothing in these tables arrives more than 48 hours late, so no change may be missing.
+    assert spark_rows(many) == spark_rows(one)
