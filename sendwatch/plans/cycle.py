@@ -27,12 +27,12 @@ from sendwatch.operators.scanning import (
     SHARED_SOURCE,
     advance_state,
     choose_windows,
-    latest_run,
-    run_at,
-    run_outcomes,
     discovery_plan,
+    latest_run,
     only_if_empty,
     override_plan,
+    run_at,
+    run_outcomes,
     scan_windows,
     shared_tenants,
     windows_for_plan,
