@@ -376,3 +376,34 @@ SELECT source_id,
        count(*) FILTER (WHERE creation_time > TIMESTAMP '2024-10-01 00:00:00') AS future_rows
 FROM (SELECT DISTINCT * FROM invoices) GROUP BY source_id
 """
+
+
+CROSS_SOURCE_INVOICES_SQL = """
+SELECT invoice_id, list_sort(list_distinct(list(source_id))) AS sources,
+       list_sort(list_distinct(list(tenant_id))) AS tenants,
+       bool_or(coalesce(send_tax_status = 3, false)) AS stuck_anywhere
+FROM invoices WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT source_id) >= 2
+"""
+
+SELLERS_MULTI_TENANT_SQL = """
+SELECT seller_tax_code, list_sort(list_distinct(list(tenant_id))) AS tenants, count(*) AS n_rows,
+       count(*) FILTER (WHERE send_tax_status = 3) AS stuck_rows
+FROM invoices WHERE seller_tax_code IS NOT NULL GROUP BY 1 HAVING count(DISTINCT tenant_id) >= 2
+"""
+
+SELLER_CANONICAL_NAMES_SQL = r"""
+WITH r AS (
+  SELECT seller_tax_code, seller_legal_name, count(*) AS n, max(creation_time) AS latest
+  FROM invoices WHERE seller_tax_code IS NOT NULL AND seller_legal_name IS NOT NULL GROUP BY 1, 2
+), f AS (
+  SELECT *, trim(regexp_replace(upper(nfc_normalize(seller_legal_name)), '\s+', ' ', 'g'), ' ') AS form FROM r
+), g AS (
+  SELECT seller_tax_code, form, sum(n) AS n, max(latest) AS latest, count(*) AS n_raw FROM f GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY seller_tax_code ORDER BY n DESC, latest DESC, form) AS rk,
+         count(*) OVER (PARTITION BY seller_tax_code) AS n_forms,
+         sum(n_raw) OVER (PARTITION BY seller_tax_code) AS total_raw
+  FROM g
+)
+SELECT seller_tax_code, form AS canonical_name, n_forms, CAST(total_raw AS BIGINT) AS n_raw FROM ranked WHERE rk = 1
+"""

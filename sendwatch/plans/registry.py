@@ -219,6 +219,46 @@ def route_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(ambiguous).select("tenant_id", "name", "matched", "host", "host_exact")
 
 
+# SQL statements of the registry results. ``_PARSED`` splits every connection string into its
+# key-value pieces; ``_CHOSEN`` keeps, per registered tenant, the routable well-formed string with
+# the greatest (name, value) and its full property list (Host replaced by the replica).
+_PARSED = """
+p AS (
+  SELECT tenant_id, name, value, string_split(value, ';') AS parts FROM tenant_connections
+), q AS (
+  SELECT tenant_id, name, value, parts[1:len(parts) - 1] AS pieces FROM p
+), b AS (
+  SELECT *, coalesce(list_bool_or(list_transform(pieces, lambda x: len(string_split(x, '=')) <> 2)), false) AS bad FROM q
+), kv AS (
+  SELECT tenant_id, name, value, split_part(piece, '=', 1) AS k, split_part(piece, '=', 2) AS v, pos
+  FROM (SELECT tenant_id, name, value, unnest(pieces) AS piece, unnest(range(1, len(pieces) + 1)) AS pos FROM b WHERE NOT bad)
+), last AS (
+  SELECT tenant_id, name, value, k, arg_max(v, pos) AS v FROM kv GROUP BY 1, 2, 3, 4
+), keys AS (
+  SELECT tenant_id, name, value, list(k) AS keys FROM last GROUP BY 1, 2, 3
+)"""
+
+_CHOSEN = _PARSED + """,
+routed AS (
+  SELECT b.tenant_id, b.name, b.value, r.priority, r.replica_host,
+         row_number() OVER (PARTITION BY b.tenant_id, b.name, b.value ORDER BY r.priority) AS rn
+  FROM b JOIN routes r ON contains(b.value, r.primary_host)
+  WHERE NOT b.bad AND b.tenant_id IN (SELECT id FROM tenants)
+), chosen AS (
+  SELECT tenant_id, name, value, replica_host FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY name DESC, value DESC) AS w FROM routed WHERE rn = 1
+  ) WHERE w = 1
+), endpoint AS (
+  SELECT c.tenant_id, c.replica_host AS host,
+         max(l.v) FILTER (WHERE l.k = 'Port') AS port,
+         trim(max(l.v) FILTER (WHERE l.k = 'Database'), ' ') AS database_name,
+         max(l.v) FILTER (WHERE l.k = 'User ID') AS user_id,
+         coalesce(bool_or(l.k = 'Port'), false) AND coalesce(bool_or(l.k = 'Database'), false)
+           AND coalesce(bool_or(l.k = 'User ID'), false) AND coalesce(bool_or(l.k = 'Password'), false) AS complete
+  FROM chosen c LEFT JOIN last l USING (tenant_id, name, value)
+  GROUP BY 1, 2
+)"""
+
 ROUTING_TABLE_SQL = """
 WITH c AS (
   SELECT tenant_id, name, value, string_split(value, ';') AS parts
@@ -248,3 +288,85 @@ SELECT c.tenant_id, c.name AS connection_name,
        map_from_entries(list_concat(coalesce(kept.entries, []), [struct_pack(k := 'Host', v := c.replica_host)])) AS props
 FROM chosen c LEFT JOIN kept USING (tenant_id)
 """
+
+
+PARSE_CONNECTIONS_SQL = "WITH " + _PARSED + """,
+m AS (
+  SELECT tenant_id, name, value,
+         map_from_entries(coalesce(list(struct_pack(k := k, v := v)) FILTER (WHERE k <> 'Password'), [])) AS props,
+         bool_or(k = 'Password') AS has_password
+  FROM last GROUP BY 1, 2, 3
+)
+SELECT b.tenant_id, b.name,
+       CASE WHEN b.bad THEN NULL ELSE coalesce(m.props, map_from_entries([])) END AS props,
+       CASE WHEN b.bad THEN NULL ELSE coalesce(m.has_password, false) END AS has_password,
+       CASE WHEN b.bad THEN 'bad_piece'
+            WHEN len(list_filter(['Database', 'Host', 'Password', 'Port', 'User ID'],
+                                 lambda x: NOT list_contains(coalesce(keys.keys, []), x))) > 0
+            THEN 'missing:' || array_to_string(list_filter(['Database', 'Host', 'Password', 'Port', 'User ID'],
+                                 lambda x: NOT list_contains(coalesce(keys.keys, []), x)), ',')
+       END AS error
+FROM b LEFT JOIN m USING (tenant_id, name, value) LEFT JOIN keys USING (tenant_id, name, value)
+"""
+
+ENDPOINT_GROUPS_SQL = "WITH " + _CHOSEN + """
+SELECT host, port, database_name, user_id, list_sort(list(tenant_id)) AS tenant_ids, count(*) AS n_tenants
+FROM endpoint WHERE complete GROUP BY 1, 2, 3, 4
+"""
+
+DOUBLE_SCANNED_TENANTS_SQL = "WITH " + _CHOSEN + """
+SELECT tenant_id, database_name AS dedicated_source FROM endpoint
+WHERE complete AND tenant_id IN (SELECT id FROM tenant_companies)
+"""
+
+CONNECTION_AUDIT_SQL = "WITH " + _CHOSEN + """,
+best AS (
+  SELECT c.tenant_id, c.name, c.value, min(r.priority) AS route_priority
+  FROM tenant_connections c JOIN routes r ON contains(c.value, r.primary_host) GROUP BY 1, 2, 3
+)
+SELECT c.tenant_id, c.name, c.tenant_id IN (SELECT id FROM tenants) AS registered,
+       CASE WHEN b.bad THEN 'bad_piece'
+            WHEN len(list_filter(['Database', 'Host', 'Password', 'Port', 'User ID'],
+                                 lambda x: NOT list_contains(coalesce(keys.keys, []), x))) > 0
+            THEN 'missing:' || array_to_string(list_filter(['Database', 'Host', 'Password', 'Port', 'User ID'],
+                                 lambda x: NOT list_contains(coalesce(keys.keys, []), x)), ',')
+       END AS parse_error,
+       best.route_priority,
+       chosen.tenant_id IS NOT NULL AS chosen
+FROM tenant_connections c
+JOIN b USING (tenant_id, name, value)
+LEFT JOIN keys USING (tenant_id, name, value)
+LEFT JOIN best USING (tenant_id, name, value)
+LEFT JOIN chosen USING (tenant_id, name, value)
+"""
+
+OVERRIDE_VALIDATION_SQL = """
+SELECT o.tenant_id,
+       list_filter(['Database', 'Host', 'Password', 'Port', 'User ID'], lambda k: NOT list_contains(map_keys(o.props), k)) AS missing_keys,
+       o.tenant_id IN (SELECT id FROM tenants) AS registered,
+       CASE WHEN o.props['Host'] IS NULL THEN NULL
+            WHEN o.props['Host'] IN (SELECT primary_host FROM routes) THEN 'primary'
+            WHEN o.props['Host'] IN (SELECT replica_host FROM routes) THEN 'replica'
+            ELSE 'other' END AS host_kind,
+       list_sort(list_filter(map_keys(o.props), lambda k: NOT list_contains(['Database', 'Host', 'Password', 'Port', 'User ID'], k))) AS extra_keys
+FROM overrides o
+"""
+
+ROUTE_AMBIGUITY_SQL = "WITH " + _PARSED + """,
+m AS (
+  SELECT c.tenant_id, c.name, c.value, list_sort(list(r.priority)) AS matched, arg_min(r.primary_host, r.priority) AS first
+  FROM tenant_connections c JOIN routes r ON contains(c.value, r.primary_host) GROUP BY 1, 2, 3
+), h AS (SELECT tenant_id, name, value, v AS host FROM last WHERE k = 'Host')
+SELECT m.tenant_id, m.name, m.matched, h.host, coalesce(h.host = m.first, false) AS host_exact
+FROM m LEFT JOIN h USING (tenant_id, name, value)
+WHERE len(m.matched) >= 2 OR (len(m.matched) = 1 AND h.host IS DISTINCT FROM m.first)
+"""
+
+SCAN_PLAN_SQL = "WITH " + _CHOSEN + """
+SELECT props['Database'] AS source_id, tenant_id, props['Host'] AS host, 'override' AS kind FROM overrides
+UNION ALL
+SELECT database_name, tenant_id, host, 'dedicated' FROM endpoint
+WHERE complete AND NOT EXISTS (SELECT 1 FROM overrides)
+UNION ALL
+SELECT 'central', id, NULL, 'shared' FROM tenant_companies WHERE NOT EXISTS (SELECT 1 FROM overrides)
+"""

@@ -287,3 +287,25 @@ def approx_distinct_sellers_daily(spark: SparkSession, data_dir: str) -> DataFra
         F.hll_sketch_estimate(F.hll_sketch_agg("seller_tax_code", HLL_LG_K)).cast("double").alias("sellers_approx"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+UNSIGNED_SENDING_SQL = """
+SELECT source_id, invoice_id, r.tenant_id, r.seller_tax_code, r.creation_time
+FROM (
+  SELECT source_id, invoice_id,
+         arg_max(struct_pack(tenant_id, seller_tax_code, creation_time),
+                 (creation_time, tenant_id, coalesce(seller_tax_code, ''))) AS r
+  FROM invoices WHERE send_tax_status = 3 AND date_sign IS NULL GROUP BY 1, 2
+)
+"""
+
+BRANCH_ROLLUP_SQL = """
+SELECT substr(seller_tax_code, 1, 10) AS main_code,
+       count(DISTINCT (source_id, invoice_id)) FILTER (WHERE invoice_id IS NOT NULL) AS stuck_invoices,
+       list_sort(list_distinct(list(seller_tax_code))) AS branches,
+       count(DISTINCT tenant_id) AS tenants
+FROM invoices
+WHERE send_tax_status = 3 AND creation_time >= TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 12 HOUR
+  AND regexp_full_match(seller_tax_code, '[0-9]{10}(-[0-9]{3})?')
+GROUP BY 1
+"""

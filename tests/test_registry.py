@@ -103,3 +103,26 @@ def test_coverage_is_complete(spark, folder):
     grouped = {t for r in registry.endpoint_groups(spark, d).collect() for t in r.tenant_ids}
     shared = {r.id for r in spark.read.parquet(f"{d}/tenant_companies.parquet").collect()}
     assert {r.tenant_id for r in unscanned} == tenants - grouped - shared
+
+
+SQL_CASES = [
+    (registry.parse_connections, "PARSE_CONNECTIONS_SQL"),
+    (registry.endpoint_groups, "ENDPOINT_GROUPS_SQL"),
+    (registry.double_scanned_tenants, "DOUBLE_SCANNED_TENANTS_SQL"),
+    (registry.connection_audit, "CONNECTION_AUDIT_SQL"),
+    (registry.override_validation, "OVERRIDE_VALIDATION_SQL"),
+    (registry.route_ambiguity, "ROUTE_AMBIGUITY_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_registry_jobs_match_sql(spark, job, sql, folder):
+    assert_same(job(spark, _dir(folder)), _dir(folder), getattr(registry, sql))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_scan_plan_matches_sql(spark, folder):
+    from sendwatch.plans import cycle
+
+    assert_same(cycle.scan_plan(spark, _dir(folder)), _dir(folder), registry.SCAN_PLAN_SQL)

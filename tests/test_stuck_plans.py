@@ -19,6 +19,11 @@ CASES = [
     (stuck.stuck_per_source, stuck.STUCK_PER_SOURCE_SQL),
     (stuck.stuck_age_buckets, stuck.STUCK_AGE_BUCKETS_SQL),
     (stuck.top_stuck_sellers, stuck.TOP_STUCK_SELLERS_SQL),
+    (stuck.unsigned_sending, stuck.UNSIGNED_SENDING_SQL),
+    (stuck.branch_rollup, stuck.BRANCH_ROLLUP_SQL),
+    (hygiene.cross_source_invoices, hygiene.CROSS_SOURCE_INVOICES_SQL),
+    (hygiene.sellers_multi_tenant, hygiene.SELLERS_MULTI_TENANT_SQL),
+    (hygiene.seller_canonical_names, hygiene.SELLER_CANONICAL_NAMES_SQL),
     (hygiene.sign_before_creation, hygiene.SIGN_BEFORE_CREATION_SQL),
     (hygiene.dedupe_invoices, hygiene.DEDUPE_INVOICES_SQL),
     (hygiene.tax_code_validation, hygiene.TAX_CODE_VALIDATION_SQL),
