@@ -46,6 +46,7 @@ from sendwatch.sources.report_archive import (
     report_name,
     write_reports,
 )
+from sendwatch.plans.registry import CHOSEN_CONNECTIONS_CTE, ROUTING_TABLE_SQL
 from sendwatch.sources.tables import Tables, read_table
 
 AS_OF = "2024-10-01 00:00:00"
@@ -450,8 +451,6 @@ SCAN_WITH_OVERRIDES_SQL = _window_sql(
 
 
 def _scheduled_scan_sql() -> str:
-    from sendwatch.plans.registry import ROUTING_TABLE_SQL
-
     plan = (
         f"SELECT trim(props['Database'], ' ') AS source_id, tenant_id FROM ({ROUTING_TABLE_SQL}) "
         "UNION ALL SELECT 'central', id FROM tenant_companies"
@@ -460,3 +459,13 @@ def _scheduled_scan_sql() -> str:
 
 
 SCHEDULED_SCAN_SQL = _scheduled_scan_sql()
+
+
+SCAN_PLAN_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """
+SELECT props['Database'] AS source_id, tenant_id, props['Host'] AS host, 'override' AS kind FROM overrides
+UNION ALL
+SELECT database_name, tenant_id, host, 'dedicated' FROM endpoint
+WHERE complete AND NOT EXISTS (SELECT 1 FROM overrides)
+UNION ALL
+SELECT 'central', id, NULL, 'shared' FROM tenant_companies WHERE NOT EXISTS (SELECT 1 FROM overrides)
+"""

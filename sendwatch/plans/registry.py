@@ -219,10 +219,10 @@ def route_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(ambiguous).select("tenant_id", "name", "matched", "host", "host_exact")
 
 
-# SQL statements of the registry results. ``_PARSED`` splits every connection string into its
-# key-value pieces; ``_CHOSEN`` keeps, per registered tenant, the routable well-formed string with
+# SQL statements of the registry results. ``PARSED_CONNECTIONS_CTE`` splits every connection string into its
+# key-value pieces; ``CHOSEN_CONNECTIONS_CTE`` keeps, per registered tenant, the routable well-formed string with
 # the greatest (name, value) and its full property list (Host replaced by the replica).
-_PARSED = """
+PARSED_CONNECTIONS_CTE = """
 p AS (
   SELECT tenant_id, name, value, string_split(value, ';') AS parts FROM tenant_connections
 ), q AS (
@@ -238,7 +238,7 @@ p AS (
   SELECT tenant_id, name, value, list(k) AS keys FROM last GROUP BY 1, 2, 3
 )"""
 
-_CHOSEN = _PARSED + """,
+CHOSEN_CONNECTIONS_CTE = PARSED_CONNECTIONS_CTE + """,
 routed AS (
   SELECT b.tenant_id, b.name, b.value, r.priority, r.replica_host,
          row_number() OVER (PARTITION BY b.tenant_id, b.name, b.value ORDER BY r.priority) AS rn
@@ -290,7 +290,7 @@ FROM chosen c LEFT JOIN kept USING (tenant_id)
 """
 
 
-PARSE_CONNECTIONS_SQL = "WITH " + _PARSED + """,
+PARSE_CONNECTIONS_SQL = "WITH " + PARSED_CONNECTIONS_CTE + """,
 m AS (
   SELECT tenant_id, name, value,
          map_from_entries(coalesce(list(struct_pack(k := k, v := v)) FILTER (WHERE k <> 'Password'), [])) AS props,
@@ -309,17 +309,17 @@ SELECT b.tenant_id, b.name,
 FROM b LEFT JOIN m USING (tenant_id, name, value) LEFT JOIN keys USING (tenant_id, name, value)
 """
 
-ENDPOINT_GROUPS_SQL = "WITH " + _CHOSEN + """
+ENDPOINT_GROUPS_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """
 SELECT host, port, database_name, user_id, list_sort(list(tenant_id)) AS tenant_ids, count(*) AS n_tenants
 FROM endpoint WHERE complete GROUP BY 1, 2, 3, 4
 """
 
-DOUBLE_SCANNED_TENANTS_SQL = "WITH " + _CHOSEN + """
+DOUBLE_SCANNED_TENANTS_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """
 SELECT tenant_id, database_name AS dedicated_source FROM endpoint
 WHERE complete AND tenant_id IN (SELECT id FROM tenant_companies)
 """
 
-CONNECTION_AUDIT_SQL = "WITH " + _CHOSEN + """,
+CONNECTION_AUDIT_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """,
 best AS (
   SELECT c.tenant_id, c.name, c.value, min(r.priority) AS route_priority
   FROM tenant_connections c JOIN routes r ON contains(c.value, r.primary_host) GROUP BY 1, 2, 3
@@ -352,7 +352,7 @@ SELECT o.tenant_id,
 FROM overrides o
 """
 
-ROUTE_AMBIGUITY_SQL = "WITH " + _PARSED + """,
+ROUTE_AMBIGUITY_SQL = "WITH " + PARSED_CONNECTIONS_CTE + """,
 m AS (
   SELECT c.tenant_id, c.name, c.value, list_sort(list(r.priority)) AS matched, arg_min(r.primary_host, r.priority) AS first
   FROM tenant_connections c JOIN routes r ON contains(c.value, r.primary_host) GROUP BY 1, 2, 3
@@ -362,11 +362,22 @@ FROM m LEFT JOIN h USING (tenant_id, name, value)
 WHERE len(m.matched) >= 2 OR (len(m.matched) = 1 AND h.host IS DISTINCT FROM m.first)
 """
 
-SCAN_PLAN_SQL = "WITH " + _CHOSEN + """
-SELECT props['Database'] AS source_id, tenant_id, props['Host'] AS host, 'override' AS kind FROM overrides
-UNION ALL
-SELECT database_name, tenant_id, host, 'dedicated' FROM endpoint
-WHERE complete AND NOT EXISTS (SELECT 1 FROM overrides)
-UNION ALL
-SELECT 'central', id, NULL, 'shared' FROM tenant_companies WHERE NOT EXISTS (SELECT 1 FROM overrides)
+
+UNSCANNED_TENANTS_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """,
+scanned AS (
+  SELECT id AS tenant_id FROM tenant_companies UNION SELECT tenant_id FROM endpoint WHERE complete
+),
+facts AS (
+  SELECT t.id AS tenant_id, t.is_active, t.is_deleted,
+         (SELECT count(*) FROM tenant_connections c WHERE c.tenant_id = t.id) AS n_conn,
+         (SELECT count(*) FROM b JOIN routes r ON contains(b.value, r.primary_host) WHERE b.tenant_id = t.id) AS n_routed,
+         (SELECT count(*) FROM b JOIN routes r ON contains(b.value, r.primary_host) WHERE b.tenant_id = t.id AND NOT b.bad) AS n_routed_ok,
+         (SELECT bool_or(NOT complete) FROM endpoint e WHERE e.tenant_id = t.id) AS kept_incomplete
+  FROM tenants t WHERE t.id NOT IN (SELECT tenant_id FROM scanned)
+)
+SELECT tenant_id,
+       CASE WHEN n_conn = 0 THEN 'no_connection' WHEN n_routed = 0 THEN 'unroutable'
+            WHEN n_routed_ok = 0 THEN 'malformed' WHEN kept_incomplete THEN 'missing_key' END AS reason,
+       is_active, is_deleted
+FROM facts
 """

@@ -112,6 +112,7 @@ SQL_CASES = [
     (registry.connection_audit, "CONNECTION_AUDIT_SQL"),
     (registry.override_validation, "OVERRIDE_VALIDATION_SQL"),
     (registry.route_ambiguity, "ROUTE_AMBIGUITY_SQL"),
+    (registry.unscanned_tenants, "UNSCANNED_TENANTS_SQL"),
 ]
 
 
@@ -125,4 +126,4 @@ def test_registry_jobs_match_sql(spark, job, sql, folder):
 def test_scan_plan_matches_sql(spark, folder):
     from sendwatch.plans import cycle
 
-    assert_same(cycle.scan_plan(spark, _dir(folder)), _dir(folder), registry.SCAN_PLAN_SQL)
+    assert_same(cycle.scan_plan(spark, _dir(folder)), _dir(folder), cycle.SCAN_PLAN_SQL)
