@@ -46,6 +46,7 @@ from sendwatch.sources.report_archive import (
     report_name,
     write_reports,
 )
+from sendwatch.plans.archive import ARCHIVE_CTE
 from sendwatch.plans.registry import CHOSEN_CONNECTIONS_CTE, ROUTING_TABLE_SQL
 from sendwatch.sources.tables import Tables, read_table
 
@@ -469,3 +470,11 @@ WHERE complete AND NOT EXISTS (SELECT 1 FROM overrides)
 UNION ALL
 SELECT 'central', id, NULL, 'shared' FROM tenant_companies WHERE NOT EXISTS (SELECT 1 FROM overrides)
 """
+
+ALERT_OUTBOX_SQL = (
+    "WITH "
+    + ARCHIVE_CTE
+    + """
+SELECT path, report_name, CAST(json_array_length(body) AS BIGINT) AS n_entries, body FROM judged WHERE problem IS NULL
+"""
+)

@@ -171,3 +171,35 @@ def test_report_folder_round_trip(spark, tmp_path):
     assert classified == {"20240915_10-03-42.json": None, "20240916_10-03-42.json": "corrupt", "Thumbs.db": "stray_name"}
     (row,) = explode_entries(classify_files(read_report_folder(spark, str(tmp_path)))).collect()
     assert (row.TaxCode, row.SellerLegalName, row.SendingInvoice) == ("0100000001", "CỬA HÀNG A", 2)
+
+
+ARCHIVE_SQL = [
+    (archive.read_report_archive, "READ_REPORT_ARCHIVE_SQL"),
+    (archive.period_summary_lenient, "PERIOD_SUMMARY_LENIENT_SQL"),
+    (archive.seller_appearances, "SELLER_APPEARANCES_SQL"),
+    (archive.distinct_tax_codes_daily, "DISTINCT_TAX_CODES_DAILY_SQL"),
+    (archive.archive_quarantine, "ARCHIVE_QUARANTINE_SQL"),
+    (archive.report_archive_stats, "REPORT_ARCHIVE_STATS_SQL"),
+    (archive.seller_report_streaks, "SELLER_REPORT_STREAKS_SQL"),
+    (archive.new_sellers_daily, "NEW_SELLERS_DAILY_SQL"),
+    (archive.seller_report_history, "SELLER_REPORT_HISTORY_SQL"),
+    (archive.node_report_cadence, "NODE_REPORT_CADENCE_SQL"),
+    (archive.report_entry_repeats, "REPORT_ENTRY_REPEATS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", ARCHIVE_SQL, ids=[c[1] for c in ARCHIVE_SQL])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_archive_jobs_match_sql(spark, job, sql, folder):
+    from tests.oracle import assert_same
+
+    assert_same(job(spark, _dir(folder)), _dir(folder), getattr(archive, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_period_summary_and_outbox_match_sql(spark, folder):
+    from sendwatch.plans import cycle
+    from tests.oracle import assert_same
+
+    assert_same(archive.period_summary(spark, _dir(folder)), _dir(folder), archive.PERIOD_SUMMARY_SQL)
+    assert_same(cycle.alert_outbox(spark, _dir(folder)), _dir(folder), cycle.ALERT_OUTBOX_SQL)
