@@ -478,3 +478,13 @@ ALERT_OUTBOX_SQL = (
 SELECT path, report_name, CAST(json_array_length(body) AS BIGINT) AS n_entries, body FROM judged WHERE problem IS NULL
 """
 )
+
+WRITE_REPORT_ARCHIVE_SQL = (
+    "WITH r AS ("
+    + REPLAY_SCANS_SQL
+    + """), named AS (SELECT *, strftime(run_ts, '%Y%m%d_%H-%M-%S') || '.json' AS report_name FROM r),
+owner AS (SELECT report_name, max(run_id) AS run_id FROM named GROUP BY 1)
+SELECT report_name, any_value(report_date) AS report_date, count(*) AS n_entries, sum(SendingInvoice) AS total_sending
+FROM named JOIN owner USING (report_name, run_id) GROUP BY report_name
+"""
+)

@@ -115,3 +115,19 @@ def approx_hourly_stuck_invoices(spark: SparkSession, data_dir: str, out_dir: st
     agg = F.hll_sketch_estimate(F.hll_sketch_agg("invoice_id", HLL_LG_K))
     result = replay_windows(spark, data_dir, out, "1 hour", None, ("source_id",), agg, 1)
     return result.select("window_start", "source_id", F.col("value").cast("double").alias("invoices_approx"))
+
+
+SLIDING_STUCK_COUNTS_SQL = """
+WITH f AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY change_seq ORDER BY received_at) AS rn FROM invoice_changes
+  ) WHERE rn = 1
+), w AS (
+  SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, changed_at) - INTERVAL 715 MINUTE,
+                                   time_bucket(INTERVAL 5 MINUTE, changed_at), INTERVAL 5 MINUTE)) AS window_start
+  FROM f WHERE send_tax_status = 3
+)
+SELECT window_start, window_start + INTERVAL 12 HOUR AS window_end, source_id, tenant_id,
+       seller_tax_code AS TaxCode, seller_legal_name AS SellerLegalName, count(*) AS SendingInvoice
+FROM w GROUP BY window_start, source_id, tenant_id, seller_tax_code, seller_legal_name
+"""

@@ -28,6 +28,7 @@ CASES = [
     (cycle.replay_scans, cycle.REPLAY_SCANS_SQL),
     (cycle.scan_with_overrides, cycle.SCAN_WITH_OVERRIDES_SQL),
     (cycle.scheduled_scan, cycle.SCHEDULED_SCAN_SQL),
+    (cycle.write_report_archive, cycle.WRITE_REPORT_ARCHIVE_SQL),
 ]
 
 

@@ -40,18 +40,12 @@ def test_snapshot_merge_is_order_independent(spark):
 def test_monitor_changes_matches_polling(spark, tmp_path):
     d = _dir("sf0.01")
     got = state.monitor_changes(spark, d, out_dir=str(tmp_path / "monitor"))
-    sql = """
-    WITH s AS (
-      SELECT source_id, invoice_id,
-             arg_max(struct_pack(st := send_tax_status, tenant := tenant_id, code := seller_tax_code,
-                                 name := seller_legal_name, ct := creation_time), (changed_at, change_seq)) AS x
-      FROM invoice_changes WHERE changed_at <= TIMESTAMPTZ '2024-10-01 00:00:00+00' GROUP BY 1, 2
-    )
-    SELECT x.code AS TaxCode, x.name AS SellerLegalName, count(*) AS SendingInvoice
-    FROM s WHERE x.st = 3 AND x.ct >= TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 12 HOUR
-    GROUP BY source_id, x.tenant, x.code, x.name
-    """
-    assert_same(got, d, sql)
+    assert_same(got, d, state.MONITOR_CHANGES_SQL)
+
+
+def test_sliding_counts_match_sql(spark, tmp_path):
+    d = _dir("sf0.001")
+    assert_same(windows.sliding_stuck_counts(spark, d, out_dir=str(tmp_path / "s")), d, windows.SLIDING_STUCK_COUNTS_SQL)
 
 
 def test_sliding_counts_equal_batch(spark, tmp_path):
