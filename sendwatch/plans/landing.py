@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import missing_keys
 from sendwatch.operators.registry import chosen_connections
-from sendwatch.operators.scanning import SHARED_SOURCE
+from sendwatch.operators.scanning import SHARED_SOURCE, shared_tenants
 from sendwatch.runtime import new_run_dir
 from sendwatch.sources.jdbc import OUTCOME_SCHEMA, Endpoint, postgres_url, scan_fleet
 from sendwatch.sources.tables import Tables
@@ -41,9 +41,9 @@ def planned_endpoints(spark: SparkSession, data_dir: str) -> tuple[list[Endpoint
     for row in grouped.collect():
         url = postgres_url(row.host, row.port, row.database_name)
         endpoints.append(Endpoint(row.database_name, url, row.user_id, row.secret, list(row.tenant_ids), row.host))
-    shared = [r.id for r in t.tenant_companies.select("id").collect()]
-    if shared:
-        rejected.append((SHARED_SOURCE, None, len(shared), 0, "no connection configured for the shared database"))
+    shared = shared_tenants(t.tenant_companies)
+    if shared.limit(1).count() > 0:
+        rejected.append((SHARED_SOURCE, None, shared.count(), 0, "no connection configured for the shared database"))
     return endpoints, rejected
 
 
@@ -58,13 +58,15 @@ def land_source_invoices(
     tagged with ``source_id`` (``<out>/landed/source_id=<db>``). Returns one outcome row per
     database: tenants planned, rows landed, and the error (passwords masked) if the read failed.
 
-    ``shared`` is the connection of the shared database, which the registry does not hold."""
+    ``shared`` is the connection of the shared database, which the registry does not hold. Its
+    tenants are applied as a join, and its read is split by ``slices`` when the reader is given
+    them, so a large shared fleet is read in parallel."""
     out = out_dir or new_run_dir(spark, "land_source_invoices")
     endpoints, rejected = planned_endpoints(spark, data_dir)
     if shared is not None and any(r[0] == SHARED_SOURCE for r in rejected):
         rejected = [r for r in rejected if r[0] != SHARED_SOURCE]
-        tenants = [r.id for r in Tables(spark, data_dir).tenant_companies.select("id").collect()]
-        endpoints.append(Endpoint(SHARED_SOURCE, shared.url, shared.user, shared.password, tenants, shared.host))
+        tenants = shared_tenants(Tables(spark, data_dir).tenant_companies)
+        endpoints.append(Endpoint(SHARED_SOURCE, shared.url, shared.user, shared.password, None, shared.host, tenants))
     outcomes = scan_fleet(spark, endpoints, f"{out}/landed", max_concurrent=max_concurrent)
     return outcomes.unionByName(spark.createDataFrame(rejected, OUTCOME_SCHEMA))
 

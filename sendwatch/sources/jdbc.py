@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import MASK
+from sendwatch.operators.joins import bounded_broadcast
 
 # Invoice columns of a tenant database, keyed by the landed column name.
 SOURCE_COLUMNS = {
@@ -47,14 +48,21 @@ OUTCOME_SCHEMA = "source_id string, host string, n_tenants bigint, rows_landed b
 
 @dataclass
 class Endpoint:
-    """One database to read: where it is, who may read it, and which tenants it serves."""
+    """One database to read: where it is, who may read it, and which tenants it serves.
+
+    ``tenant_ids`` lists the tenants when there are few (one read partition each). A shared
+    database serving a large fleet instead sets ``tenant_ids`` to None and gives ``tenants``, a
+    DataFrame of ``tenant_id``: the read is split by time slices and restricted to those tenants
+    by a join in Spark, so the tenant list never passes through the driver.
+    """
 
     source_id: str
     url: str
     user: str | None
     password: str | None = field(repr=False)
-    tenant_ids: list[str]
+    tenant_ids: list[str] | None
     host: str | None = None
+    tenants: DataFrame | None = field(default=None, repr=False)
 
 
 def postgres_url(host: str, port: str | None, database: str, connect_timeout_s: int = 10) -> str:
@@ -82,7 +90,10 @@ def read_source(
     rows is read by many tasks instead of one."""
     tenant_column = columns["tenant_id"]
     created = columns["creation_time"]
-    predicates = [f'"{tenant_column}" = {_quote(t)}' for t in endpoint.tenant_ids]
+    if endpoint.tenant_ids is None:
+        predicates = ["1 = 1"]
+    else:
+        predicates = [f'"{tenant_column}" = {_quote(t)}' for t in endpoint.tenant_ids]
     if created_from:
         predicates = [f'{p} AND "{created}" >= TIMESTAMP {_quote(created_from)}' for p in predicates]
     if slices:
@@ -97,7 +108,10 @@ def read_source(
     if endpoint.password is not None:
         properties["password"] = endpoint.password
     raw = spark.read.jdbc(endpoint.url, table, predicates=predicates, properties=properties)
-    return raw.select(*[F.col(source).cast(LANDED_TYPES[name]).alias(name) for name, source in columns.items()])
+    rows = raw.select(*[F.col(source).cast(LANDED_TYPES[name]).alias(name) for name, source in columns.items()])
+    if endpoint.tenants is not None:
+        rows = rows.join(bounded_broadcast(endpoint.tenants.select("tenant_id").distinct()), "tenant_id", "left_semi")
+    return rows
 
 
 def mask_secret(message: str, secrets: Iterable[str | None]) -> str:
@@ -113,10 +127,16 @@ def land_endpoint(spark: SparkSession, endpoint: Endpoint, out: str, reader: Cal
         path = f"{out}/source_id={endpoint.source_id}"
         reader(spark, endpoint).write.mode("overwrite").parquet(path)
         landed = spark.read.parquet(path).count()
-        return (endpoint.source_id, endpoint.host, len(endpoint.tenant_ids), landed, None)
+        return (endpoint.source_id, endpoint.host, tenant_count(endpoint), landed, None)
     except Exception as error:  # one dead source must not stop the fleet
         text = mask_secret(str(error).splitlines()[0] if str(error) else type(error).__name__, [endpoint.password])
-        return (endpoint.source_id, endpoint.host, len(endpoint.tenant_ids), 0, text)
+        return (endpoint.source_id, endpoint.host, tenant_count(endpoint), 0, text)
+
+
+def tenant_count(endpoint: Endpoint) -> int:
+    if endpoint.tenant_ids is not None:
+        return len(endpoint.tenant_ids)
+    return endpoint.tenants.select("tenant_id").distinct().count() if endpoint.tenants is not None else 0
 
 
 def scan_fleet(

@@ -59,3 +59,11 @@ def test_land_source_invoices_records_unreachable_sources(spark, tmp_path):
     text = " ".join(str(r) for r in outcomes)
     assert not [s for s in secrets if s in text]
     assert all(r.error for r in outcomes)  # no tenant database is reachable from the tests
+
+
+def test_shared_database_is_restricted_by_a_join(spark, tmp_path):
+    url = _derby(spark, "shared_db", ROWS)
+    tenants = spark.createDataFrame([("t1",), ("t9",)], "tenant_id string")
+    shared = Endpoint("central", url, None, None, None, "shared", tenants)
+    outcomes = scan_fleet(spark, [shared], str(tmp_path / "landed")).collect()
+    assert [(r.source_id, r.n_tenants, r.rows_landed, r.error) for r in outcomes] == [("central", 2, 3, None)]
