@@ -83,3 +83,11 @@ def test_tenant_clusters(spark, folder):
     want = {t: (min(m), len(m)) for m in by_root.values() for t in m}
     got = {r.tenant_id: (r.cluster_id, r.cluster_size) for r in graphs.tenant_clusters(spark, _dir(folder)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_groupings_match_sql(spark, folder):
+    from tests.oracle import assert_same
+
+    assert_same(graphs.seller_entity_groups(spark, _dir(folder)), _dir(folder), graphs.SELLER_ENTITY_GROUPS_SQL)
+    assert_same(graphs.tenant_clusters(spark, _dir(folder)), _dir(folder), graphs.TENANT_CLUSTERS_SQL)
