@@ -189,7 +189,7 @@ ARCHIVE_SQL = [
 
 
 @pytest.mark.parametrize("job,sql", ARCHIVE_SQL, ids=[c[1] for c in ARCHIVE_SQL])
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_archive_jobs_match_sql(spark, job, sql, folder):
     from tests.oracle import assert_same
 
