@@ -22,14 +22,22 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(WORK_DIR_KEY, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(WORK_DIR_KEY, None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        return None
+    return context.getConf().get(WORK_DIR_KEY, None) or context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -37,13 +45,12 @@ def work_dir(spark: SparkSession) -> str:
     configured = _configured_dir(spark)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"{WORK_DIR_KEY} is not set: point it at a folder every executor can reach"
-        )
+    context = _context(spark)
+    if context is None or not context.master.startswith("local"):
+        raise RuntimeError(f"{WORK_DIR_KEY} is not set: point it at a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="sendwatch-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
