@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import REQUIRED_KEYS, mask_passwords, missing_keys
 from sendwatch.functions.timecols import hours, ntz, whole_seconds
-from sendwatch.operators.joins import hour_range_join
+from sendwatch.operators.joins import bounded_broadcast, hour_range_join
 from sendwatch.operators.registry import chosen_connections
 from sendwatch.operators.scanning import (
     CATCHUP,
@@ -348,7 +348,7 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     state = t.scan_state
 
     windows_path = f"{out}/windows"
-    planned_windows = windows_for_plan(plan, state, as_of).join(F.broadcast(per_source), "source_id", "left")
+    planned_windows = windows_for_plan(plan, state, as_of).join(bounded_broadcast(per_source), "source_id", "left")
     planned_windows.write.mode("overwrite").parquet(windows_path)
     planned = spark.read.parquet(windows_path)
     # Pairs whose database failed in this run yield nothing; their state is flagged below.
