@@ -114,5 +114,9 @@ def latest_state(changes: DataFrame) -> DataFrame:
 def transitions(changes: DataFrame) -> DataFrame:
     """Consecutive (from_status, to_status) pairs of each invoice, including equal statuses."""
     order = invoice_order()
-    paired = changes.select(F.lag("send_tax_status").over(order).alias("from_status"), F.col("send_tax_status").alias("to_status"), F.lag("change_seq").over(order).alias("_prev"))
+    paired = changes.select(
+        F.lag("send_tax_status").over(order).alias("from_status"),
+        F.col("send_tax_status").alias("to_status"),
+        F.lag("change_seq").over(order).alias("_prev"),
+    )
     return paired.where(F.col("_prev").isNotNull()).drop("_prev")

@@ -64,7 +64,12 @@ def chosen_connections(connections: DataFrame, tenants: DataFrame, routes: DataF
     routed = best_routes(usable, routes)
     winner = routed.groupBy("tenant_id").agg(
         F.max_by(
-            F.struct("name", "value", F.col("route.priority").alias("priority"), F.col("route.replica_host").alias("replica_host")),
+            F.struct(
+                "name",
+                "value",
+                F.col("route.priority").alias("priority"),
+                F.col("route.replica_host").alias("replica_host"),
+            ),
             F.struct("name", "value"),
         ).alias("w")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import REQUIRED_KEYS, mask_passwords, missing_keys
-from sendwatch.functions.timecols import hours, ntz, whole_seconds
+from sendwatch.functions.timecols import delta_seconds, hours, ntz, whole_seconds
 from sendwatch.operators.joins import bounded_broadcast, hour_range_join
 from sendwatch.operators.registry import chosen_connections
 from sendwatch.operators.scanning import (
@@ -69,7 +69,8 @@ def advance_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "advance_checkpoints")
     state = read_table(spark, data_dir, "scan_state")
     run = latest_run(read_table(spark, data_dir, "scan_runs")).first()
-    outcomes = run_outcomes(read_table(spark, data_dir, "scan_outcomes"), spark.createDataFrame([(run.run_id,)], "run_id bigint"))
+    this_run = spark.createDataFrame([(run.run_id,)], "run_id bigint")
+    outcomes = run_outcomes(read_table(spark, data_dir, "scan_outcomes"), this_run)
     return write_state_version(advance_state(state, outcomes, run.run_ts), f"{out}/state", run.run_id)
 
 
@@ -207,7 +208,7 @@ def scan_run_gaps(spark: SparkSession, data_dir: str, threshold_seconds: int = G
     gaps = linked.where(F.col("prev_run_ts").isNotNull()).withColumn(
         "gap_seconds", whole_seconds(F.col("prev_run_ts"), F.col("next_run_ts"))
     )
-    over = (F.unix_micros(F.col("next_run_ts").cast("timestamp")) - F.unix_micros(F.col("prev_run_ts").cast("timestamp"))) > threshold_seconds * 1_000_000
+    over = delta_seconds(F.col("prev_run_ts"), F.col("next_run_ts")) > threshold_seconds
     return gaps.where(over).select("prev_run_ts", "next_run_ts", "gap_seconds", "next_run_id")
 
 
@@ -292,7 +293,8 @@ def summarize_written(written: DataFrame) -> DataFrame:
         "report_name",
         "report_date",
         F.json_array_length("body").cast("bigint").alias("n_entries"),
-        F.aggregate(parsed, F.lit(0).cast("bigint"), lambda acc, e: acc + F.coalesce(e["SendingInvoice"], F.lit(0).cast("bigint"))).alias("total_sending"),
+        F.aggregate(parsed, F.lit(0).cast("bigint"), lambda acc, e: acc + F.coalesce(e["SendingInvoice"], F.lit(0).cast("bigint")))
+        .alias("total_sending"),
     )
 
 

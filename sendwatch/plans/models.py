@@ -82,6 +82,7 @@ def fit_resolution_rates(labelled: DataFrame, weight: float = PRIOR_WEIGHT) -> d
 
 def score_episodes(rates: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Adds ``p_resolve``: the most specific fitted rate available for each row."""
+    # The hour and (hour, resend) tables hold at most 24 and 48 rows.
     scored = (
         with_scalars(rows, rates["overall"])
         .join(F.broadcast(rates["hour"].drop("p_global")), "start_hour", "left")
