@@ -184,7 +184,11 @@ def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
 
 def monitor_batch(batch: DataFrame, batch_id: int, out: str, as_of: str, lookback_hours: float) -> None:
     """One micro-batch of the live monitor: merge into the latest-state table, evict invoices
-    created before the lookback, and write this batch's report if anything is stuck."""
+    created before the lookback, and write this batch's report if anything is stuck.
+
+    Eviction keeps the state table to the invoices created within the lookback (12 hours of
+    invoices, whatever the history), so rewriting it per batch stays bounded as the fleet ages.
+    """
     cutoff = ntz(as_of) - hours(lookback_hours)
     visible = batch.where(F.col("changed_at") <= instant(as_of)).where(F.col("creation_time") >= cutoff)
     state = upsert_batch(visible, batch_id, f"{out}/state", keep=F.col("creation_time") >= cutoff)
