@@ -5,9 +5,16 @@ tax-code prefix, a database endpoint). Keeping the hub instead of emitting every
 hub shared by ``k`` nodes costs ``k`` rows, not ``k * k``.
 
 Each round moves the smallest label from nodes to hubs and back (two hash aggregations with
-map-side combining, so a hub with a third of all nodes is reduced before it is shuffled). Rounds
-repeat until no label changes; every round's labels are checkpointed to the shared checkpoint
-folder, which keeps the plan short and lets a lost executor recompute only the last round.
+map-side combining, so a hub holding a third of all nodes is reduced before it is shuffled; the
+joins back to the links meet one row per hub or node, which adaptive execution's skew handling
+splits when a key is hot). Then every node jumps to its label's own label when that is smaller
+(pointer jumping), which cuts the number of rounds from the graph's diameter to about its
+logarithm. Labels stay node ids of the same component and only decrease, so the fixed point gives
+every node the smallest node of its component.
+
+Rounds repeat until no label changes; every round's labels are checkpointed to the shared
+checkpoint folder, which keeps the plan short and lets a lost executor recompute only the last
+round.
 """
 
 from __future__ import annotations
@@ -18,6 +25,21 @@ from pyspark.sql import functions as F
 from sendwatch.runtime import cut_lineage
 
 
+def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
+    hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
+    reached = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("reached"))
+    return labels.join(reached, "node", "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")
+    )
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+    return labels.join(parents, "label", "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+    )
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, label)`` with ``label`` the smallest node of the node's component.
 
@@ -27,12 +49,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = cut_lineage(links.select("node", "hub").distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        reached = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("reached"))
-        updated = labels.join(reached, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")
-        )
-        updated = cut_lineage(updated)
+        updated = cut_lineage(_jump(_propagate(links, labels)))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         if changed.limit(1).count() == 0:
             return updated

@@ -91,3 +91,14 @@ def test_groupings_match_sql(spark, folder):
 
     assert_same(graphs.seller_entity_groups(spark, _dir(folder)), _dir(folder), graphs.SELLER_ENTITY_GROUPS_SQL)
     assert_same(graphs.tenant_clusters(spark, _dir(folder)), _dir(folder), graphs.TENANT_CLUSTERS_SQL)
+
+
+def test_components_on_a_long_chain_and_isolated_nodes(spark):
+    from sendwatch.operators.components import components, with_sizes
+
+    # A made-up chain n00 - n01 - ... - n63 through hubs, plus an isolated node.
+    names = [f"n{i:02d}" for i in range(64)]
+    links = [(names[i], f"h{i}") for i in range(63)] + [(names[i + 1], f"h{i}") for i in range(63)]
+    nodes = spark.createDataFrame([(n,) for n in names + ["zz"]], "node string")
+    got = {r.node: (r.label, r.size) for r in with_sizes(components(nodes, spark.createDataFrame(links, "node string, hub string"))).collect()}
+    assert got == {**{n: ("n00", 64) for n in names}, "zz": ("zz", 1)}
