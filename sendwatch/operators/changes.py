@@ -61,6 +61,9 @@ def episodes(changes: DataFrame) -> DataFrame:
     ``changes`` must already hold one delivery per change.
     """
     order = invoice_order()
+    # The next change with another status is found in descending order as the nearest such row
+    # before the current one: a running frame, evaluated incrementally however long the history.
+    backwards = Window.partitionBy(*INVOICE).orderBy(F.desc("changed_at"), F.desc("change_seq"))
     sending = is_sending(F.col("send_tax_status"))
     marked = changes.select(
         *INVOICE,
@@ -70,11 +73,11 @@ def episodes(changes: DataFrame) -> DataFrame:
         "seller_tax_code",
         sending.alias("_s"),
         F.lag(sending).over(order).alias("_prev"),
-        F.first(
+        F.last(
             F.when(~sending, F.struct(F.col("changed_at").alias("at"), F.col("send_tax_status").alias("status"))),
             ignorenulls=True,
         )
-        .over(order.rowsBetween(1, Window.unboundedFollowing))
+        .over(backwards.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_end"),
     )
     starts = marked.where(F.col("_s") & (F.col("_prev").isNull() | ~F.col("_prev")))
