@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwatch.operators.joins import bounded_broadcast
+from sendwatch.runtime import cut_lineage
 
 SKETCH_ACCURACY = 10_000
 
@@ -39,9 +40,9 @@ def exact_kth(df: DataFrame, key: str, value: str, rank, fraction: float, accura
     bands = bands.select(key, "_n", F.col("_band")[0].alias("_lo"), F.col("_band")[1].alias("_hi"))
     bands = bands.withColumn("_k", rank.cast("bigint"))
 
-    # One row per key: broadcast when the key count allows, so a key holding most rows never
-    # lands in a single shuffle partition of these joins.
-    bands = bounded_broadcast(bands)
+    # One row per key, materialised once: broadcast when the key count allows, so a key holding
+    # most rows never lands in a single shuffle partition of these joins.
+    bands = bounded_broadcast(cut_lineage(bands))
     tagged = rows.join(bands, key)
     counts = tagged.groupBy(key).agg(
         F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
@@ -52,7 +53,8 @@ def exact_kth(df: DataFrame, key: str, value: str, rank, fraction: float, accura
     )
     plan = plan.withColumn("_pos", F.when(F.col("_ok"), F.col("_k") - F.col("_below")).otherwise(F.col("_k")))
 
-    candidates = rows.join(bounded_broadcast(plan.select(key, "_lo", "_hi", "_ok", "_pos")), key).where(
+    plan = cut_lineage(plan.select(key, "_lo", "_hi", "_ok", "_pos"))
+    candidates = rows.join(bounded_broadcast(plan), key).where(
         ~F.col("_ok") | F.col(value).between(F.col("_lo"), F.col("_hi"))
     )
     ordered = Window.partitionBy(key).orderBy(F.col(value))
