@@ -1,6 +1,6 @@
 """Column expressions for tenant connection strings (``Host=h;Port=5432;Database=d;...``).
 
-The grammar, kept as the monitor has always read it:
+The grammar:
 
 * split on ``;`` and always drop the last piece, even when it holds data;
 * every other piece must contain exactly one ``=`` (an empty piece does not), else the whole

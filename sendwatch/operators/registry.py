@@ -1,6 +1,6 @@
 """Tenant registry operators: which database and replica each tenant is read from.
 
-Routing is by substring, as the monitor has always done it: a connection string takes the route
+Routing is by substring: a connection string takes the route
 with the smallest priority whose primary host occurs anywhere in the string (so a primary host also
 matches a longer host name, or a password that contains it). Unmatched strings are not routed.
 Per tenant, the routable, well-formed string with the greatest ``(name, value)`` wins.

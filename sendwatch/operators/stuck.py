@@ -3,7 +3,7 @@
 An invoice is *stuck* while its ``send_tax_status`` is 3 ("sending to the tax authority"). A report
 counts, per seller, the distinct invoice ids that are stuck in a time window. The count is taken
 per database and tenant and those two keys are then dropped, so a seller served by two tenants or
-two databases yields two report rows, as the per-database scan always did.
+two databases yields two report rows, one per database scan.
 
 All filters are plain column predicates, so Parquet receives them as pushed filters and only the
 columns a report needs are read.

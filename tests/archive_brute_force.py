@@ -1,4 +1,4 @@
-"""A plain-Python reading of a report archive, used as the brute-force reference in tests."""
+"""A plain-Python reading of a report archive, used as the brute-force check in tests."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from sendwatch.plans import archive
-from tests import archive_reference as ref
+from tests import archive_brute_force as ref
 
 FOLDERS = ["sf0.01", "sf0.1", "odd"]
 START, END = dt.date(2024, 9, 10), dt.date(2024, 9, 20)

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from sendwatch.plans import cycle
-from tests import archive_reference as ref
+from tests import archive_brute_force as ref
 from tests.oracle import assert_same
 
 FOLDERS = ["sf0.01", "odd"]

@@ -8,7 +8,7 @@ import duckdb
 
 from sendwatch.functions.text import fold_accents, name_keys_text
 from sendwatch.plans import matching
-from tests import archive_reference as ref
+from tests import archive_brute_force as ref
 from tests.test_graphs import UnionFind
 
 
