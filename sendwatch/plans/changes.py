@@ -78,7 +78,9 @@ def resend_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = AS_OF, sla_hours: float = 6) -> DataFrame:
     """Invoices in sending status at ``as_of`` for more than ``sla_hours``, with their wait."""
     now = instant(as_of)
-    eps = episodes(feed(spark, data_dir).where(F.col("changed_at") <= now))
+    # Copies of a change share changed_at, so the time filter can run before de-duplication.
+    visible = read_table(spark, data_dir, "invoice_changes").where(F.col("changed_at") <= now)
+    eps = episodes(first_deliveries(visible))
     last = eps.groupBy(*INVOICE).agg(
         F.max(F.struct("start_at", "start_seq", "end_at", "tenant_id", "seller_tax_code")).alias("e")
     )

@@ -70,12 +70,14 @@ def replay_windows(
     )
     closed = spark.read.schema(windowed(deduped, size, slide, groups, agg).schema).parquet(f"{out}/closed")
     mark = remember_watermark(spark, f"{out}/watermark", final_watermark(query))
-    feed = first_deliveries(read_table(spark, data_dir, "invoice_changes"))
+    raw = read_table(spark, data_dir, "invoice_changes")
     if mark is None:
-        return windowed(feed, size, slide, groups, agg)
+        return windowed(first_deliveries(raw), size, slide, groups, agg)
     watermark = F.to_timestamp(F.lit(mark))
-    # Only rows late enough to fall in a window ending after the watermark are read again.
-    tail = feed.where(F.col("changed_at") > watermark - F.expr(f"INTERVAL {int(size_hours * 3600)} SECONDS"))
+    # Only rows late enough to fall in a window ending after the watermark are read again. The
+    # filter goes below the de-duplication (copies share changed_at), so Parquet can skip the rest.
+    recent = raw.where(F.col("changed_at") > watermark - F.expr(f"INTERVAL {int(size_hours * 3600)} SECONDS"))
+    tail = first_deliveries(recent)
     still_open = windowed(tail, size, slide, groups, agg).where(F.col("window_end") > watermark)
     return closed.unionByName(still_open)
 
