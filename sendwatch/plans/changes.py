@@ -267,7 +267,11 @@ episodes AS (
    AND ends.start_seq = st.change_seq
 )"""
 
-STUCK_EPISODES_SQL = "WITH " + EPISODES_CTE + "\nSELECT * FROM episodes"
+STUCK_EPISODES_SQL = "WITH " + EPISODES_CTE + """
+SELECT source_id, invoice_id, start_seq, CAST(start_at AS TIMESTAMP) AS start_at, CAST(end_at AS TIMESTAMP) AS end_at,
+       end_status, tenant_id, seller_tax_code
+FROM episodes
+"""
 
 STUCK_DURATION_STATS_SQL = "WITH " + EPISODES_CTE + """
 SELECT seller_tax_code, count(end_at) AS n_closed,
@@ -278,7 +282,8 @@ FROM episodes GROUP BY seller_tax_code
 """
 
 RESEND_LOOPS_SQL = "WITH " + EPISODES_CTE + """
-SELECT source_id, invoice_id, count(*) AS n_episodes, min(start_at) AS first_start, max(start_at) AS last_start,
+SELECT source_id, invoice_id, count(*) AS n_episodes, CAST(min(start_at) AS TIMESTAMP) AS first_start,
+       CAST(max(start_at) AS TIMESTAMP) AS last_start,
        coalesce(list_sort(list_distinct(list(end_status) FILTER (WHERE end_status IS NOT NULL))), []) AS statuses_between
 FROM episodes GROUP BY source_id, invoice_id HAVING count(*) >= 2
 """
@@ -305,7 +310,7 @@ s AS (
          arg_max(struct_pack(st := f.send_tax_status, tenant := f.tenant_id), (f.changed_at, f.change_seq)) AS x
   FROM t JOIN f ON f.changed_at <= t.t GROUP BY 1, 2, 3
 )
-SELECT t, x.tenant AS tenant_id, count(*) AS stuck FROM s WHERE x.st = 3 GROUP BY 1, 2
+SELECT CAST(t AS TIMESTAMP) AS t, x.tenant AS tenant_id, count(*) AS stuck FROM s WHERE x.st = 3 GROUP BY s.t, x.tenant
 """
 
 REPLAY_SCANS_FROM_CHANGES_SQL = "WITH " + FIRST_DELIVERIES_CTE + """,
@@ -328,14 +333,14 @@ last AS (
   SELECT source_id, invoice_id, arg_max(struct_pack(start_at, end_at, tenant_id, seller_tax_code), (start_at, start_seq)) AS e
   FROM episodes GROUP BY 1, 2
 )
-SELECT source_id, invoice_id, e.tenant_id, e.seller_tax_code, e.start_at AS stuck_since,
+SELECT source_id, invoice_id, e.tenant_id, e.seller_tax_code, CAST(e.start_at AS TIMESTAMP) AS stuck_since,
        (epoch_us(TIMESTAMPTZ '2024-10-01 00:00:00+00') - epoch_us(e.start_at)) / 3600e6 AS hours_stuck
 FROM last WHERE e.end_at IS NULL AND e.start_at < TIMESTAMPTZ '2024-10-01 00:00:00+00' - INTERVAL 6 HOUR
 """
 
 INVOICE_SNAPSHOT_SQL = """
 SELECT source_id, invoice_id, x.tenant_id, x.seller_tax_code, x.seller_legal_name, x.send_tax_status,
-       x.creation_time, x.date_sign, x.changed_at, x.change_seq
+       x.creation_time, x.date_sign, CAST(x.changed_at AS TIMESTAMP) AS changed_at, x.change_seq
 FROM (
   SELECT source_id, invoice_id,
          arg_max(struct_pack(tenant_id, seller_tax_code, seller_legal_name, send_tax_status, creation_time,
@@ -349,7 +354,7 @@ FROM (
 DEDUPE_CHANGE_FEED_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT change_seq, source_id, invoice_id, tenant_id, seller_tax_code, seller_legal_name, send_tax_status,
-         creation_time, date_sign, changed_at, received_at,
+         creation_time, date_sign, CAST(changed_at AS TIMESTAMP) AS changed_at, CAST(received_at AS TIMESTAMP) AS received_at,
          count(*) OVER (PARTITION BY change_seq) AS n_deliveries,
          row_number() OVER (PARTITION BY change_seq ORDER BY received_at) AS rn
   FROM invoice_changes
@@ -366,7 +371,7 @@ s AS (
          coalesce(sum(changes * changes) OVER w, 0) / 168.0 AS sq
   FROM h WINDOW w AS (PARTITION BY seller_tax_code ORDER BY h RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING)
 )
-SELECT seller_tax_code, to_timestamp(h * 3600) AS hour, changes, mean, sqrt(greatest(sq - mean * mean, 0)) AS std
+SELECT seller_tax_code, CAST(to_timestamp(h * 3600) AS TIMESTAMP) AS hour, changes, mean, sqrt(greatest(sq - mean * mean, 0)) AS std
 FROM s
 WHERE to_timestamp(h * 3600) BETWEEN TIMESTAMPTZ '2024-09-08 00:00:00+00' AND TIMESTAMPTZ '2024-09-30 23:00:00+00'
   AND changes >= 5 AND changes > mean + 3 * sqrt(greatest(sq - mean * mean, 0))
@@ -392,7 +397,7 @@ n AS (
   SELECT *, lead(start_at) OVER (PARTITION BY source_id, invoice_id ORDER BY start_at, start_seq) AS next_start
   FROM episodes
 )
-SELECT seller_tax_code, date_trunc('week', start_at) AS week, count(*) AS closed_episodes,
+SELECT seller_tax_code, CAST(date_trunc('week', start_at) AS TIMESTAMP) AS week, count(*) AS closed_episodes,
        count(*) FILTER (WHERE next_start IS NOT NULL AND epoch_us(next_start) - epoch_us(end_at) <= 24 * 3600e6) AS reopened,
        count(*) FILTER (WHERE next_start IS NOT NULL AND epoch_us(next_start) - epoch_us(end_at) <= 24 * 3600e6) / count(*) AS reopen_rate
 FROM n WHERE end_at IS NOT NULL GROUP BY 1, 2

@@ -129,7 +129,8 @@ WITH f AS (
                                    time_bucket(INTERVAL 5 MINUTE, changed_at), INTERVAL 5 MINUTE)) AS window_start
   FROM f WHERE send_tax_status = 3
 )
-SELECT window_start, window_start + INTERVAL 12 HOUR AS window_end, source_id, tenant_id,
+SELECT CAST(window_start AS TIMESTAMP) AS window_start, CAST(window_start + INTERVAL 12 HOUR AS TIMESTAMP) AS window_end,
+       source_id, tenant_id,
        seller_tax_code AS TaxCode, seller_legal_name AS SellerLegalName, count(*) AS SendingInvoice
 FROM w GROUP BY window_start, source_id, tenant_id, seller_tax_code, seller_legal_name
 """
