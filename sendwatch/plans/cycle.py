@@ -48,6 +48,7 @@ from sendwatch.sources.report_archive import (
 )
 from sendwatch.plans.archive import ARCHIVE_CTE
 from sendwatch.plans.registry import CHOSEN_CONNECTIONS_CTE, ROUTING_TABLE_SQL
+from sendwatch.sources.overrides import read_overrides
 from sendwatch.sources.tables import Tables, read_table
 
 AS_OF = "2024-10-01 00:00:00"
@@ -404,11 +405,41 @@ def scheduled_scan(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_d
     """One whole monitoring cycle at ``as_of`` with tenants planned by discovery: each routed
     tenant in its dedicated database plus every shared tenant in the central one."""
     out = out_dir or new_run_dir(spark, "scheduled_scan")
-    t = Tables(spark, data_dir)
+    return run_cycle(spark, data_dir, discovered_pairs(Tables(spark, data_dir)), as_of, out)
+
+
+def discovered_pairs(t: Tables) -> DataFrame:
+    """Discovery: each routed tenant at its own database (name trimmed), plus every shared
+    tenant at the central database; a tenant in both lists is scanned in both."""
     chosen = chosen_connections(t.tenant_connections, t.tenants, t.routes)
     dedicated = chosen.select(F.trim(F.col("props")["Database"]).alias("source_id"), "tenant_id")
     shared = shared_tenants(t.tenant_companies).select(F.lit(SHARED_SOURCE).alias("source_id"), "tenant_id")
-    return run_cycle(spark, data_dir, dedicated.unionByName(shared), as_of, out)
+    return dedicated.unionByName(shared)
+
+
+def configured_scan(
+    spark: SparkSession,
+    data_dir: str,
+    overrides_path: str | None = None,
+    as_of: str = AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One monitoring cycle configured by an override file: when the file lists tenants, only
+    those are scanned, each at the database it names; when it is missing or empty, tenants are
+    found by discovery. Without a file the landed ``overrides`` table plays its part.
+
+    Incomplete entries (a required key missing) are reported under ``incomplete/`` and skipped.
+    """
+    out = out_dir or new_run_dir(spark, "configured_scan")
+    t = Tables(spark, data_dir)
+    overrides = read_overrides(spark, overrides_path) if overrides_path else t.overrides
+    overrides = overrides.select("tenant_id", "props", missing_keys(F.col("props")).alias("missing_keys"))
+    overrides.where(F.size("missing_keys") > 0).select("tenant_id", "missing_keys").write.mode("overwrite").parquet(
+        f"{out}/incomplete"
+    )
+    listed = overrides.where(F.size("missing_keys") == 0).select(F.col("props")["Database"].alias("source_id"), "tenant_id")
+    plan = listed.unionByName(only_if_empty(discovered_pairs(t), overrides))
+    return run_cycle(spark, data_dir, plan, as_of, out)
 
 
 def scan_with_overrides(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:

@@ -137,3 +137,23 @@ def test_advance_checkpoints_rerun_gives_same_version(spark, tmp_path):
     assert first == second
     versions = [p for p in os.listdir(out + "/state") if p.startswith("run_id=")]
     assert len(versions) == 1
+
+
+def test_configured_scan_follows_the_override_file(spark, tmp_path):
+    import json
+
+    from tests.oracle import spark_rows
+
+    d = _dir("sf0.01")
+    empty = tmp_path / "empty.json"
+    empty.write_text("")
+    by_file = cycle.configured_scan(spark, d, str(empty), out_dir=str(tmp_path / "a"))
+    discovery = cycle.scheduled_scan(spark, d, out_dir=str(tmp_path / "b"))
+    assert spark_rows(by_file) == spark_rows(discovery)
+
+    listed = {r.tenant_id: dict(r.props) for r in spark.read.parquet(f"{d}/overrides.parquet").collect()}
+    full = tmp_path / "overrides.json"
+    full.write_text(json.dumps(listed))
+    from_file = cycle.configured_scan(spark, d, str(full), out_dir=str(tmp_path / "c"))
+    from_table = cycle.scan_with_overrides(spark, d, out_dir=str(tmp_path / "d"))
+    assert spark_rows(from_file) == spark_rows(from_table)
