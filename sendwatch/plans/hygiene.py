@@ -88,7 +88,10 @@ def dedupe_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or new_run_dir(spark, "dedupe_invoices")
     invoices = read_table(spark, data_dir, "invoices")
     invoices.where(F.col("invoice_id").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    dedupe_rows(invoices).write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/clean")
+    # Range partitioning by (database, invoice) gives each task a contiguous slice: about one
+    # file per task, and a database holding most rows is spread over many tasks.
+    clean_rows = dedupe_rows(invoices).repartitionByRange("source_id", "invoice_id")
+    clean_rows.write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     return clean.select(
         "source_id",
