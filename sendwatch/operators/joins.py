@@ -68,15 +68,25 @@ def hour_range_join(
     return facts.withColumn("_hour", epoch_hour(F.col(fact_ts))).join(instants_side, "_hour").drop("_hour")
 
 
+# Up to this many patterns, each text is tested against every pattern with ``contains``; the cost
+# is texts x patterns string scans, so the bound stays small.
+SUBSTRING_SCAN_MAX_PATTERNS = 256
+
+
 def substring_join(
-    texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str, max_broadcast: int = 10_000
+    texts: DataFrame,
+    text_col: str,
+    patterns: DataFrame,
+    pattern_col: str,
+    max_broadcast: int = SUBSTRING_SCAN_MAX_PATTERNS,
 ) -> DataFrame:
     """Rows of ``texts`` paired with every ``patterns`` row whose value occurs in the text
     (case-sensitive, anywhere).
 
-    A small pattern table is broadcast and tested with ``contains``. A large one is matched
+    A small pattern table is broadcast and tested with ``contains``. A larger one is matched
     exactly as an equi-join: every substring of each text whose length equals some pattern
-    length is generated and joined to the patterns by value.
+    length is generated and joined to the patterns by value, so the work grows with text length
+    times the number of distinct pattern lengths, not with the number of patterns.
     """
     n = patterns.limit(max_broadcast + 1).count()
     if n <= max_broadcast:

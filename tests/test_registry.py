@@ -127,3 +127,18 @@ def test_scan_plan_matches_sql(spark, folder):
     from sendwatch.plans import cycle
 
     assert_same(cycle.scan_plan(spark, _dir(folder)), _dir(folder), cycle.SCAN_PLAN_SQL)
+
+
+def test_substring_join_paths_agree(spark):
+    from sendwatch.operators.joins import substring_join
+
+    # Made-up connection strings and host names.
+    texts = spark.createDataFrame(
+        [("a", "Host=pg-a.example;Password=pg-b.example;"), ("b", "Host=pg-a.example2;"), ("c", "Host=x;")],
+        "id string, value string",
+    )
+    patterns = spark.createDataFrame([(1, "pg-a.example"), (2, "pg-b.example"), (3, "nowhere")], "priority int, primary_host string")
+    small = substring_join(texts, "value", patterns, "primary_host")
+    large = substring_join(texts, "value", patterns, "primary_host", max_broadcast=0)
+    rows = lambda df: sorted((r.id, r.priority) for r in df.collect())
+    assert rows(small) == rows(large) == [("a", 1), ("a", 2), ("b", 1)]
