@@ -364,8 +364,7 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     report = report_columns(spark.read.parquet(staged))
 
     name = report_name(ntz(as_of))
-    stamped = report.withColumn("report_name", name).withColumn("report_date", F.to_date(ntz(as_of)))
-    documents = report_documents(stamped).withColumn("report_date", F.to_date(ntz(as_of)))
+    documents = report_documents(report.withColumn("report_name", name)).withColumn("report_date", F.to_date(ntz(as_of)))
     write_reports(documents, f"{out}/reports")
     written = read_written_reports(spark, f"{out}/reports").where(F.col("report_name") == name)
     alerts = written.select(
