@@ -225,11 +225,12 @@ FROM l WHERE prev_run_ts IS NOT NULL AND epoch_us(next_run_ts) - epoch_us(prev_r
 # --- plans -------------------------------------------------------------------------------------
 
 
-def scan_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_plan(spark: SparkSession, data_dir: str, overrides_path: str | None = None) -> DataFrame:
     """Which tenants are scanned in which database: the override list alone if it has entries,
-    otherwise discovered dedicated tenants plus the shared database's tenants."""
+    otherwise discovered dedicated tenants plus the shared database's tenants. The override list
+    is the landed ``overrides`` table, or the override file at ``overrides_path`` when given."""
     t = Tables(spark, data_dir)
-    overrides = t.overrides
+    overrides = read_overrides(spark, overrides_path) if overrides_path else t.overrides
     discovered = discovery_plan(t.tenant_connections, t.tenants, t.routes, t.tenant_companies)
     return override_plan(overrides).unionByName(only_if_empty(discovered, overrides))
 

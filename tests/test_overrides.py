@@ -32,3 +32,18 @@ def test_valid_file_and_discovery_gate(spark, tmp_path):
     discovered = spark.createDataFrame([("x",)], "tenant_id string")
     assert only_if_empty(discovered, read_overrides(spark, str(tmp_path / "ok.json"))).count() == 0
     assert only_if_empty(discovered, read_overrides(spark, str(tmp_path / "missing.json"))).count() == 1
+
+
+def test_scan_plan_from_a_file(spark, tmp_path):
+    import os
+
+    from sendwatch.plans import cycle
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    (tmp_path / "none.json").write_text("{}")
+    discovered = cycle.scan_plan(spark, d, str(tmp_path / "none.json")).collect()
+    assert discovered and {r.kind for r in discovered} == {"dedicated", "shared"}
+    # Made-up override entry.
+    (tmp_path / "one.json").write_text('{"t-x": {"Database": "db9", "Host": "h"}}')
+    listed = [tuple(r) for r in cycle.scan_plan(spark, d, str(tmp_path / "one.json")).collect()]
+    assert listed == [("db9", "t-x", "h", "override")]
