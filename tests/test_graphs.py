@@ -102,3 +102,27 @@ def test_components_on_a_long_chain_and_isolated_nodes(spark):
     nodes = spark.createDataFrame([(n,) for n in names + ["zz"]], "node string")
     got = {r.node: (r.label, r.size) for r in with_sizes(components(nodes, spark.createDataFrame(links, "node string, hub string"))).collect()}
     assert got == {**{n: ("n00", 64) for n in names}, "zz": ("zz", 1)}
+
+
+def test_components_with_a_hot_hub(spark):
+    from sendwatch.operators.components import components, with_sizes
+
+    # Made-up graph: one hub joins 3000 nodes, small pairs join the rest, one node is alone.
+    hot = [(f"a{i:04d}", "hot") for i in range(3000)]
+    pairs = [(f"b{i:04d}", f"p{i // 2}") for i in range(200)]
+    bridge = [("a2999", "bridge"), ("b0199", "bridge")]
+    links = hot + pairs + bridge
+    nodes = sorted({n for n, _ in links} | {"zz"})
+    uf = UnionFind()
+    for node, hub in links:
+        uf.union(("n", node), ("h", hub))
+    want = {}
+    groups = {}
+    for n in nodes:
+        groups.setdefault(uf.find(("n", n)), []).append(n)
+    for members in groups.values():
+        for n in members:
+            want[n] = (min(members), len(members))
+    df = with_sizes(components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(links, "node string, hub string")))
+    assert {r.node: (r.label, r.size) for r in df.collect()} == want
