@@ -410,3 +410,45 @@ WITH r AS (
 )
 SELECT seller_tax_code, form AS canonical_name, n_forms, CAST(total_raw AS BIGINT) AS n_raw FROM ranked WHERE rk = 1
 """
+
+
+def tenant_stuck_share_alerts(
+    spark: SparkSession, data_dir: str, margin: float = 0.2, min_rows: int = 20, trailing_days: int = 28
+) -> DataFrame:
+    """Tenant-days whose stuck share jumps above the tenant's own trailing share.
+
+    Per tenant and creation day (rows identical in all columns counted once): ``stuck_share`` =
+    stuck rows / rows; ``trailing_share`` = the same ratio over the ``trailing_days`` days before.
+    A day is flagged when it has at least ``min_rows`` rows and its share exceeds the trailing
+    share by ``margin`` or more. The range window holds one row per tenant and day.
+    """
+    daily = tenant_activity_daily(spark, data_dir)
+    before = Window.partitionBy("tenant_id").orderBy(F.unix_date("day")).rangeBetween(-trailing_days, -1)
+    trailing = daily.select(
+        "tenant_id",
+        "day",
+        "n_rows",
+        "n_stuck",
+        "stuck_share",
+        (F.sum("n_stuck").over(before) / F.sum("n_rows").over(before)).alias("trailing_share"),
+    )
+    return trailing.where(
+        (F.col("n_rows") >= min_rows)
+        & F.col("trailing_share").isNotNull()
+        & (F.col("stuck_share") >= F.col("trailing_share") + F.lit(margin))
+    )
+
+
+TENANT_STUCK_SHARE_ALERTS_SQL = """
+WITH d AS (
+  SELECT tenant_id, CAST(creation_time AS DATE) AS day, count(*) AS n_rows,
+         count(*) FILTER (WHERE send_tax_status = 3) AS n_stuck
+  FROM (SELECT DISTINCT * FROM invoices) GROUP BY 1, 2
+), t AS (
+  SELECT *, n_stuck / n_rows AS stuck_share,
+         sum(n_stuck) OVER w / sum(n_rows) OVER w AS trailing_share
+  FROM d WINDOW w AS (PARTITION BY tenant_id ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT tenant_id, day, n_rows, n_stuck, stuck_share, trailing_share FROM t
+WHERE n_rows >= 20 AND trailing_share IS NOT NULL AND stuck_share >= trailing_share + 0.2
+"""

@@ -34,6 +34,7 @@ CASES = [
     (hygiene.future_dated_invoices, hygiene.FUTURE_DATED_INVOICES_SQL),
     (hygiene.sign_latency_stats, hygiene.SIGN_LATENCY_STATS_SQL),
     (hygiene.source_freshness, hygiene.SOURCE_FRESHNESS_SQL),
+    (hygiene.tenant_stuck_share_alerts, hygiene.TENANT_STUCK_SHARE_ALERTS_SQL),
 ]
 
 
