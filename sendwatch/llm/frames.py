@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows computed at once; keeps a worker's memory low while texts are large.
+BATCH_ROWS = 512
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table (``documents``, ``pages``, ...) of a data folder on any storage Spark reads."""
@@ -41,9 +44,11 @@ def with_computed(
     def run(batches):
         compute = start()
         for batch in batches:
-            added = compute(*(batch.column(i) for i in places))
             names = [f"c{i}" for i in range(batch.num_columns)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, added], [*names, "added"])
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
+                added = compute(*(part.column(i) for i in places))
+                yield pa.RecordBatch.from_arrays([*part.columns, added], [*names, "added"])
 
     schema = T.StructType([*fields, T.StructField("added", result)])
     renamed = df.toDF(*(f.name for f in fields))

@@ -41,7 +41,11 @@ def test_appends_and_edits_equal_a_fresh_table(ranks):
         table.append(word())
         start = pick.randint(0, len(table.data))
         table.replace(start, pick.randint(start, len(table.data)), word())
-        assert table.last == bpe.PrefixTable(vocabulary, table.data).last
+        fresh = bpe.PrefixTable(vocabulary, table.data)
+        assert table.ids() == fresh.ids()
+        table.fill()
+        fresh.fill()
+        assert table.last == fresh.last
 
 
 def test_an_edit_redoes_only_its_surroundings(ranks):
