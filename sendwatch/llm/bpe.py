@@ -29,7 +29,8 @@ from sendwatch.llm.words import WordEncoder, ids_array
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 60
-FILLED_BYTES = 64
+SHORT_BYTES = 48
+PREFIXES = 400_000
 
 
 def read_ranks(path: str) -> str:
@@ -52,6 +53,7 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self._adjacent: dict[tuple[int, int], bool] = {}
         self._edges: dict[int, tuple[list, list] | None] = {}
+        self._prefixes: dict[bytes, int] = {}
 
     def merge(self, data: bytes, stop: int = 1) -> list[bytes]:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, until ``stop`` parts are left."""
@@ -110,12 +112,38 @@ class Vocabulary:
         """Whether the token's own bytes are encoded as this one token."""
         return self._edges_of(token) is not None
 
+    def last_token(self, data: bytes) -> int:
+        """The last token of a short byte string, remembered for all words that begin with it."""
+        known = self._prefixes.get(data)
+        if known is not None:
+            return known
+        token_of = self.ranks.get
+        for start in range(len(data)):
+            token = token_of(data[start:])
+            if token is None:
+                continue
+            if self.may_follow(self.last_token(data[:start]), token) if start else self.may_start(token):
+                if len(self._prefixes) >= PREFIXES:
+                    self._prefixes.clear()
+                self._prefixes[data] = token
+                return token
+        raise ValueError("the vocabulary lacks a token for a single byte")
+
+    def encode(self, data: bytes) -> list[int]:
+        """The encoding of a byte string, from the last token of ever shorter prefixes."""
+        if len(data) > SHORT_BYTES:
+            return PrefixTable(self, data).ids()
+        found = []
+        while data:
+            found.append(self.last_token(data))
+            data = data[: -len(self.tokens[found[-1]])]
+        return found[::-1]
+
 
 class PrefixTable:
     """The last token of every prefix of a byte string that grows and changes.
 
-    Entries are worked out when they are first needed: for a short word often only those where its
-    tokens end. Long strings are filled from the start, so that no chain of needs grows long.
+    Entries are filled from the start when they are first needed.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
@@ -141,8 +169,9 @@ class PrefixTable:
 
     def fill(self) -> None:
         """Works out every entry, from the start."""
-        for end in range(1, len(self.data) + 1):
-            self.last_token(end)
+        for end, known in enumerate(self.last, 1):
+            if known is None:
+                self.last_token(end)
 
     def append(self, data: bytes) -> None:
         """Adds bytes at the end; the entries so far stay as they are."""
@@ -170,8 +199,7 @@ class PrefixTable:
 
     def ids(self) -> list[int]:
         """The encoding: last tokens, followed from the end to the start."""
-        if len(self.data) > FILLED_BYTES:
-            self.fill()
+        self.fill()
         found, end = [], len(self.data)
         while end:
             found.append(self.last_token(end))
@@ -191,14 +219,14 @@ def prefix_encoder(rank_lines: str, split_pattern: str = SPLIT_PATTERN) -> WordE
     vocabulary = vocabulary_of(rank_lines)
     find = regex.compile(split_pattern).findall
 
-    @lru_cache(maxsize=200_000)
+    @lru_cache(maxsize=100_000)
     def of_match(match: str) -> list[int]:
-        return PrefixTable(vocabulary, match.encode()).ids()
+        return vocabulary.encode(match.encode())
 
     def encode_all(strings: list[str]) -> list[list[int]]:
         return [[token for match in find(s) for token in of_match(match)] for s in strings]
 
-    return WordEncoder(encode_all)
+    return WordEncoder(encode_all, capacity=1_500_000)
 
 
 def _encoder(rank_lines: str):

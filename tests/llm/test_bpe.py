@@ -29,7 +29,7 @@ def test_random_strings(ranks, library):
     tokens = list(vocabulary.tokens.values())
     for _ in range(1500):
         data = b"".join(pick.choices(tokens, k=pick.randint(1, 6))) if pick.random() < 0.7 else pick.randbytes(12)
-        assert bpe.PrefixTable(vocabulary, data).ids() == library._encode_single_piece(data)
+        assert bpe.PrefixTable(vocabulary, data).ids() == vocabulary.encode(data) == library._encode_single_piece(data)
 
 
 def test_appends_and_edits_equal_a_fresh_table(ranks):
