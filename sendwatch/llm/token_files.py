@@ -1,7 +1,8 @@
 """Token files: ids in patched frame-of-reference blocks, stored in document order.
 
 A data set is a Parquet folder, so it lies on any storage Spark reaches and task retries are safe.
-Each row is a segment: whole documents in ascending id order, their lengths, and one payload.
+Each row is a segment: whole documents in ascending id order, their lengths, the number of ids that
+its part of the data holds before it, and one payload.
 
 Payload (little-endian):
 
@@ -33,7 +34,7 @@ from sendwatch.runtime import new_run_dir
 BLOCK = 1024
 SEGMENT_IDS = 500_000
 MAGIC = b"PFR1"
-SEGMENTS = "part BIGINT, segment BIGINT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, payload BINARY"
+SEGMENTS = "part BIGINT, ids_before BIGINT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, payload BINARY"
 
 
 def _widths(values: np.ndarray) -> np.ndarray:
@@ -43,12 +44,16 @@ def _widths(values: np.ndarray) -> np.ndarray:
 
 def _pack(rows: np.ndarray, width: int) -> np.ndarray:
     """Rows of numbers as rows of bytes with ``width`` bits a number."""
+    if width in (8, 16, 32):
+        return rows.astype(f"<u{width // 8}").view("u1")
     bits = np.unpackbits(rows.astype("<u4").view("u1").reshape(*rows.shape, 4), axis=2, bitorder="little")
     return np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little")
 
 
 def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
     """The inverse of ``_pack``."""
+    if width in (8, 16, 32):
+        return packed.view(f"<u{width // 8}").astype("<u4")
     bits = np.zeros((len(packed), packed.shape[1] * 8 // width, 32), "u1")
     bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(packed), -1, width)
     return np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
@@ -139,7 +144,7 @@ def write_token_files(
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer)
-        part, segment = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         parts: list[bytes] = []
 
@@ -147,8 +152,8 @@ def write_token_files(
             ids = np.frombuffer(b"".join(parts), "<u4")
             lengths = [len(p) // 4 for p in parts]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-            values = (part, segment, len(ids), doc_ids, lengths, encode_payload(ids))
-            names = ["part", "segment", "n_ids", "doc_ids", "lengths", "payload"]
+            values = (part, before, len(ids), doc_ids, lengths, encode_payload(ids))
+            names = ["part", "ids_before", "n_ids", "doc_ids", "lengths", "payload"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
         size = 0
@@ -161,7 +166,7 @@ def write_token_files(
                     size += len(packed) // 4 + 1
                     if size >= segment_ids:
                         yield row()
-                        segment, size = segment + 1, 0
+                        before, size = before + size, 0
                         doc_ids, parts = [], []
         if parts:
             yield row()
@@ -173,36 +178,32 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids of all documents before it), and its ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit numbers, with the end id. Starts come from running
-    totals, first over the files' few parts and then over each part's segments.
+    ``ids`` are little-endian unsigned 32-bit numbers, with the end id. Only the totals of the parts,
+    one row for each task that wrote, are needed beside the segments themselves.
     """
     segments = spark.read.schema(SEGMENTS).parquet(path)
-    counts = segments.groupBy("part", "segment").agg(F.sum("n_ids").alias("n_ids"))
-    parts = counts.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    totals = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    part_starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    starts = counts.join(part_starts, "part").select(
-        "part", "segment", (F.col("part_start") + F.coalesce(F.sum("n_ids").over(within), F.lit(0))).alias("first")
-    )
+    starts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 data = Payload(row["payload"]).read().tobytes()
                 ends = np.cumsum(row["lengths"]).tolist()
                 begins = [0, *ends[:-1]]
                 columns = [
                     pa.array([row["part"]] * len(ends), pa.int64()),
-                    pa.array([row["segment"]] * len(ends), pa.int64()),
                     pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(begins, pa.int64()),
+                    pa.array([row["ids_before"] + a for a in begins], pa.int64()),
                     pa.array([data[4 * a : 4 * b] for a, b in zip(begins, ends)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_id", "at", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "at", "ids"])
 
-    documents = segments.mapInArrow(run, "part BIGINT, segment BIGINT, doc_id BIGINT, at BIGINT, ids BINARY")
-    return documents.join(starts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("at")).alias("start"), "ids")
+    documents = segments.mapInArrow(run, "part BIGINT, doc_id BIGINT, at BIGINT, ids BINARY")
+    placed = documents.join(F.broadcast(starts), "part")
+    return placed.select("doc_id", (F.col("part_start") + F.col("at")).alias("start"), "ids")
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

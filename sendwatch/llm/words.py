@@ -53,7 +53,7 @@ class WordEncoder:
     remembered per worker process; the dictionary is emptied when it is full, so memory is bounded.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int]]], capacity: int = 1_000_000):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int]]], capacity: int = 1_300_000):
         self.encode_all = encode_all
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
