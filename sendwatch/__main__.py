@@ -1,9 +1,10 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m sendwatch stuck_recent --data-dir /data/monitoring --out /data/out/stuck \\
+    python -m sendwatch stuck_recent --data-dir /data/monitoring --out /data/out/stuck \\
         --param as_of="2024-10-01 00:00:00" --format parquet
 
-``--param name=value`` passes keyword arguments to the job (time bounds, ranges). The result is
+``--param name=value`` passes keyword arguments to the job (time bounds, ranges); numbers and truth
+values are converted to the type that the job declares. The result is
 written to ``--out`` in the chosen format (``parquet``, ``json`` or ``csv``), or shown when
 ``--out`` is omitted.
 """
@@ -35,6 +36,13 @@ def jobs() -> dict:
     return found
 
 
+def typed(job, given: dict[str, str]) -> dict:
+    """Arguments as the types the job's parameters declare; text stays text."""
+    declared = {name: str(p.annotation).split(" ")[0] for name, p in inspect.signature(job).parameters.items()}
+    kinds = {"int": int, "float": float, "bool": lambda v: v.lower() in ("1", "true", "yes")}
+    return {name: kinds.get(declared.get(name), str)(value) for name, value in given.items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="sendwatch", description="Run one sendwatch job.")
@@ -46,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"sendwatch-{args.job}").getOrCreate()
-    kwargs = dict(p.split("=", 1) for p in args.param)
+    kwargs = typed(available[args.job], dict(p.split("=", 1) for p in args.param))
     result = available[args.job](spark, args.data_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)

@@ -56,7 +56,8 @@ def parse_properties(value: Column) -> Column:
 
 
 def without_secret(props: Column) -> Column:
-    return F.map_filter(props, lambda k, v: k != F.lit(SECRET_KEY))
+    """``props`` without its password, however the key is cased and whatever white space is around it."""
+    return F.map_filter(props, lambda k, v: ~k.rlike(r"(?i)^\s*password\s*\z"))
 
 
 def with_host(props: Column, host: Column) -> Column:

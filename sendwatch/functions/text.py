@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 # A Vietnamese tax code: exactly 10 ASCII digits, optionally '-' and a 3-digit branch number.
-VALID_TAX_CODE = r"^[0-9]{10}(-[0-9]{3})?$"
+VALID_TAX_CODE = r"^[0-9]{10}(-[0-9]{3})?\z"
 
 _WHITESPACE = re.compile(r"\s+")
 

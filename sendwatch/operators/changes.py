@@ -30,15 +30,16 @@ CHANGE_COLUMNS = (
 )
 
 
-def first_deliveries(changes: DataFrame, with_count: bool = False) -> DataFrame:
+def first_deliveries(changes: DataFrame, with_count: bool = False, columns: tuple[str, ...] = CHANGE_COLUMNS) -> DataFrame:
     """One row per ``change_seq``: the copy with the least ``received_at`` (copies are otherwise
-    equal), optionally with ``n_deliveries``. Copies are combined map-side before the shuffle."""
-    others = [c for c in CHANGE_COLUMNS if c not in ("change_seq", "received_at")]
+    equal), optionally with ``n_deliveries``. Copies are combined map-side before the shuffle, and
+    only the given ``columns`` are read and shuffled (``change_seq`` and ``received_at`` always)."""
+    others = [c for c in columns if c not in ("change_seq", "received_at")]
     aggs = [F.min(F.struct("received_at", *others)).alias("first")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_deliveries"))
     grouped = changes.groupBy("change_seq").agg(*aggs)
-    columns = [F.col("change_seq")] + [F.col(f"first.{c}").alias(c) for c in CHANGE_COLUMNS if c != "change_seq"]
+    columns = [F.col("change_seq")] + [F.col(f"first.{c}").alias(c) for c in ("received_at", *others)]
     if with_count:
         columns.append(F.col("n_deliveries"))
     return grouped.select(*columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sendwatch.functions.timecols import delta_hours, delta_seconds, epoch_hour, hour_ceil, hours, instant, whole_seconds
 from sendwatch.operators.changes import (
+    CHANGE_COLUMNS,
     INVOICE,
     episodes,
     first_deliveries,
@@ -26,9 +27,9 @@ SPIKE_FIRST = "2024-09-08 00:00:00"
 SPIKE_LAST = "2024-09-30 23:00:00"
 
 
-def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed with each change kept once (its first delivery)."""
-    return first_deliveries(read_table(spark, data_dir, "invoice_changes"))
+def feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The change feed with each change kept once (its first delivery); all columns, or those named."""
+    return first_deliveries(read_table(spark, data_dir, "invoice_changes"), columns=columns or CHANGE_COLUMNS)
 
 
 def stuck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each (from, to) status pair of consecutive changes of an invoice."""
-    return transitions(feed(spark, data_dir)).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    rows = feed(spark, data_dir, *INVOICE, "changed_at", "send_tax_status")
+    return transitions(rows).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def resend_loops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def dedupe_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     # file per task, and a database holding most rows is spread over many tasks.
     clean_rows = dedupe_rows(invoices).repartitionByRange("source_id", "invoice_id")
     clean_rows.write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = spark.read.schema(clean_rows.schema).parquet(f"{out}/clean")
     return clean.select(
         "source_id",
         "invoice_id",

@@ -21,13 +21,16 @@ def planned_endpoints(spark: SparkSession, data_dir: str) -> tuple[list[Endpoint
     overrides = t.overrides.select("tenant_id", "props", missing_keys(F.col("props")).alias("missing")).collect()
     endpoints, rejected = [], []
     if overrides:
+        by_login: dict[tuple, list[str]] = {}
         for row in overrides:
             props = row.props
             if row.missing:
                 rejected.append((props.get("Database"), props.get("Host"), 1, 0, "missing keys: " + ",".join(row.missing)))
                 continue
-            url = postgres_url(props["Host"], props["Port"], props["Database"])
-            endpoints.append(Endpoint(props["Database"], url, props["User ID"], props["Password"], [row.tenant_id], props["Host"]))
+            login = tuple(props[k] for k in ("Host", "Port", "Database", "User ID", "Password"))
+            by_login.setdefault(login, []).append(row.tenant_id)
+        for (host, port, database, user, secret), tenant_ids in by_login.items():
+            endpoints.append(Endpoint(database, postgres_url(host, port, database), user, secret, sorted(tenant_ids), host))
         return endpoints, rejected
 
     chosen = chosen_connections(t.tenant_connections, t.tenants, t.routes)

@@ -280,7 +280,7 @@ kv AS (
   SELECT tenant_id, split_part(piece, '=', 1) AS k, split_part(piece, '=', 2) AS v, pos
   FROM (SELECT tenant_id, unnest(pieces) AS piece, unnest(range(1, len(pieces) + 1)) AS pos FROM chosen)
 ), last AS (
-  SELECT tenant_id, k, arg_max(v, pos) AS v FROM kv WHERE k NOT IN ('Host', 'Password') GROUP BY 1, 2
+  SELECT tenant_id, k, arg_max(v, pos) AS v FROM kv WHERE k <> 'Host' AND lower(trim(k)) <> 'password' GROUP BY 1, 2
 ), kept AS (
   SELECT tenant_id, list(struct_pack(k := k, v := v)) AS entries FROM last GROUP BY 1
 )
@@ -293,7 +293,7 @@ FROM chosen c LEFT JOIN kept USING (tenant_id)
 PARSE_CONNECTIONS_SQL = "WITH " + PARSED_CONNECTIONS_CTE + """,
 m AS (
   SELECT tenant_id, name, value,
-         map_from_entries(coalesce(list(struct_pack(k := k, v := v)) FILTER (WHERE k <> 'Password'), [])) AS props,
+         map_from_entries(coalesce(list(struct_pack(k := k, v := v)) FILTER (WHERE lower(trim(k)) <> 'password'), [])) AS props,
          bool_or(k = 'Password') AS has_password
   FROM last GROUP BY 1, 2, 3
 )

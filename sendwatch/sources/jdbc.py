@@ -14,6 +14,7 @@ a path or an output row.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -121,15 +122,22 @@ def mask_secret(message: str, secrets: Iterable[str | None]) -> str:
     return message
 
 
+def endpoint_digest(endpoint: Endpoint) -> str:
+    """A short name for an endpoint, from its address, user and tenants (never its password)."""
+    parts = [endpoint.url, endpoint.user or "", *sorted(endpoint.tenant_ids or [])]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def land_endpoint(spark: SparkSession, endpoint: Endpoint, out: str, reader: Callable[..., DataFrame] = read_source) -> tuple:
-    """Read one endpoint and write its rows below ``out/source_id=<id>``; returns an outcome row."""
+    """Read one endpoint and write its rows below ``out/source_id=<id>/endpoint=<digest>``, a folder
+    of its own, since two endpoints may name the same database; returns an outcome row."""
     try:
-        path = f"{out}/source_id={endpoint.source_id}"
+        path = f"{out}/source_id={endpoint.source_id}/endpoint={endpoint_digest(endpoint)}"
         reader(spark, endpoint).write.mode("overwrite").parquet(path)
         landed = spark.read.parquet(path).count()
         return (endpoint.source_id, endpoint.host, tenant_count(endpoint), landed, None)
     except Exception as error:  # one dead source must not stop the fleet
-        text = mask_secret(str(error).splitlines()[0] if str(error) else type(error).__name__, [endpoint.password])
+        text = mask_secret(str(error) or type(error).__name__, [endpoint.password])
         return (endpoint.source_id, endpoint.host, tenant_count(endpoint), 0, text)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 REPORT_SCHEMA = "array<struct<TaxCode:string,SellerLegalName:string,SendingInvoice:bigint>>"
 NAME_FORMAT = "yyyyMMdd_HH-mm-ss"
 # A well-formed report file name: run date and time, then the .json suffix.
-NAME_PATTERN = r"^[0-9]{8}_[0-9]{2}-[0-9]{2}-[0-9]{2}\.json$"
+NAME_PATTERN = r"^[0-9]{8}_[0-9]{2}-[0-9]{2}-[0-9]{2}\.json\z"
 
 STRAY = "stray_name"
 CORRUPT = "corrupt"

@@ -179,6 +179,10 @@ def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return latest_state(appended).select(*STATE_COLUMNS)
 
 
+# How late a change may arrive and still find its invoice's newer state.
+LATE_HOURS = 48
+
+
 # --- live monitor ------------------------------------------------------------------------------
 
 
@@ -186,13 +190,15 @@ def monitor_batch(batch: DataFrame, batch_id: int, out: str, as_of: str, lookbac
     """One micro-batch of the live monitor: merge into the latest-state table, evict invoices
     created before the lookback, and write this batch's report if anything is stuck.
 
-    Eviction keeps the state table to the invoices created within the lookback (12 hours of
-    invoices, whatever the history), so rewriting it per batch stays bounded as the fleet ages.
+    Every change is merged before anything is evicted, since an invoice's newest change may carry an
+    older creation time. Eviction then keeps invoices created within the lookback and those changed
+    so recently that an older change of theirs may still arrive, so the table stays bounded.
     """
     cutoff = ntz(as_of) - hours(lookback_hours)
-    visible = batch.where(F.col("changed_at") <= instant(as_of)).where(F.col("creation_time") >= cutoff)
-    state = upsert_batch(visible, batch_id, f"{out}/state", keep=F.col("creation_time") >= cutoff)
-    report = stuck_now(state)
+    visible = batch.where(F.col("changed_at") <= instant(as_of))
+    recent = F.col("changed_at") >= instant(as_of) - F.expr(f"INTERVAL {LATE_HOURS} HOURS")
+    state = upsert_batch(visible, batch_id, f"{out}/state", keep=(F.col("creation_time") >= cutoff) | recent)
+    report = stuck_now(state.where(F.col("creation_time") >= cutoff))
     if report.limit(1).count() > 0:
         report.write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
 
@@ -220,7 +226,8 @@ def monitor_changes(
         .trigger(availableNow=True)
         .start()
     )
-    return stuck_now(latest_version(spark, f"{out}/state"))
+    cutoff = ntz(as_of) - hours(lookback_hours)
+    return stuck_now(latest_version(spark, f"{out}/state").where(F.col("creation_time") >= cutoff))
 
 
 MONITOR_CHANGES_SQL = """
