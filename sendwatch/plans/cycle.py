@@ -31,6 +31,7 @@ from sendwatch.operators.scanning import (
     latest_run,
     only_if_empty,
     override_plan,
+    rows_in_windows,
     run_at,
     run_outcomes,
     scan_windows,
@@ -41,15 +42,16 @@ from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, with_statu
 from sendwatch.runtime import new_run_dir
 from sendwatch.sources.report_archive import (
     classify_files,
+    read_report_folder,
     read_written_reports,
     report_documents,
     report_name,
     write_reports,
 )
-from sendwatch.plans.archive import ARCHIVE_CTE
+from sendwatch.plans.archive import ARCHIVE_CTE, RANGE_END, RANGE_START, summarise_files
 from sendwatch.plans.registry import CHOSEN_CONNECTIONS_CTE, ROUTING_TABLE_SQL
 from sendwatch.sources.overrides import read_overrides
-from sendwatch.sources.tables import Tables, read_table
+from sendwatch.sources.tables import SCHEMAS, Tables, read_table
 
 AS_OF = "2024-10-01 00:00:00"
 GAP_SECONDS = 7200
@@ -274,21 +276,33 @@ GROUP BY r.run_id, r.run_ts, i.source_id, i.tenant_id, i.seller_tax_code, i.sell
 """
 
 
+def write_past_reports(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write one report file per past run with stuck invoices below ``folder``, named from the run
+    time. Runs of the same second share a name: the one with the greatest run id is kept."""
+    name = report_name(F.col("run_ts"))
+    per_run = report_documents(replay_scans(spark, data_dir).withColumn("report_name", name), "run_id", "run_ts", "report_name")
+    newest = per_run.groupBy("report_name").agg(F.max_by(F.struct("run_ts", "body"), "run_id").alias("r"))
+    write_reports(newest.select(F.to_date("r.run_ts").alias("report_date"), "report_name", "r.body"), folder)
+
+
 def write_report_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one report file per past run with stuck invoices, named from the run time, and
     return what was written (read back from the files)."""
     out = out_dir or new_run_dir(spark, "write_report_archive")
-    rows = replay_scans(spark, data_dir).withColumn("report_name", report_name(F.col("run_ts")))
-    # Runs whose names coincide (same second) write one report: the one with the greatest run id.
-    owner = rows.groupBy("report_name").agg(F.max("run_id").alias("run_id"))
-    kept = rows.join(owner, ["report_name", "run_id"], "left_semi")
-    documents = report_documents(kept).join(
-        kept.select("report_name", "report_date").distinct(), "report_name"
-    )
-    write_reports(documents, f"{out}/reports")
+    write_past_reports(spark, data_dir, f"{out}/reports")
     return summarize_written(read_written_reports(spark, f"{out}/reports"))
 
 
+def summarise_scan_reports(
+    spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END, out_dir: str | None = None
+) -> DataFrame:
+    """From scan to count endpoint: write the reports of all past runs, then summarise the files
+    dated in ``[start, end]`` as written."""
+    out = out_dir or new_run_dir(spark, "summarise_scan_reports")
+    write_past_reports(spark, data_dir, f"{out}/reports")
+    return summarise_files(read_report_folder(spark, f"{out}/reports"), start, end)
+
+
 def summarize_written(written: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("body"), "array<struct<SendingInvoice:bigint>>")
     return written.select(
@@ -393,6 +407,28 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     return report
 
 
+def land_scan_windows(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Land what one scan needs from the landed databases: the stuck invoices of every discovered
+    tenant in its window, repeats removed. Databases that failed in the run at ``as_of`` give no
+    rows and are recorded under ``failures/``, passwords masked. Returns the rows as written."""
+    out = out_dir or new_run_dir(spark, "land_scan_windows")
+    t = Tables(spark, data_dir)
+    run = bounded_broadcast(run_at(t.scan_runs, as_of).select("run_id"))
+    failures = t.scan_outcomes.where(F.col("error").isNotNull()).join(run, "run_id", "left_semi")
+    masked = failures.select("run_id", "source_id", mask_passwords(F.col("error")).alias("error"))
+    masked.write.mode("overwrite").parquet(f"{out}/failures")
+    failed = spark.read.schema("source_id string").parquet(f"{out}/failures")
+
+    plan = discovery_plan(t.tenant_connections, t.tenants, t.routes, t.tenant_companies)
+    planned = windows_for_plan(plan, t.scan_state, as_of).join(failed, "source_id", "left_anti")
+    planned.write.mode("overwrite").parquet(f"{out}/windows")
+    windows = spark.read.parquet(f"{out}/windows")
+    # A scan state may repeat a pair; its rows are found once whichever of the windows holds them.
+    rows = rows_in_windows(t.invoices, windows, windows.agg(F.min("lo")).first()[0]).distinct()
+    rows.write.mode("overwrite").parquet(f"{out}/landed")
+    return spark.read.schema(SCHEMAS["invoices"]).parquet(f"{out}/landed")
+
+
 def outcomes_with_planned(outcomes: DataFrame, planned: DataFrame) -> DataFrame:
     """Every planned source was read in this cycle: those without a recorded failure succeeded."""
     sources = planned.select("source_id").distinct()
@@ -521,3 +557,36 @@ SELECT report_name, any_value(report_date) AS report_date, count(*) AS n_entries
 FROM named JOIN owner USING (report_name, run_id) GROUP BY report_name
 """
 )
+
+SUMMARISE_SCAN_REPORTS_SQL = (
+    "WITH r AS ("
+    + REPLAY_SCANS_SQL
+    + """), named AS (SELECT *, strftime(run_ts, '%Y%m%d_%H-%M-%S') AS report_name FROM r),
+owner AS (SELECT report_name, max(run_id) AS run_id FROM named GROUP BY 1),
+e AS (SELECT * FROM named JOIN owner USING (report_name, run_id)
+      WHERE report_date BETWEEN DATE '2024-09-10' AND DATE '2024-09-20'),
+l AS (SELECT coalesce(TaxCode, 'None') || ' - ' || coalesce(SellerLegalName, 'None') AS label, count(*) AS n FROM e GROUP BY 1)
+SELECT (SELECT count(DISTINCT TaxCode) + coalesce(max(CAST(TaxCode IS NULL AS INT)), 0) FROM e) AS so_luong_mst,
+       coalesce((SELECT map(list(label), list(n)) FROM l), MAP {}) AS chi_tiet
+"""
+)
+
+LAND_SCAN_WINDOWS_SQL = "WITH " + CHOSEN_CONNECTIONS_CTE + """,
+plan AS (SELECT database_name AS source_id, tenant_id FROM endpoint WHERE complete
+         UNION SELECT 'central', id FROM tenant_companies),
+bad AS (SELECT source_id FROM scan_outcomes WHERE error IS NOT NULL AND run_id =
+        (SELECT max(run_id) FROM scan_runs WHERE run_ts = TIMESTAMP '2024-10-01 00:00:00')),
+w AS (
+  SELECT p.source_id, p.tenant_id, s.checkpoint_ts,
+         coalesce(s.failed, false) OR epoch(TIMESTAMP '2024-10-01 00:00:00')
+           - epoch(coalesce(s.checkpoint_ts, TIMESTAMP '2024-10-01 00:00:00')) > 7200 AS c
+  FROM plan p LEFT JOIN scan_state s USING (source_id, tenant_id)
+  WHERE p.source_id NOT IN (SELECT source_id FROM bad)
+)
+SELECT DISTINCT i.invoice_id, i.source_id, i.tenant_id, i.seller_tax_code, i.seller_legal_name, i.send_tax_status,
+       i.creation_time, i.date_sign
+FROM invoices i JOIN w USING (source_id, tenant_id)
+WHERE i.send_tax_status = 3 AND CASE WHEN w.c
+  THEN i.creation_time BETWEEN coalesce(w.checkpoint_ts, TIMESTAMP '2024-10-01 00:00:00') AND TIMESTAMP '2024-10-01 00:00:00'
+  ELSE i.creation_time >= TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 12 HOUR END
+"""

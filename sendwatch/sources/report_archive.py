@@ -104,16 +104,22 @@ def seller_label(tax_code: Column, name: Column) -> Column:
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, body)`` rows for every file below ``folder`` (one row per whole file)."""
+    """``(path, body)`` rows for every file below ``folder`` (one row per whole file).
+
+    A report written by ``write_reports`` is a part file in a folder that bears the report's name;
+    its path is given as that of a file with this name, so both layouts read alike.
+    """
     files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"report_name=([^/]+)/[^/]+$", "$1")
+    return files.select(path.alias("path"), F.col("value").alias("body"))
 
 
-def report_documents(rows: DataFrame, key: str = "report_name") -> DataFrame:
+def report_documents(rows: DataFrame, *keys: str) -> DataFrame:
     """One JSON body per report from its entry rows (``TaxCode``, ``SellerLegalName``,
-    ``SendingInvoice``): nulls written as null, non-ASCII text unescaped, entries sorted."""
+    ``SendingInvoice``): nulls written as null, non-ASCII text unescaped, entries sorted. A report
+    is identified by ``keys``, its name unless given."""
     entry = F.struct("TaxCode", "SellerLegalName", "SendingInvoice")
-    return rows.groupBy(key).agg(
+    return rows.groupBy(*(keys or ("report_name",))).agg(
         F.to_json(F.sort_array(F.collect_list(entry)), {"ignoreNullFields": "false"}).alias("body")
     )
 
