@@ -1,12 +1,12 @@
 """Stateful streaming jobs over the change feed, built on ``foreachBatch``.
 
-Every micro-batch writes its results under folders keyed by its batch id and overwrites them if
+Every micro-batch writes its results to folders chosen by its batch id and overwrites them if
 the batch is run again after a failure, so a restart from the checkpoint neither loses nor
 duplicates anything (the engine re-runs an uncommitted batch with the same id and rows).
 
 * ``dedupe_change_feed`` lands each change once, its first delivery, and counts deliveries.
 * ``invoice_snapshot_upsert`` merges the feed into a current-state table, one row per invoice,
-  where a late older change never overwrites a newer one (keyed streaming state, update mode).
+  where a late older change never overwrites a newer one.
 * ``monitor_changes`` keeps the latest state of each invoice still inside the lookback and
   writes, per batch, the sellers whose invoices are stuck now.
 """
@@ -56,19 +56,26 @@ def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
 
 
 def land_first_deliveries(batch: DataFrame, batch_id: int, out: str) -> None:
-    """One micro-batch: append changes not landed by an earlier batch; record delivery counts."""
+    """One micro-batch: append changes that no earlier batch landed from an equally early delivery;
+    record delivery counts."""
     spark = batch.sparkSession
     firsts = first_deliveries(batch, with_count=True).withColumn("seq_block", F.floor(F.col("change_seq") / SEQ_BLOCK))
+    firsts = firsts.persist()
     landed = _read_or_none(spark, f"{out}/clean")
     fresh = firsts
     if landed is not None:
         keys = firsts.select("seq_block", "change_seq")
         # A semi-join from the landed table to this batch's keys lets Spark prune the landed
         # table to the seq_block partitions the batch touches; the anti-join then runs on that.
-        seen = landed.where(F.col("batch_id") < batch_id).select("seq_block", "change_seq").join(
-            keys, ["seq_block", "change_seq"], "left_semi"
+        before = landed.where(F.col("batch_id") < batch_id).join(keys, ["seq_block", "change_seq"], "left_semi")
+        seen = before.select("seq_block", "change_seq", F.col("received_at").alias("landed_at"))
+        fresh = firsts.join(
+            seen,
+            (firsts["seq_block"] == seen["seq_block"])
+            & (firsts["change_seq"] == seen["change_seq"])
+            & (seen["landed_at"] <= firsts["received_at"]),
+            "left_anti",
         )
-        fresh = firsts.join(seen, ["seq_block", "change_seq"], "left_anti")
     (
         fresh.drop("n_deliveries")
         .write.mode("overwrite")
@@ -76,6 +83,7 @@ def land_first_deliveries(batch: DataFrame, batch_id: int, out: str) -> None:
         .parquet(f"{out}/clean/batch_id={batch_id}")
     )
     firsts.select("change_seq", "n_deliveries").write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+    firsts.unpersist()
 
 
 def dedupe_change_feed(
@@ -91,7 +99,8 @@ def dedupe_change_feed(
         .trigger(availableNow=True)
         .start()
     )
-    clean = spark.read.parquet(f"{out}/clean")
+    # A change is landed again when an earlier delivery of it turns up in a later batch.
+    clean = first_deliveries(spark.read.parquet(f"{out}/clean"))
     deliveries = spark.read.parquet(f"{out}/deliveries").groupBy("change_seq").agg(
         F.sum("n_deliveries").cast("bigint").alias("n_deliveries")
     )
@@ -110,33 +119,31 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_state(candidates).select(*STATE_COLUMNS)
 
 
-def _previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    versions = _read_or_none(spark, table)
-    if versions is None:
-        return None
-    before = versions.where(F.col("version") < batch_id)
-    last = before.agg(F.max("version")).first()[0]
-    if last is None:
-        return None
-    return before.where(F.col("version") == last).drop("version")
+def _slot(table: str, batch_id: int) -> str:
+    return f"{table}/slot={batch_id % 2}"
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str, keep=None) -> DataFrame:
-    """Write ``version=<batch_id>`` of ``table``: the previous version with this batch merged in.
-    ``keep`` optionally filters the merged rows (eviction). Returns the new version."""
+    """Merge this batch into ``table``, one row per invoice, and return the merged table.
+
+    ``table`` has two slots: a batch reads the slot of the batch before it and replaces the other.
+    A batch that is run again after a failure thus finds its input unchanged, and the table takes
+    the space of two copies however many batches it has seen. ``keep`` optionally filters the
+    merged rows (eviction).
+    """
     spark = batch.sparkSession
-    merged = merge_latest(_previous_version(spark, table, batch_id), batch)
+    previous = spark.read.parquet(_slot(table, batch_id - 1)) if batch_id > 0 else None
+    merged = merge_latest(previous, batch)
     if keep is not None:
         merged = merged.where(keep)
-    path = f"{table}/version={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged.write.mode("overwrite").parquet(_slot(table, batch_id))
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{table}-latest")
+    return spark.read.parquet(_slot(table, batch_id))
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    versions = spark.read.parquet(table)
-    last = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == last).drop("version")
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as the last batch left it."""
+    return spark.read.parquet(_slot(table, spark.read.parquet(f"{table}-latest").first().batch_id))
 
 
 def invoice_snapshot_upsert(
@@ -145,38 +152,19 @@ def invoice_snapshot_upsert(
     """Merge the change feed into a current-state table, one row per database and invoice;
     late older changes never overwrite newer ones. Returns the table after the feed is read.
 
-    The stream keeps, in its state store, the greatest (changed_at, change_seq) row per invoice
-    and runs in update mode: each micro-batch emits only the invoices whose state changed, and
-    those rows are appended to the table under their batch id (rewritten if the batch is
-    replayed). A late, older change leaves the state unchanged, so it is never written. The
-    current table is the newest row per invoice across batches, an order-independent maximum;
-    per-batch work grows with the batch, not with the table.
+    Each micro-batch rewrites the table with its changes merged in, so batches should be large
+    (a long trigger interval) when the table is. No state is kept besides the table.
     """
     out = out_dir or new_run_dir(spark, "invoice_snapshot_upsert")
     table = f"{out}/snapshot"
-    ordered = [c for c in STATE_COLUMNS if c not in ("source_id", "invoice_id", "changed_at", "change_seq")]
-    latest = _stream(spark, data_dir, max_files_per_trigger).groupBy("source_id", "invoice_id").agg(
-        F.max(F.struct("changed_at", "change_seq", *ordered)).alias("s")
-    )
-    rows = latest.select("source_id", "invoice_id", *[F.col(f"s.{c}").alias(c) for c in ordered], "s.changed_at", "s.change_seq")
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
     run_to_end(
-        lambda: rows.writeStream.outputMode("update")
-        .foreachBatch(append_batch)
+        lambda: _stream(spark, data_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    return current_snapshot(spark, table)
-
-
-def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest row per invoice across all appended batches of the snapshot table."""
-    appended = spark.read.parquet(table).drop("batch_id")
-    return latest_state(appended).select(*STATE_COLUMNS)
+    return current_table(spark, table)
 
 
 # How late a change may arrive and still find its invoice's newer state.
@@ -227,7 +215,7 @@ def monitor_changes(
         .start()
     )
     cutoff = ntz(as_of) - hours(lookback_hours)
-    return stuck_now(latest_version(spark, f"{out}/state").where(F.col("creation_time") >= cutoff))
+    return stuck_now(current_table(spark, f"{out}/state").where(F.col("creation_time") >= cutoff))
 
 
 MONITOR_CHANGES_SQL = """

@@ -6,8 +6,11 @@ Each job declares its aggregation once (``windowed``) and runs it two ways on th
   once, when the watermark closes it; the checkpoint lets a stopped job resume without losing or
   double counting anything;
 * at the end of a bounded replay, as a batch over the tail of the feed, for the windows the
-  watermark has not closed yet (those ending after it). Closed and flushed windows never
-  overlap, so their union is the final result.
+  watermark has not closed yet (those ending after it).
+
+The watermark follows the newest change time, so one change stamped ahead of its arrival would close
+windows early and lose later changes. The stream therefore takes only changes that arrive on time, 0
+to 48 hours after they happened; the final step counts all others and merges them into their windows.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwatch.operators.changes import first_deliveries, is_sending
+from sendwatch.operators.joins import bounded_broadcast
 from sendwatch.runtime import new_run_dir
 from sendwatch.sources.tables import read_table
 from sendwatch.streaming.feed import change_stream, final_watermark, run_to_end, table_stream_path
@@ -26,6 +30,20 @@ HLL_LG_K = 14
 SELLER_GROUP = ("source_id", "tenant_id", "seller_tax_code", "seller_legal_name")
 
 
+def on_time(changed_at: Column, received_at: Column) -> Column:
+    return (changed_at <= received_at) & (received_at <= changed_at + F.expr(f"INTERVAL {LATENESS}"))
+
+
+def set_aside(changes: DataFrame) -> DataFrame:
+    """Deliveries of the changes that never arrived on time (the stream leaves them out)."""
+    timely = on_time(F.col("changed_at"), F.col("received_at"))
+    untimely = changes.where(~timely)
+    # Only change numbers with an untimely delivery are looked up among the timely ones.
+    numbers = bounded_broadcast(untimely.select("change_seq").distinct())
+    counted = changes.where(timely).select("change_seq").join(numbers, "change_seq", "left_semi").distinct()
+    return untimely.join(counted, "change_seq", "left_anti")
+
+
 def windowed(rows: DataFrame, size: str, slide: str | None, groups: tuple[str, ...], agg: Column) -> DataFrame:
     window = F.window("changed_at", size, slide) if slide else F.window("changed_at", size)
     grouped = rows.where(is_sending(F.col("send_tax_status"))).groupBy(window.alias("w"), *groups).agg(agg.alias("value"))
@@ -53,12 +71,17 @@ def replay_windows(
     slide: str | None,
     groups: tuple[str, ...],
     agg: Column,
+    merge: Column,
     size_hours: float,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the windowed aggregation over the whole feed; return closed plus flushed windows."""
+    """Run the windowed aggregation over the whole feed. ``agg`` gives a window's ``value`` from its
+    changes; ``merge`` combines the values of one window."""
     stream = change_stream(spark, table_stream_path(data_dir, "invoice_changes"), max_files_per_trigger)
-    deduped = stream.withWatermark("changed_at", LATENESS).dropDuplicates(["change_seq", "changed_at"])
+    timely = on_time(F.col("changed_at"), F.col("received_at"))
+    needed = list(dict.fromkeys(["change_seq", "changed_at", "send_tax_status", "invoice_id", *groups]))
+    entries = stream.where(timely & is_sending(F.col("send_tax_status"))).select(*needed)
+    deduped = entries.withWatermark("changed_at", LATENESS).dropDuplicates(["change_seq", "changed_at"])
     query = run_to_end(
         lambda: windowed(deduped, size, slide, groups, agg)
         .writeStream.outputMode("append")
@@ -71,15 +94,18 @@ def replay_windows(
     closed = spark.read.schema(windowed(deduped, size, slide, groups, agg).schema).parquet(f"{out}/closed")
     mark = remember_watermark(spark, f"{out}/watermark", final_watermark(query))
     raw = read_table(spark, data_dir, "invoice_changes")
-    if mark is None:
-        return windowed(first_deliveries(raw), size, slide, groups, agg)
-    watermark = F.to_timestamp(F.lit(mark))
-    # Only rows late enough to fall in a window ending after the watermark are read again. The
-    # filter goes below the de-duplication (copies share changed_at), so Parquet can skip the rest.
-    recent = raw.where(F.col("changed_at") > watermark - F.expr(f"INTERVAL {int(size_hours * 3600)} SECONDS"))
-    tail = first_deliveries(recent)
-    still_open = windowed(tail, size, slide, groups, agg).where(F.col("window_end") > watermark)
-    return closed.unionByName(still_open)
+    aside = windowed(first_deliveries(set_aside(raw), columns=tuple(needed)), size, slide, groups, agg)
+    recent = raw.where(timely)
+    if mark is not None:
+        watermark = F.to_timestamp(F.lit(mark))
+        # Only rows late enough to fall in a window ending after the watermark are read again. The
+        # filter goes below the de-duplication (copies share changed_at), so Parquet can skip the rest.
+        recent = recent.where(F.col("changed_at") > watermark - F.expr(f"INTERVAL {int(size_hours * 3600)} SECONDS"))
+    still_open = windowed(first_deliveries(recent, columns=tuple(needed)), size, slide, groups, agg)
+    if mark is not None:
+        still_open = still_open.where(F.col("window_end") > watermark)
+    parts = closed.unionByName(still_open).unionByName(aside)
+    return parts.groupBy("window_start", "window_end", *groups).agg(merge.alias("value"))
 
 
 def sliding_stuck_counts(
@@ -93,7 +119,7 @@ def sliding_stuck_counts(
     """Per seller: changes into sending status in each ``size`` window sliding every ``slide``."""
     out = out_dir or new_run_dir(spark, "sliding_stuck_counts")
     result = replay_windows(
-        spark, data_dir, out, size, slide, SELLER_GROUP, F.count(F.lit(1)), 12, max_files_per_trigger
+        spark, data_dir, out, size, slide, SELLER_GROUP, F.count(F.lit(1)), F.sum("value"), 12, max_files_per_trigger
     )
     return result.select(
         "window_start",
@@ -106,7 +132,9 @@ def sliding_stuck_counts(
     )
 
 
-def approx_hourly_stuck_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_hourly_stuck_invoices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per UTC hour and database: approximate distinct invoices entering sending status.
 
     Uses a DataSketches HLL sketch (lgK 14, about 0.8% relative standard error) kept in the
@@ -114,8 +142,9 @@ def approx_hourly_stuck_invoices(spark: SparkSession, data_dir: str, out_dir: st
     the sketch, so quiet hours are counted exactly.
     """
     out = out_dir or new_run_dir(spark, "approx_hourly_stuck_invoices")
-    agg = F.hll_sketch_estimate(F.hll_sketch_agg("invoice_id", HLL_LG_K))
-    result = replay_windows(spark, data_dir, out, "1 hour", None, ("source_id",), agg, 1)
+    sketch = F.hll_sketch_agg("invoice_id", HLL_LG_K)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("value"))
+    result = replay_windows(spark, data_dir, out, "1 hour", None, ("source_id",), sketch, estimate, 1, max_files_per_trigger)
     return result.select("window_start", "source_id", F.col("value").cast("double").alias("invoices_approx"))
 
 

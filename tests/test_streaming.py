@@ -116,7 +116,7 @@ def test_streams_over_many_batches_match_batch_results(spark, tmp_path):
     src = _dir("sf0.01")
     data = _arrival_ordered_copy(spark, src, str(tmp_path / "arrivals"))
     snap = state.invoice_snapshot_upsert(spark, data, out_dir=str(tmp_path / "snap"), max_files_per_trigger=1)
-    assert spark.read.parquet(str(tmp_path / "snap" / "snapshot")).select("batch_id").distinct().count() > 1
+    assert spark.read.parquet(str(tmp_path / "snap" / "snapshot-latest")).first().batch_id == 4
     assert_same(snap, src, changes.INVOICE_SNAPSHOT_SQL)
     landed = state.dedupe_change_feed(spark, data, out_dir=str(tmp_path / "dedupe"), max_files_per_trigger=1)
     assert_same(landed, src, changes.DEDUPE_CHANGE_FEED_SQL)
@@ -132,3 +132,61 @@ def test_sliding_counts_over_many_batches(spark, tmp_path):
     one = windows.sliding_stuck_counts(spark, src, out_dir=str(tmp_path / "one"))
     # Nothing in these tables arrives more than 48 hours late, so no change may be missing.
     assert spark_rows(many) == spark_rows(one)
+
+
+def _made_up_feed(spark, folder, files):
+    """Made-up changes, one file per list: (seq, invoice, status, changed_at, received_at), times in
+    hours after 2024-09-10."""
+    import datetime as dt
+    import time
+
+    from sendwatch.sources.tables import SCHEMAS
+
+    start = dt.datetime(2024, 9, 10, tzinfo=dt.timezone.utc)
+
+    def at(hour):
+        return start + dt.timedelta(hours=hour)
+
+    for rows in files:
+        full = [
+            (seq, "db", invoice, "t", "c", "n", status, at(changed).replace(tzinfo=None), None, at(changed), at(received))
+            for seq, invoice, status, changed, received in rows
+        ]
+        frame = spark.createDataFrame(full, SCHEMAS["invoice_changes"]).coalesce(1)
+        frame.write.mode("append").parquet(f"{folder}/invoice_changes.parquet")
+        time.sleep(1.1)  # distinct modification times keep the arrival order
+    return str(folder)
+
+
+def test_changes_stamped_ahead_or_very_late_are_counted(spark, tmp_path):
+    files = [
+        [(1, "a", 3, 0, 1), (2, "b", 3, 400, 1)],  # the second is stamped 399 hours ahead
+        [(3, "c", 3, 2, 3)],
+        [(4, "d", 3, 5, 6), (5, "e", 3, 500, 7)],
+        [(6, "f", 3, 6, 8), (7, "g", 3, 0.5, 90)],  # the second arrives 89.5 hours late
+        [(2, "b", 3, 400, 401)],  # delivered again, now on time
+    ]
+    data = _made_up_feed(spark, tmp_path / "data", files)
+    got = windows.sliding_stuck_counts(spark, data, out_dir=str(tmp_path / "s"), max_files_per_trigger=1)
+    assert got.selectExpr("sum(SendingInvoice)").first()[0] == 7 * 144
+    assert got.count() == got.select("window_start").distinct().count()
+    hourly = windows.approx_hourly_stuck_invoices(spark, data, out_dir=str(tmp_path / "h"), max_files_per_trigger=1)
+    assert hourly.selectExpr("sum(invoices_approx)").first()[0] == 7
+
+
+def test_earlier_delivery_in_a_later_file_wins(spark, tmp_path):
+    data = _made_up_feed(spark, tmp_path / "data", [[(1, "a", 3, 0, 5), (2, "b", 3, 0, 1)], [(1, "a", 3, 0, 2), (2, "b", 3, 0, 4)]])
+    rows = state.dedupe_change_feed(spark, data, out_dir=str(tmp_path / "out"), max_files_per_trigger=1).collect()
+    assert sorted((r.change_seq, r.received_at.hour, r.n_deliveries) for r in rows) == [(1, 2, 2), (2, 1, 2)]
+
+
+def test_snapshot_has_one_row_per_invoice_after_every_batch(spark, tmp_path):
+    data = _made_up_feed(spark, tmp_path / "data", [[(1, "a", 3, 0, 1)], [(2, "a", 4, 2, 3), (3, "b", 3, 1, 3)], [(4, "a", 1, 1, 4)]])
+    out = str(tmp_path / "out")
+    table = state.invoice_snapshot_upsert(spark, data, out_dir=out, max_files_per_trigger=1)
+    want = [("a", 4), ("b", 3)]
+    assert sorted((r.invoice_id, r.send_tax_status) for r in table.collect()) == want
+    # Both copies that the table keeps hold each invoice once, and a restart changes nothing.
+    assert [spark.read.parquet(f"{out}/snapshot/slot={i}").count() for i in (0, 1)] == [2, 2]
+    again = state.invoice_snapshot_upsert(spark, data, out_dir=out)
+    assert sorted((r.invoice_id, r.send_tax_status) for r in again.collect()) == want
