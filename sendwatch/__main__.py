@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sendwatch.plans import archive, changes, cycle, graphs, hygiene, landing, matching, models, registry, stuck
+from sendwatch.plans import archive, changes, cycle, graphs, history, hygiene, landing, matching, models, registry, stuck
 from sendwatch.streaming import state, windows
 
-MODULES = (stuck, hygiene, registry, archive, cycle, changes, graphs, landing, models, matching, state, windows)
+MODULES = (stuck, hygiene, registry, archive, cycle, history, changes, graphs, landing, models, matching, state, windows)
 
 
 def jobs() -> dict:

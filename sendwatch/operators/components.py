@@ -6,8 +6,8 @@ hub shared by ``k`` nodes costs ``k`` rows, not ``k * k``.
 
 Each round moves the smallest label from nodes to hubs and back (two hash aggregations with
 map-side combining, so a hub holding a third of all nodes is reduced before it is shuffled; the
-joins back to the links meet one row per hub or node, which adaptive execution's skew handling
-splits when a key is hot). Then every node jumps to its label's own label when that is smaller
+joins back to the links meet one row per hub or node). The aggregated side of such a join is spread
+over other columns first: adaptive execution splits a hot key only between two plain shuffles. Then every node jumps to its label's own label when that is smaller
 (pointer jumping), which cuts the number of rounds from the graph's diameter to about its
 logarithm. Labels stay node ids of the same component and only decrease, so the fixed point gives
 every node the smallest node of its component.
@@ -27,7 +27,7 @@ from sendwatch.runtime import cut_lineage
 
 def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
     hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-    reached = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("reached"))
+    reached = links.join(hub_min.repartition("hub", "hub_label"), "hub").groupBy("node").agg(F.min("hub_label").alias("reached"))
     return labels.join(reached, "node", "left").select(
         "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")
     )
@@ -59,4 +59,4 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def with_sizes(labels: DataFrame) -> DataFrame:
     """Adds ``size``: the number of nodes sharing the node's label."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label")
+    return labels.join(sizes.repartition("label", "size"), "label")

@@ -7,7 +7,8 @@ one task, which a key with a third of all rows cannot afford. Instead:
 1. one aggregation gives ``n`` and a narrow value band around the median from the mergeable
    Greenwald-Khanna sketch behind ``percentile_approx`` (rank error at most ``n / accuracy``);
 2. a second aggregation counts, exactly, the rows below the band and inside it;
-3. only the rows inside the band (about ``4 n / accuracy`` per key) are ranked with a window.
+3. only the values inside the band are ranked, each once with its number of rows, so rows that
+   share the median cost no more than one.
 
 A key whose band does not contain the wanted rank (the sketch bound makes this impossible, but the
 check is cheap) falls back to ranking all of its rows, so the result is always exact.
@@ -30,7 +31,7 @@ def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = SKET
 
 
 def exact_kth(df: DataFrame, key: str, value: str, rank, fraction: float, accuracy: int) -> DataFrame:
-    rows = df.select(key, value).where(F.col(value).isNotNull())
+    rows = cut_lineage(df.select(key, value).where(F.col(value).isNotNull()))
     margin = 2.0 / accuracy
     lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
     bands = rows.groupBy(key).agg(
@@ -57,6 +58,8 @@ def exact_kth(df: DataFrame, key: str, value: str, rank, fraction: float, accura
     candidates = rows.join(bounded_broadcast(plan), key).where(
         ~F.col("_ok") | F.col(value).between(F.col("_lo"), F.col("_hi"))
     )
-    ordered = Window.partitionBy(key).orderBy(F.col(value))
-    ranked = candidates.withColumn("_rn", F.row_number().over(ordered))
-    return ranked.where(F.col("_rn") == F.col("_pos")).select(key, F.col(value).alias("_kth"))
+    values = candidates.groupBy(key, value, "_pos").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.withColumn("_upto", F.sum("_rows").over(running))
+    wanted = (F.col("_upto") >= F.col("_pos")) & (F.col("_upto") - F.col("_rows") < F.col("_pos"))
+    return ranked.where(wanted).select(key, F.col(value).alias("_kth"))

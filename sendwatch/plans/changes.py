@@ -139,15 +139,18 @@ def replay_scans_from_changes(spark: SparkSession, data_dir: str, lookback_hours
     A run counts an invoice when the invoice's state at ``run_ts`` is sending and it was created
     in the lookback, i.e. ``changed_at <= run_ts < valid_to`` and ``run_ts <= creation_time +
     12h``. Each sending state is expanded to the whole hours it can meet a run in (bounded by the
-    lookback) and equi-joined to the runs on that hour.
+    lookback and by the first and last run) and equi-joined to the runs on that hour.
     """
+    all_runs = read_table(spark, data_dir, "scan_runs")
+    bounds = all_runs.select(F.col("run_ts").cast("timestamp").alias("at")).agg(F.min("at"), F.max("at")).first()
     states = state_intervals(feed(spark, data_dir)).where(is_sending(F.col("send_tax_status")))
     reach = F.col("creation_time").cast("timestamp") + hours(lookback_hours)
-    upper = F.least(F.coalesce(F.col("valid_to"), reach), reach)
-    spans = states.where(F.col("changed_at") <= upper).withColumn(
-        "_hour", F.explode(F.sequence(epoch_hour(F.col("changed_at")), epoch_hour(upper)))
+    lower = F.greatest(F.col("changed_at"), F.lit(bounds[0]))
+    upper = F.least(F.col("valid_to"), reach, F.lit(bounds[1]))
+    spans = states.where(lower <= upper).withColumn(
+        "_hour", F.explode(F.sequence(epoch_hour(lower), epoch_hour(upper)))
     )
-    runs = read_table(spark, data_dir, "scan_runs").select(
+    runs = all_runs.select(
         "run_id", "run_ts", F.col("run_ts").cast("timestamp").alias("_at")
     )
     runs = bounded_broadcast(runs.withColumn("_hour", epoch_hour(F.col("_at"))))

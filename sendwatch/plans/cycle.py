@@ -276,7 +276,7 @@ GROUP BY r.run_id, r.run_ts, i.source_id, i.tenant_id, i.seller_tax_code, i.sell
 """
 
 
-def write_past_reports(spark: SparkSession, data_dir: str, folder: str) -> None:
+def _write_past_reports(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write one report file per past run with stuck invoices below ``folder``, named from the run
     time. Runs of the same second share a name: the one with the greatest run id is kept."""
     name = report_name(F.col("run_ts"))
@@ -289,7 +289,7 @@ def write_report_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write one report file per past run with stuck invoices, named from the run time, and
     return what was written (read back from the files)."""
     out = out_dir or new_run_dir(spark, "write_report_archive")
-    write_past_reports(spark, data_dir, f"{out}/reports")
+    _write_past_reports(spark, data_dir, f"{out}/reports")
     return summarize_written(read_written_reports(spark, f"{out}/reports"))
 
 
@@ -299,7 +299,7 @@ def summarise_scan_reports(
     """From scan to count endpoint: write the reports of all past runs, then summarise the files
     dated in ``[start, end]`` as written."""
     out = out_dir or new_run_dir(spark, "summarise_scan_reports")
-    write_past_reports(spark, data_dir, f"{out}/reports")
+    _write_past_reports(spark, data_dir, f"{out}/reports")
     return summarise_files(read_report_folder(spark, f"{out}/reports"), start, end)
 
 

@@ -1,75 +1,109 @@
-"""Landing: read the invoice table of every planned tenant database into Parquet."""
+"""Landing: read what a scan needs of every planned tenant database into Parquet."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwatch.functions.connections import missing_keys
 from sendwatch.operators.registry import chosen_connections
-from sendwatch.operators.scanning import SHARED_SOURCE, shared_tenants
+from sendwatch.operators.scanning import SHARED_SOURCE, shared_tenants, windows_for_plan
 from sendwatch.runtime import new_run_dir
 from sendwatch.sources.jdbc import OUTCOME_SCHEMA, Endpoint, postgres_url, scan_fleet
 from sendwatch.sources.tables import Tables
 
+AS_OF = "2024-10-01 00:00:00"
+# Session settings that name the shared database: <prefix>url, <prefix>user and <prefix>password.
+SHARED_SETTINGS = "spark.sendwatch.shared."
 
-def planned_endpoints(spark: SparkSession, data_dir: str) -> tuple[list[Endpoint], list[tuple]]:
-    """Endpoints to read (the override list if it has entries, else discovery) and outcome rows
-    for entries that cannot be read at all. Only this plan - one row per database - is brought
-    to the driver, because each database needs its own reader."""
-    t = Tables(spark, data_dir)
-    overrides = t.overrides.select("tenant_id", "props", missing_keys(F.col("props")).alias("missing")).collect()
-    endpoints, rejected = [], []
-    if overrides:
-        by_login: dict[tuple, list[str]] = {}
-        for row in overrides:
-            props = row.props
-            if row.missing:
-                rejected.append((props.get("Database"), props.get("Host"), 1, 0, "missing keys: " + ",".join(row.missing)))
-                continue
-            login = tuple(props[k] for k in ("Host", "Port", "Database", "User ID", "Password"))
-            by_login.setdefault(login, []).append(row.tenant_id)
-        for (host, port, database, user, secret), tenant_ids in by_login.items():
-            endpoints.append(Endpoint(database, postgres_url(host, port, database), user, secret, sorted(tenant_ids), host))
-        return endpoints, rejected
 
-    chosen = chosen_connections(t.tenant_connections, t.tenants, t.routes)
-    complete = chosen.where(F.size(missing_keys(F.col("props"))) == 0)
-    grouped = complete.groupBy(
-        F.col("props")["Host"].alias("host"),
-        F.col("props")["Port"].alias("port"),
-        F.trim(F.col("props")["Database"]).alias("database_name"),
-        F.col("props")["User ID"].alias("user_id"),
-    ).agg(F.sort_array(F.collect_list("tenant_id")).alias("tenant_ids"), F.max(F.col("props")["Password"]).alias("secret"))
-    for row in grouped.collect():
-        url = postgres_url(row.host, row.port, row.database_name)
-        endpoints.append(Endpoint(row.database_name, url, row.user_id, row.secret, list(row.tenant_ids), row.host))
-    shared = shared_tenants(t.tenant_companies)
-    if shared.limit(1).count() > 0:
-        rejected.append((SHARED_SOURCE, None, shared.count(), 0, "no connection configured for the shared database"))
-    return endpoints, rejected
+def tenant_endpoints(connections: DataFrame, state: DataFrame, as_of: str) -> list[Endpoint]:
+    """One endpoint per login of ``(tenant_id, props)`` connections, with its tenants' windows. Only
+    this plan comes to the driver, because each database needs its own reader."""
+    props = F.col("props")
+    logins = connections.select(
+        "tenant_id",
+        props["Host"].alias("host"),
+        props["Port"].alias("port"),
+        props["Database"].alias("source_id"),
+        props["User ID"].alias("user"),
+        props["Password"].alias("secret"),
+    )
+    windows = windows_for_plan(logins, state, as_of).groupBy("source_id", "tenant_id").agg(
+        F.min("lo").alias("lo"), F.when(F.count("hi") == F.count(F.lit(1)), F.max("hi")).alias("hi")
+    )
+    per_login = logins.join(windows, ["source_id", "tenant_id"]).groupBy("host", "port", "source_id", "user", "secret")
+    return [
+        Endpoint(
+            row.source_id,
+            postgres_url(row.host, row.port, row.source_id),
+            row.user,
+            row.secret,
+            [t.tenant_id for t in row.tenants],
+            row.host,
+            windows={t.tenant_id: (t.lo, t.hi) for t in row.tenants},
+        )
+        for row in per_login.agg(F.sort_array(F.collect_set(F.struct("tenant_id", "lo", "hi"))).alias("tenants")).collect()
+    ]
+
+
+def shared_endpoint(spark: SparkSession, tenants: DataFrame, state: DataFrame, as_of: str) -> Endpoint | None:
+    """The shared database as the session settings name it, with its tenants' windows; None if
+    they do not."""
+    url = spark.conf.get(f"{SHARED_SETTINGS}url", None)
+    if not url:
+        return None
+    windows = windows_for_plan(tenants.withColumn("source_id", F.lit(SHARED_SOURCE)), state, as_of)
+    first = windows.agg(F.min("lo")).first()[0]
+    now = datetime.fromisoformat(as_of)
+    return Endpoint(
+        SHARED_SOURCE,
+        url,
+        spark.conf.get(f"{SHARED_SETTINGS}user", None),
+        spark.conf.get(f"{SHARED_SETTINGS}password", None),
+        None,
+        tenants=windows.select("tenant_id", "lo", "hi"),
+        span=(min(first, now), now) if first else (now, now),
+    )
 
 
 def land_source_invoices(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    shared: Endpoint | None = None,
-    max_concurrent: int = 4,
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None, max_concurrent: int = 4
 ) -> DataFrame:
-    """Read the invoice table of every planned tenant database and land the rows as Parquet
-    tagged with ``source_id`` (``<out>/landed/source_id=<db>``). Returns one outcome row per
-    database: tenants planned, rows landed, and the error (passwords masked) if the read failed.
+    """Read the stuck invoices of every planned tenant in its scan window at ``as_of`` and land them
+    as Parquet tagged with ``source_id`` (``<out>/landed/source_id=<db>``). Returns one outcome row
+    per database login: tenants planned, rows landed, and the error (passwords masked) if it failed.
 
-    ``shared`` is the connection of the shared database, which the registry does not hold. Its
-    tenants are applied as a join, and its read is split by ``slices`` when the reader is given
-    them, so a large shared fleet is read in parallel."""
+    Tenants are those of the override list if it has entries, else those found by discovery and those
+    of the shared database, whose connection the session settings ``spark.sendwatch.shared.url``,
+    ``.user`` and ``.password`` give.
+    """
     out = out_dir or new_run_dir(spark, "land_source_invoices")
-    endpoints, rejected = planned_endpoints(spark, data_dir)
-    if shared is not None and any(r[0] == SHARED_SOURCE for r in rejected):
-        rejected = [r for r in rejected if r[0] != SHARED_SOURCE]
-        tenants = shared_tenants(Tables(spark, data_dir).tenant_companies)
-        endpoints.append(Endpoint(SHARED_SOURCE, shared.url, shared.user, shared.password, None, shared.host, tenants))
+    t = Tables(spark, data_dir)
+    missing = missing_keys(F.col("props"))
+    if t.overrides.limit(1).count() > 0:
+        listed = t.overrides.select("tenant_id", "props", missing.alias("missing"))
+        endpoints = tenant_endpoints(listed.where(F.size("missing") == 0), t.scan_state, as_of)
+        rejected = [
+            (r.source_id, r.host, 1, 0, "missing keys: " + ",".join(r.missing))
+            for r in listed.where(F.size("missing") > 0)
+            .select(F.col("props")["Database"].alias("source_id"), F.col("props")["Host"].alias("host"), "missing")
+            .collect()
+        ]
+    else:
+        chosen = chosen_connections(t.tenant_connections, t.tenants, t.routes).where(F.size(missing) == 0)
+        database = F.create_map(F.lit("Database"), F.trim(F.col("props")["Database"]))
+        trimmed = F.map_concat(F.map_filter("props", lambda k, _: k != "Database"), database)
+        endpoints = tenant_endpoints(chosen.select("tenant_id", trimmed.alias("props")), t.scan_state, as_of)
+        rejected = []
+        tenants = shared_tenants(t.tenant_companies)
+        n_shared = tenants.count()
+        shared = shared_endpoint(spark, tenants, t.scan_state, as_of) if n_shared else None
+        if shared is not None:
+            endpoints.append(shared)
+        elif n_shared:
+            rejected.append((SHARED_SOURCE, None, n_shared, 0, "no connection configured for the shared database"))
     outcomes = scan_fleet(spark, endpoints, f"{out}/landed", max_concurrent=max_concurrent)
     return outcomes.unionByName(spark.createDataFrame(rejected, OUTCOME_SCHEMA))
-

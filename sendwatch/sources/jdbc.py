@@ -2,9 +2,9 @@
 
 Each tenant database is a separate relational source, so the fleet scan keeps one reader per
 endpoint (a host, port, database and user shared by several tenants) and runs a bounded number of
-them at once to limit load on the sources. Every read is itself a distributed Spark job: the tenant
-list and the time bound are pushed into the source query, and ``predicates`` split the read into
-one partition per tenant.
+them at once to limit load on the sources. Every read is itself a distributed Spark job: the tenants'
+windows and the status are conditions of the source queries, one query per tenant or, in a shared
+database, per time slice.
 
 A source that fails is recorded with its message (passwords masked) and the others continue;
 each endpoint's rows are written in full before the next step reads them, so a failure late in a
@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ LANDED_TYPES = {
     "creation_time": "timestamp_ntz",
     "date_sign": "timestamp_ntz",
 }
+# Status of invoices being sent to the tax authority.
+SENDING = 3
+# Read partitions of a shared database.
+SHARED_SLICES = 24
 OUTCOME_SCHEMA = "source_id string, host string, n_tenants bigint, rows_landed bigint, error string"
 
 
@@ -53,8 +58,12 @@ class Endpoint:
 
     ``tenant_ids`` lists the tenants when there are few (one read partition each). A shared
     database serving a large fleet instead sets ``tenant_ids`` to None and gives ``tenants``, a
-    DataFrame of ``tenant_id``: the read is split by time slices and restricted to those tenants
-    by a join in Spark, so the tenant list never passes through the driver.
+    DataFrame of ``tenant_id``: the read is restricted to those tenants by a join in Spark, so the
+    tenant list never passes through the driver.
+
+    A scan needs only stuck invoices created in each tenant's window. ``windows`` gives the bounds
+    per listed tenant (``hi`` None: open-ended); ``tenants`` may carry them as columns ``lo`` and
+    ``hi``, with ``span`` from the earliest ``lo`` to the scan time, which the read is split by.
     """
 
     source_id: str
@@ -64,6 +73,8 @@ class Endpoint:
     tenant_ids: list[str] | None
     host: str | None = None
     tenants: DataFrame | None = field(default=None, repr=False)
+    windows: dict[str, tuple[datetime, datetime | None]] | None = field(default=None, repr=False)
+    span: tuple[datetime, datetime] | None = None
 
 
 def postgres_url(host: str, port: str | None, database: str, connect_timeout_s: int = 10) -> str:
@@ -74,45 +85,54 @@ def _quote(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
+def _created(column: str, lo: datetime | None, hi: datetime | None, closed: bool) -> list[str]:
+    bounds = [(">=", lo), ("<=" if closed else "<", hi)]
+    # The JDBC escape for a timestamp, which every driver turns into its database's own literal.
+    return [f'"{column}" {sign} {{ts {_quote(t.isoformat(" "))}}}' for sign, t in bounds if t is not None]
+
+
+def source_predicates(endpoint: Endpoint, columns: dict[str, str] = SOURCE_COLUMNS, slices: int = SHARED_SLICES) -> list[str]:
+    """One condition per read partition, evaluated by the source database: a tenant with its window,
+    or a time slice of a shared database."""
+    tenant, created = columns["tenant_id"], columns["creation_time"]
+    stuck = f'"{columns["send_tax_status"]}" = {SENDING}'
+    if endpoint.tenant_ids is not None and endpoint.windows is None:
+        return [f'"{tenant}" = {_quote(t)}' for t in endpoint.tenant_ids]
+    if endpoint.tenant_ids is not None:
+        return [
+            " AND ".join([f'"{tenant}" = {_quote(t)}', stuck, *_created(created, *endpoint.windows[t], closed=True)])
+            for t in endpoint.tenant_ids
+        ]
+    if endpoint.span is None:
+        return ["1 = 1"]
+    first, last = endpoint.span
+    edges = [first + (last - first) * i / slices for i in range(slices)] + [None]
+    return [" AND ".join([stuck, *_created(created, lo, hi, closed=False)]) for lo, hi in zip(edges, edges[1:])]
+
+
 def read_source(
     spark: SparkSession,
     endpoint: Endpoint,
     table: str = "invoices",
     columns: dict[str, str] = SOURCE_COLUMNS,
-    created_from: str | None = None,
     fetch_size: int = 10_000,
-    slices: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """The invoice rows of ``endpoint``'s tenants, one Spark partition per tenant (or per tenant
-    and time slice), columns renamed and typed as landed.
-
-    ``created_from`` pushes a lower time bound into the query. ``slices`` - ``[lo, hi)`` creation
-    time ranges - split every tenant's read further, so a tenant holding most of a database's
-    rows is read by many tasks instead of one."""
-    tenant_column = columns["tenant_id"]
-    created = columns["creation_time"]
-    if endpoint.tenant_ids is None:
-        predicates = ["1 = 1"]
-    else:
-        predicates = [f'"{tenant_column}" = {_quote(t)}' for t in endpoint.tenant_ids]
-    if created_from:
-        predicates = [f'{p} AND "{created}" >= TIMESTAMP {_quote(created_from)}' for p in predicates]
-    if slices:
-        predicates = [
-            f'{p} AND "{created}" >= TIMESTAMP {_quote(lo)} AND "{created}" < TIMESTAMP {_quote(hi)}'
-            for p in predicates
-            for lo, hi in slices
-        ]
+    """The invoice rows that a scan needs of ``endpoint``, columns renamed and typed as landed; one
+    Spark partition per condition of ``source_predicates``."""
     properties = {"fetchsize": str(fetch_size)}
     if endpoint.user is not None:
         properties["user"] = endpoint.user
     if endpoint.password is not None:
         properties["password"] = endpoint.password
-    raw = spark.read.jdbc(endpoint.url, table, predicates=predicates, properties=properties)
+    raw = spark.read.jdbc(endpoint.url, table, predicates=source_predicates(endpoint, columns), properties=properties)
     rows = raw.select(*[F.col(source).cast(LANDED_TYPES[name]).alias(name) for name, source in columns.items()])
-    if endpoint.tenants is not None:
-        rows = rows.join(bounded_broadcast(endpoint.tenants.select("tenant_id").distinct()), "tenant_id", "left_semi")
-    return rows
+    if endpoint.tenants is None:
+        return rows
+    tenants = bounded_broadcast(endpoint.tenants.distinct())
+    if "lo" not in endpoint.tenants.columns:
+        return rows.join(tenants, "tenant_id", "left_semi")
+    inside = (F.col("creation_time") >= F.col("lo")) & (F.col("hi").isNull() | (F.col("creation_time") <= F.col("hi")))
+    return rows.join(tenants, "tenant_id").where(inside).select(*rows.columns)
 
 
 def mask_secret(message: str, secrets: Iterable[str | None]) -> str:

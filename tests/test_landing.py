@@ -6,7 +6,8 @@ import datetime as dt
 import os
 
 from sendwatch.plans.landing import land_source_invoices
-from sendwatch.sources.jdbc import Endpoint, scan_fleet
+from sendwatch.sources.jdbc import Endpoint, scan_fleet, source_predicates
+from sendwatch.sources.tables import SCHEMAS
 
 # Made-up invoices for two tenant databases.
 ROWS = [
@@ -67,3 +68,42 @@ def test_shared_database_is_restricted_by_a_join(spark, tmp_path):
     shared = Endpoint("central", url, None, None, None, "shared", tenants)
     outcomes = scan_fleet(spark, [shared], str(tmp_path / "landed")).collect()
     assert [(r.source_id, r.n_tenants, r.rows_landed, r.error) for r in outcomes] == [("central", 2, 3, None)]
+
+
+def test_source_queries_ask_only_for_the_window(spark, tmp_path):
+    url = _derby(spark, "windowed_db", ROWS)
+    since, until = dt.datetime(2024, 9, 30, 20), dt.datetime(2024, 9, 30, 21)
+    endpoint = Endpoint("db", url, None, None, ["t1", "t2"], windows={"t1": (since, None), "t2": (since, until)})
+    assert source_predicates(endpoint)[1] == (
+        "\"TenantId\" = 't2' AND \"SendTaxStatus\" = 3 AND \"CreationTime\" >= {ts '2024-09-30 20:00:00'} "
+        "AND \"CreationTime\" <= {ts '2024-09-30 21:00:00'}"
+    )
+    scan_fleet(spark, [endpoint], str(tmp_path))
+    assert [r.invoice_id for r in spark.read.parquet(str(tmp_path)).collect()] == ["i1"]
+
+
+def test_endpoints_naming_one_database_keep_their_rows(spark, tmp_path):
+    endpoints = [
+        Endpoint("db", _derby(spark, "same_name_1", ROWS[:2]), None, None, ["t1"]),
+        Endpoint("db", _derby(spark, "same_name_2", ROWS[2:]), None, None, ["t2", "t9"]),
+    ]
+    scan_fleet(spark, endpoints, str(tmp_path))
+    assert sorted(r.invoice_id for r in spark.read.parquet(str(tmp_path)).collect()) == ["i1", "i2", "i3", "i4"]
+
+
+def test_shared_database_is_named_by_settings_and_read_in_slices(spark, tmp_path):
+    data = str(tmp_path / "data")
+    tables = {
+        "tenant_companies": [("t1", None), ("t2", None), ("t9", None)],
+        "scan_state": [("t2", "central", dt.datetime(2024, 9, 30, 21), True), ("t9", "central", dt.datetime(2024, 9, 30, 23), True)],
+    }
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{data}/{name}.parquet")
+    spark.conf.set("spark.sendwatch.shared.url", _derby(spark, "shared_by_setting", ROWS))
+    try:
+        (outcome,) = land_source_invoices(spark, data, out_dir=str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.unset("spark.sendwatch.shared.url")
+    # t1 looks back 12 hours, t2 catches up from 21:00, and t9 from 23:00, after its only invoice.
+    assert (outcome.source_id, outcome.n_tenants, outcome.rows_landed, outcome.error) == ("central", 3, 2, None)
+    assert sorted(r.invoice_id for r in spark.read.parquet(str(tmp_path / "out" / "landed")).collect()) == ["i1", "i3"]

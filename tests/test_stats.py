@@ -21,3 +21,9 @@ def test_lower_median_on_a_hot_key_matches_brute_force(spark):
         values = sorted(v for k, v in rows if k == key and v is not None)
         want[key] = values[math.ceil(len(values) / 2) - 1]
     assert got == want
+
+
+def test_median_shared_by_most_rows(spark):
+    rows = [("a", 5.0)] * 900 + [("a", float(i)) for i in range(5)] + [("b", 1.0), ("b", 2.0), ("b", 2.0)]
+    got = exact_lower_median(spark.createDataFrame(rows, "k string, v double"), "k", "v", accuracy=10)
+    assert {r.k: r.median for r in got.collect()} == {"a": 5.0, "b": 2.0}
