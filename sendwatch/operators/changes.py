@@ -28,6 +28,8 @@ CHANGE_COLUMNS = (
     "changed_at",
     "received_at",
 )
+# What ``episodes`` needs of a change.
+EPISODE_COLUMNS = (*INVOICE, "change_seq", "changed_at", "send_tax_status", "tenant_id", "seller_tax_code")
 
 
 def first_deliveries(changes: DataFrame, with_count: bool = False, columns: tuple[str, ...] = CHANGE_COLUMNS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sendwatch.functions.timecols import delta_hours, delta_seconds, epoch_hour, hour_ceil, hours, instant, whole_seconds
 from sendwatch.operators.changes import (
     CHANGE_COLUMNS,
+    EPISODE_COLUMNS,
     INVOICE,
     episodes,
     first_deliveries,
@@ -34,12 +35,12 @@ def feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def stuck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interval an invoice spent in sending status, from entering status 3 to leaving it."""
-    return episodes(feed(spark, data_dir))
+    return episodes(feed(spark, data_dir, *EPISODE_COLUMNS))
 
 
 def stuck_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: closed episodes, their mean and longest duration in hours, open episodes."""
-    eps = episodes(feed(spark, data_dir)).withColumn("h", delta_hours(F.col("start_at"), F.col("end_at")))
+    eps = episodes(feed(spark, data_dir, *EPISODE_COLUMNS)).withColumn("h", delta_hours(F.col("start_at"), F.col("end_at")))
     return eps.groupBy("seller_tax_code").agg(
         F.count("end_at").alias("n_closed"),
         F.avg("h").alias("mean_hours"),
@@ -50,7 +51,7 @@ def stuck_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database and UTC day of arrival: changes, those over an hour late, the worst delay."""
-    rows = feed(spark, data_dir)
+    rows = feed(spark, data_dir, "source_id", "changed_at")
     delay = delta_seconds(F.col("changed_at"), F.col("received_at"))
     return rows.groupBy("source_id", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_changes"),
@@ -67,7 +68,7 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that went back into sending status after leaving it."""
-    eps = episodes(feed(spark, data_dir))
+    eps = episodes(feed(spark, data_dir, *EPISODE_COLUMNS))
     per_invoice = eps.groupBy(*INVOICE).agg(
         F.count(F.lit(1)).alias("n_episodes"),
         F.min("start_at").alias("first_start"),
@@ -82,7 +83,7 @@ def stuck_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = AS_OF, s
     now = instant(as_of)
     # Copies of a change share changed_at, so the time filter can run before de-duplication.
     visible = read_table(spark, data_dir, "invoice_changes").where(F.col("changed_at") <= now)
-    eps = episodes(first_deliveries(visible))
+    eps = episodes(first_deliveries(visible, columns=EPISODE_COLUMNS))
     last = eps.groupBy(*INVOICE).agg(
         F.max(F.struct("start_at", "start_seq", "end_at", "tenant_id", "seller_tax_code")).alias("e")
     )
@@ -108,7 +109,8 @@ def hourly_stuck_snapshots(
     long invoices stay stuck.
     """
     t0, t_end = instant(first), instant(last) + hours(1)
-    states = state_intervals(feed(spark, data_dir)).where(is_sending(F.col("send_tax_status")))
+    rows = feed(spark, data_dir, *INVOICE, "changed_at", "send_tax_status", "tenant_id")
+    states = state_intervals(rows).where(is_sending(F.col("send_tax_status")))
     spans = states.select(
         "tenant_id",
         F.greatest(hour_ceil(F.col("changed_at")), t0).alias("s"),
@@ -179,7 +181,7 @@ def invoice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stuck_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per database: approximate median, 90th and 99th percentile of closed episode durations
     (hours), from a mergeable quantile sketch (rank error at most ``n / accuracy``)."""
-    eps = episodes(feed(spark, data_dir)).where(F.col("end_at").isNotNull())
+    eps = episodes(feed(spark, data_dir, *EPISODE_COLUMNS)).where(F.col("end_at").isNotNull())
     eps = eps.withColumn("h", delta_hours(F.col("start_at"), F.col("end_at")))
     q = eps.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("n_closed"), F.percentile_approx("h", [0.5, 0.9, 0.99], accuracy).alias("q")
@@ -194,7 +196,7 @@ def approx_heavy_sellers(spark: SparkSession, data_dir: str, share: float = 0.01
     exact frequencies; the total is a one-row aggregate attached to every code. Exact counts meet
     any approximation bound asked of this report.
     """
-    rows = feed(spark, data_dir).where(is_sending(F.col("send_tax_status")) & F.col("seller_tax_code").isNotNull())
+    rows = feed(spark, data_dir, "seller_tax_code", "send_tax_status", "changed_at").where(is_sending(F.col("send_tax_status")) & F.col("seller_tax_code").isNotNull())
     per_code = rows.groupBy("seller_tax_code").agg(F.count(F.lit(1)).alias("est_changes"))
     total = rows.agg(F.count(F.lit(1)).alias("_n"))
     return with_scalars(per_code, total).where(F.col("est_changes") >= F.col("_n") * F.lit(share)).select(
@@ -217,7 +219,7 @@ def stuck_spike_alerts(
     Hours without entries count as zero: the previous week's sum and sum of squares come from a
     range window over the sparse hourly counts, divided by the full 168 hours.
     """
-    rows = feed(spark, data_dir).where(is_sending(F.col("send_tax_status")) & F.col("seller_tax_code").isNotNull())
+    rows = feed(spark, data_dir, "seller_tax_code", "send_tax_status", "changed_at").where(is_sending(F.col("send_tax_status")) & F.col("seller_tax_code").isNotNull())
     hourly = rows.groupBy("seller_tax_code", epoch_hour(F.col("changed_at")).alias("h")).agg(
         F.count(F.lit(1)).alias("changes")
     )
@@ -387,7 +389,7 @@ def stuck_reopen_rate(spark: SparkSession, data_dir: str, reopen_hours: float =
     """Per seller and ISO week of episode start: closed episodes, and how many of them were
     followed by the same invoice entering sending status again within ``reopen_hours`` of
     leaving it - a sign the tax authority keeps rejecting that seller's invoices."""
-    eps = episodes(feed(spark, data_dir))
+    eps = episodes(feed(spark, data_dir, *EPISODE_COLUMNS))
     order = Window.partitionBy(*INVOICE).orderBy("start_at", "start_seq")
     closed = eps.withColumn("next_start", F.lead("start_at").over(order)).where(F.col("end_at").isNotNull())
     reopened = F.col("next_start").isNotNull() & (delta_hours(F.col("end_at"), F.col("next_start")) <= reopen_hours)
