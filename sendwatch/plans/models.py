@@ -19,29 +19,39 @@ from sendwatch.sources.tables import read_table
 
 AS_OF = "2024-10-01 00:00:00"
 RESOLVE_HOURS = 6
+# Hours an episode has been open at the start of each age band; the last band has no end. Most
+# episodes end early, so the chance of ending soon changes fastest there.
+AGE_BANDS = (0, 0.25, 0.5, 1, 2, 3, 4, 6, 8, 12, 18, 24, 36, 48, 72)
 # Strength of the prior (in pseudo-episodes) pulling each cell towards its parent's rate.
 PRIOR_WEIGHT = 50.0
 
 
-# --- resolution within 6 hours -----------------------------------------------------------------
+# --- resolution within the next 6 hours ------------------------------------------------------------
 
 
 def labelled_episodes(changes: DataFrame, as_of: str, horizon_hours: float = RESOLVE_HOURS) -> DataFrame:
-    """Episodes known at ``as_of`` with their features and, when decided, their label.
+    """Episodes known at ``as_of`` with their features, once for each age at which they were seen.
 
-    Only changes at or before ``as_of`` are used. ``label`` is 1 if the episode ended within
-    ``horizon_hours``, 0 if it did not (ended later, or still open after the horizon), and null
-    while it is open and younger than the horizon (those are the ones to score).
+    Only changes at or before ``as_of`` are used. An episode has a row for the start of every age
+    band (``open_for``, in hours) at which it was still open and since which ``horizon_hours`` have
+    passed: ``label`` is 1 if it ended within them, else 0. Later bands are left out even if the
+    episode has ended, because those still open have no label there yet. An episode open at
+    ``as_of`` also has one row for its present band with a null label: the one to score.
     """
     now = instant(as_of)
     eps = episodes(first_deliveries(changes.where(F.col("changed_at") <= now)))
     order = Window.partitionBy(*INVOICE).orderBy("start_at", "start_seq")
     duration = delta_hours(F.col("start_at"), F.col("end_at"))
     age = delta_hours(F.col("start_at"), now)
-    label = (
-        F.when(F.col("end_at").isNotNull() & (duration <= horizon_hours), F.lit(1))
-        .when(F.col("end_at").isNotNull() | (age > horizon_hours), F.lit(0))
-    )
+    is_open = F.col("end_at").isNull()
+    bands = F.array(*[F.lit(float(b)) for b in AGE_BANDS])
+
+    def seen(band: Column, label: Column) -> Column:
+        return F.struct(band.alias("open_for"), label.cast("int").alias("label"))
+
+    followed = F.filter(bands, lambda b: (b + horizon_hours <= age) & (is_open | (duration > b) | (b == 0)))
+    decided = F.transform(followed, lambda b: seen(b, ~is_open & (duration <= b + horizon_hours)))
+    present = F.array(seen(F.array_max(F.filter(bands, lambda b: b <= age)), F.lit(None)))
     return eps.select(
         *INVOICE,
         "tenant_id",
@@ -50,8 +60,8 @@ def labelled_episodes(changes: DataFrame, as_of: str, horizon_hours: float = RES
         "end_at",
         F.hour("start_at").alias("start_hour"),
         (F.row_number().over(order) > 1).alias("resend"),
-        label.alias("label"),
-    )
+        F.when(is_open, F.concat(decided, present)).otherwise(decided).alias("_seen"),
+    ).select("*", F.inline("_seen")).drop("_seen")
 
 
 def _smoothed(counts: DataFrame, parent_rate: Column, weight: float) -> Column:
@@ -59,39 +69,50 @@ def _smoothed(counts: DataFrame, parent_rate: Column, weight: float) -> Column:
 
 
 def fit_resolution_rates(labelled: DataFrame, weight: float = PRIOR_WEIGHT) -> dict[str, DataFrame]:
-    """Hierarchically smoothed resolution rates: global, per start hour, per (hour, resend),
-    per (source, hour, resend). Each level is shrunk towards the level above it."""
+    """Hierarchically smoothed resolution rates: global, per age band, per (band, start hour), per
+    (band, hour, resend), per (source, band, hour, resend). Each level is shrunk towards the level
+    above it. A band nobody was followed in yet has the rate of the band before it."""
     known = labelled.where(F.col("label").isNotNull())
-    overall = known.agg(F.avg("label").alias("p_global"))
-    by_hour = known.groupBy("start_hour").agg(F.sum("label").alias("wins"), F.count(F.lit(1)).alias("n"))
-    by_hour = with_scalars(by_hour, overall).select(
-        "start_hour", "p_global", _smoothed(by_hour, F.col("p_global"), weight).alias("p_hour")
+    cells = known.groupBy("source_id", "open_for", "start_hour", "resend").agg(
+        F.sum("label").alias("wins"), F.count(F.lit(1)).alias("n")
     )
-    by_resend = known.groupBy("start_hour", "resend").agg(F.sum("label").alias("wins"), F.count(F.lit(1)).alias("n"))
-    by_resend = by_resend.join(by_hour, "start_hour").select(
-        "start_hour", "resend", _smoothed(by_resend, F.col("p_hour"), weight).alias("p_resend")
+
+    def counts(*keys: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(F.sum("wins").alias("wins"), F.sum("n").alias("n"))
+
+    overall = cells.agg((F.sum("wins") / F.sum("n")).alias("p_global"))
+    bands = overall.select("p_global", F.explode(F.array(*[F.lit(float(b)) for b in AGE_BANDS])).alias("open_for"))
+    by_band = bands.join(counts("open_for"), "open_for", "left")
+    # One row per band, so a window over all of them is small.
+    by_band = by_band.select(
+        "open_for",
+        F.last(_smoothed(by_band, F.col("p_global"), weight), ignorenulls=True).over(Window.orderBy("open_for")).alias("p_band"),
     )
-    by_cell = known.groupBy("source_id", "start_hour", "resend").agg(
-        F.sum("label").alias("wins"), F.count(F.lit(1)).alias("n")
+    by_hour = counts("open_for", "start_hour").join(F.broadcast(by_band), "open_for")
+    by_hour = by_hour.select("open_for", "start_hour", _smoothed(by_hour, F.col("p_band"), weight).alias("p_hour"))
+    by_resend = counts("open_for", "start_hour", "resend").join(F.broadcast(by_hour), ["open_for", "start_hour"])
+    by_resend = by_resend.select(
+        "open_for", "start_hour", "resend", _smoothed(by_resend, F.col("p_hour"), weight).alias("p_resend")
     )
-    by_cell = by_cell.join(by_resend, ["start_hour", "resend"]).select(
-        "source_id", "start_hour", "resend", _smoothed(by_cell, F.col("p_resend"), weight).alias("p_cell")
+    by_cell = cells.join(F.broadcast(by_resend), ["open_for", "start_hour", "resend"]).select(
+        "source_id", "open_for", "start_hour", "resend", _smoothed(cells, F.col("p_resend"), weight).alias("p_cell")
     )
-    return {"overall": overall, "hour": by_hour, "resend": by_resend, "cell": by_cell}
+    return {"overall": overall, "band": by_band, "hour": by_hour, "resend": by_resend, "cell": by_cell}
 
 
 def score_episodes(rates: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Adds ``p_resolve``: the most specific fitted rate available for each row."""
-    # The hour and (hour, resend) tables hold at most 24 and 48 rows.
+    # All tables but the last have at most 48 rows per age band.
     scored = (
         with_scalars(rows, rates["overall"])
-        .join(F.broadcast(rates["hour"].drop("p_global")), "start_hour", "left")
-        .join(F.broadcast(rates["resend"]), ["start_hour", "resend"], "left")
-        .join(rates["cell"], ["source_id", "start_hour", "resend"], "left")
+        .join(F.broadcast(rates["band"]), "open_for", "left")
+        .join(F.broadcast(rates["hour"]), ["open_for", "start_hour"], "left")
+        .join(F.broadcast(rates["resend"]), ["open_for", "start_hour", "resend"], "left")
+        .join(rates["cell"], ["source_id", "open_for", "start_hour", "resend"], "left")
     )
     return scored.withColumn(
-        "p_resolve", F.coalesce("p_cell", "p_resend", "p_hour", "p_global")
-    ).drop("p_cell", "p_resend", "p_hour", "p_global")
+        "p_resolve", F.coalesce("p_cell", "p_resend", "p_hour", "p_band", "p_global")
+    ).drop("p_cell", "p_resend", "p_hour", "p_band", "p_global")
 
 
 def log_loss(scored: DataFrame) -> DataFrame:
@@ -108,8 +129,8 @@ def log_loss(scored: DataFrame) -> DataFrame:
 
 
 def stuck_resolution_model(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Fit, from episodes decided by ``as_of``, the chance that an invoice entering sending
-    status leaves it within 6 hours; score the episodes still open and younger than 6 hours."""
+    """Fit, from what is known at ``as_of``, the chance that an invoice in sending status leaves it
+    within the next 6 hours given how long it has been there; score every episode still open."""
     labelled = labelled_episodes(read_table(spark, data_dir, "invoice_changes"), as_of)
     rates = fit_resolution_rates(labelled)
     open_now = labelled.where(F.col("label").isNull())
