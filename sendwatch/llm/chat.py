@@ -88,33 +88,34 @@ def expand_examples(
     )
 
 
-def full_examples(examples: DataFrame) -> DataFrame:
+def full_examples(examples: DataFrame, with_rest: bool = False) -> DataFrame:
     """Examples with their contexts written out: ``conv_id``, ``example``, ``context``, ``reply``.
 
-    The size grows with the square of a conversation's length, so choose the conversations first.
+    ``with_rest`` adds conversations' final rows without a reply, where turns follow the last one. The
+    size grows with the square of a conversation's length.
     """
     earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
     whole = F.concat("added_context", F.coalesce("reply", F.lit("")), F.coalesce("closing", F.lit("")))
     history = F.array_join(F.collect_list(whole).over(earlier), "")
-    return examples.select(
-        "conv_id", "example", F.concat(history, F.col("added_context")).alias("context"), "reply"
-    ).where("reply IS NOT NULL")
+    written = examples.select("conv_id", "example", F.concat(history, F.col("added_context")).alias("context"), "reply")
+    return written if with_rest else written.where("reply IS NOT NULL")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
     """Per conversation, what its examples say: all turns, and the text under the loss mask.
 
-    The turns are parsed from the template text, not taken from the input. A digest needs one
-    conversation's text in one row, so only here does a conversation have to fit in one.
+    Takes ``full_examples``, with the rest. The turns are parsed from the template text of the last
+    example, whose context holds all before it, and the trained text is that of every example.
     """
-    whole = F.concat("added_context", F.coalesce("reply", F.lit("")), F.coalesce("closing", F.lit("")))
+    whole = F.concat("context", F.coalesce(F.concat("reply", F.lit(CLOSING)), F.lit("")))
     gathered = examples.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("example", whole.alias("text"), "reply"))).alias("parts")
+        F.max_by(whole, "example").alias("formatted"),
+        F.array_sort(F.collect_list(F.struct("example", "reply"))).alias("replies"),
     )
     formatted = gathered.select(
         "conv_id",
-        F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("formatted"),
-        F.array_join(F.transform("parts", lambda p: unescape(p["reply"])), "").alias("trained"),
+        "formatted",
+        F.array_join(F.transform("replies", lambda p: unescape(p["reply"])), "").alias("trained"),
     )
     roles = F.regexp_extract_all("formatted", F.lit(TURN), F.lit(1))
     texts = F.regexp_extract_all("formatted", F.lit(TURN), F.lit(2))

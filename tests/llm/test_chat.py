@@ -45,7 +45,7 @@ def test_escapes_are_reversible_and_hide_control_strings(spark):
 
 
 def test_read_back(turns):
-    rows = {r.conv_id: r for r in chat.read_back(chat.expand_examples(turns)).collect()}
+    rows = {r.conv_id: r for r in chat.read_back(chat.full_examples(chat.expand_examples(turns), with_rest=True)).collect()}
     said = expected(turns)
     assert set(rows) == set(said)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
@@ -70,5 +70,18 @@ def test_full_contexts(turns):
         assert len(row.context) == lengths[key]
 
 
+def test_each_example_alone_says_all_before_it(turns):
+    full = chat.full_examples(chat.expand_examples(turns), with_rest=True)
+    said = expected(turns)
+    for example in (1, 2):
+        alone = chat.read_back(full.where((F.col("example") == example) & F.col("reply").isNotNull())).collect()
+        assert alone
+        for row in alone:
+            replies = [i for i, (role, _) in enumerate(said[row.conv_id]) if role == "assistant"]
+            before = said[row.conv_id][: replies[example] + 1]
+            text = "".join(f"{role}\n{text}\n" for role, text in before)
+            assert row.turns_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_no_turns(turns):
-    assert chat.read_back(chat.expand_examples(turns.where("false"))).count() == 0
+    assert chat.read_back(chat.full_examples(chat.expand_examples(turns.where("false")))).count() == 0
