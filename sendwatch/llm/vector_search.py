@@ -126,16 +126,20 @@ def scaled(embedding: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    usable = rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
+    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both frames have ``vec_id`` and ``vector`` (``ARRAY<BIGINT>``). A query never finds its own id;
     ties go to the smaller id; with fewer than ``k`` vectors all are returned. Null ids and vectors
-    take no part, shorter vectors count as ending in zeros, and repeated queries are one query. No
-    queries or no vectors give no rows.
+    take no part, and shorter vectors count as ending in zeros. Rows that repeat an id are one row, in
+    both frames; if their vectors differ, the smallest counts. No queries or no vectors give no rows.
     """
-    queries = queries.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector").dropDuplicates(["vec_id"])
-    vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector")
+    queries, vectors = _one_per_id(queries), _one_per_id(vectors)
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_shards, n_blocks = -(-n_vectors // SHARD_ROWS), -(-n_queries // BLOCK_QUERIES)

@@ -67,3 +67,11 @@ def test_unusable_embeddings_take_no_part(spark):
     frame = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
     scaled = {r.vec_id: r.v for r in frame.select("vec_id", vector_search.scaled(frame.embedding).alias("v")).collect()}
     assert scaled == {0: [128, -1], 50: None, 1: None, 2: None, 3: None, 4: [256, 0]}
+
+
+def test_repeated_rows_take_one_place(spark):
+    vectors = np.array([[9, 0], [8, 0], [7, 0], [6, 0], [5, 0], [4, 0], [3, 0]])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows + rows[:3] * 8 + [(1, [99, 0])], "vec_id BIGINT, vector ARRAY<BIGINT>")
+    found = vector_search.top_k(frame.where("vec_id = 6"), frame, 5).orderBy("rank").collect()
+    assert [(r.score, r.vec_id) for r in found] == brute_force(np.arange(7), vectors, vectors[6], 5, 6)
