@@ -42,11 +42,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat a document id are one document. Documents without an id are in no group and stay.
+    Rows that share an id but not their content are documents of their own, in a fixed order.
+    Documents without an id are in no group and stay.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = free_name(docs, "key")
+    content = F.xxhash64(*docs.columns).alias("content")
+    keyed = docs.where("doc_id IS NOT NULL").withColumn(key, F.struct("doc_id", content))
+    groups = simhash.near_duplicates(keyed, id_col=key)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(first, key, "left_semi").dropDuplicates([key])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -21,7 +21,9 @@ def test_stages_take_odd_rows(spark, odd_documents, no_documents, name, stage):
 def test_near_duplicates_leave_one_of_each_group(spark):
     rows = [(i, WORDS) for i in (5, 3, 9)] + [(4, WORDS.replace("fox", "cat").replace("hill", "wall") + " today" * 3), (4, "again"), (None, WORDS)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
-    assert sorted(str(r.doc_id) for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()) == ["3", "4", "None"]
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs.union(docs.where("doc_id = 4")), "").collect()
+    # Two different texts under one id are no near duplicates of each other: both stay, once each.
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("3", WORDS), ("4", rows[3][1]), ("4", "again"), ("None", WORDS)])
 
 
 def test_personal_data_is_gone(spark):
