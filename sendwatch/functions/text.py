@@ -72,6 +72,19 @@ def fold_accents(text: str) -> str:
     return _WHITESPACE.sub(" ", _NON_WORD.sub(" ", bare)).strip()
 
 
+def name_core_text(name: str | None) -> str | None:
+    """The accent-folded name without its legal-form words; null if nothing is left."""
+    if name is None:
+        return None
+    return " ".join(_LEGAL_FORM.sub(" ", fold_accents(name)).split()) or None
+
+
+@F.pandas_udf(StringType())
+def name_core(names: pd.Series) -> pd.Series:
+    """Vectorised ``name_core_text``; applied to distinct names only."""
+    return names.map(name_core_text, na_action="ignore")
+
+
 def name_keys_text(name: str | None) -> list[str]:
     """Blocking keys of a business name: its normal form, its accent-folded form, and its core
     (folded, legal-form words removed, remaining words sorted). Names sharing a key are treated
@@ -81,9 +94,7 @@ def name_keys_text(name: str | None) -> list[str]:
     keys = ["norm:" + (normalize_name_text(name) or "")]
     folded = fold_accents(name)
     keys.append("fold:" + folded)
-    core = sorted(w for w in _LEGAL_FORM.sub(" ", folded).split(" ") if w)
-    if len(core) >= 2:
-        keys.append("core:" + " ".join(core))
+    keys.append("core:" + " ".join(sorted((name_core_text(name) or "").split())))
     return [k for k in keys if not k.endswith(":")]
 
 

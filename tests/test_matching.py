@@ -25,6 +25,19 @@ def test_name_keys_link_spelling_variants():
     assert name_keys_text(None) == []
 
 
+def test_misspelt_names_are_linked(spark):
+    # Made-up business names, some misspelt on purpose.
+    rows = [
+        ("1", "CÔNG TY TNHH THƯƠNG MẠI HẢI AN"), ("2", "CÔNG TY TNHH THƯONG MẠII HẢI AN"),
+        ("3", "CÔNG TY TNHH XÂY DỰNG BÌNH MINH"), ("4", "CÔNG TY TNHH DÂY DỰNG BÌNH MINH"),
+        ("5", "CỬA HÀNG VINAFOOD"), ("6", "CÔNG TY VINAFOOD"),
+        ("7", "KHO VẬN PHƯƠNG NAM 1"), ("8", "KHO VẬN PHƯƠNG NAM 2"),
+        ("9", "AN SƠN"), ("10", "AU SƠN"),
+    ]
+    found = matching.match_names(spark.createDataFrame(rows, "code STRING, name STRING")).collect()
+    assert {r.seller_tax_code: r.match_group for r in found} == {"1": "1", "2": "1", "3": "3", "4": "3", "5": "5", "6": "5"}
+
+
 def test_groups_match_union_find(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     pairs = set(
