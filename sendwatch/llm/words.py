@@ -7,7 +7,9 @@ repeats its words, so most pieces come from a dictionary and the tokenizer sees
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -17,6 +19,12 @@ import pyarrow as pa
 
 CUT = "\x1f"
 CACHED_CHARS = 48
+# How byte-level BPE splits a text before merging.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How tokenizers with word ends do, after lower-casing; what matches nowhere is dropped.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Texts with longer runs of white space exceed what the rank encoder's pattern search can hold.
+LONG_SPACE = re.compile(r"\s{50000}")
 
 
 def pieces_of(text: str) -> list[str]:
@@ -93,24 +101,151 @@ class WordEncoder:
         return packed
 
 
+@lru_cache(maxsize=8)
+def library_tokenizer(definition: str, special_as_text: bool):
+    """The tokenizers library's own encoder, single-threaded, for the JSON text of a definition."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = special_as_text
+    return tokenizer
+
+
+@lru_cache(maxsize=4)
+def rank_encoding(definition: str):
+    """A tokenizer definition as a rank encoding, which gives the same ids several times faster.
+
+    None unless the tokenizer is plain byte-level BPE whose ids follow the order of its merges.
+    """
+    parsed = json.loads(definition)
+    model, split = parsed["model"], parsed["pre_tokenizer"] or {}
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    unusual = [parsed["normalizer"], parsed["post_processor"], model.get("end_of_word_suffix"), model.get("dropout")]
+    if any(unusual) or any(split.get(k) != v for k, v in plain.items()):
+        return None
+    import tiktoken
+
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    as_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    ranks = {bytes(map(as_byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+    merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+    order = [model["vocab"][m] for m in merges]
+    if len(ranks) != 256 + len(merges) or order != sorted(order) or order[0] != 256:
+        return None
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def length_encoder(definition: str) -> Callable[[list[str]], list[int]]:
+    """A function from a batch of texts to their token counts, special tokens recognised."""
+    encoding = rank_encoding(definition)
+    library = library_tokenizer(definition, special_as_text=False)
+
+    def lengths(texts: list[str]) -> list[int]:
+        if encoding is None or any(len(t) >= 50_000 and LONG_SPACE.search(t) for t in texts):
+            return [len(e) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+        return list(map(len, encoding.encode_batch(texts, num_threads=1, allowed_special="all", disallowed_special=())))
+
+    return lengths
+
+
+class RankEncoder:
+    """Token ids of whole texts by a rank encoding, with the interface of ``WordEncoder``."""
+
+    def __init__(self, definition: str):
+        self.encoding = rank_encoding(definition)
+        self.library = library_tokenizer(definition, special_as_text=True)
+
+    def encode(self, text: str) -> bytes:
+        if len(text) >= 50_000 and LONG_SPACE.search(text):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).tobytes()
+
+    def encode_many(self, texts: list[str]) -> list[bytes]:
+        return list(map(self.encode, texts))
+
+
+# A word of plain letters and the punctuation behind it; the apostrophe may belong to either.
+WORD_AND_MARKS = re.compile(r"[ \n]?([A-Za-z]+)([!-&(-/:-@\[-`{-~]+)")
+
+
+class LetterWords:
+    """Ids of words of plain small letters, many words in one call.
+
+    The vocabulary marks tokens that end a word. Here an upper-case last letter does, so that a run
+    of words needs no separators and every token that ends in one closes a word.
+    """
+
+    def __init__(self, vocabulary: dict[str, int], word_end: str):
+        import tiktoken
+
+        ranks = {}
+        for token, number in vocabulary.items():
+            body = token.removesuffix(word_end)
+            if body.isascii() and body.isalpha() and body.islower():
+                ranks[(body if body == token else body[:-1] + body[-1].upper()).encode()] = number
+        self.encoding = tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in ranks.items() if token[-1:].isupper()]] = True
+
+    def encode_all(self, words: list[str]) -> list[list[int]]:
+        ids = self.encoding.encode_to_numpy("".join([w[:-1] + w[-1].upper() for w in words]))
+        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+        listed = ids.tolist()
+        return [listed[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _folded(strings: list[str], encode_all: Callable[[list[str]], Iterable[list[int]]], letters: LetterWords):
+    """Encodes each distinct word once, whatever its letter case, white space and punctuation.
+
+    For tokenizers that lower-case texts, drop white space and never join letters and punctuation.
+    """
+    parts = []
+    for string in strings:
+        found = WORD_AND_MARKS.fullmatch(string)
+        if found:
+            parts.append((found[1].lower(), found[2]))
+        else:
+            parts.append((string.strip(" \n").lower() if string.isascii() else string,))
+    distinct = set().union(*parts)
+    words = [p for p in distinct if p.isascii() and p.isalpha()]
+    others = list(distinct.difference(words))
+    ids = dict(zip(words, letters.encode_all(words))) | dict(zip(others, encode_all(others)))
+    return ([*ids[p[0]], *ids[p[1]]] if len(p) == 2 else ids[p[0]] for p in parts)
+
+
 @lru_cache(maxsize=4)
-def library_encoder(definition: str) -> WordEncoder:
+def library_encoder(definition: str) -> WordEncoder | RankEncoder:
     """An encoder over a tokenizer definition (the JSON text of the tokenizers library).
 
     Strings that spell special tokens are ordinary text. No special token is added.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    if rank_encoding(definition) is not None:
+        return RankEncoder(definition)
+    tokenizer = library_tokenizer(definition, special_as_text=True)
 
     def encode_all(strings: list[str]) -> Iterable[list[int]]:
-        return (e.ids for e in tokenizer.encode_batch(strings, add_special_tokens=False))
+        return (e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
 
+    if _ignores_case_and_space(definition):
+        model = json.loads(definition)["model"]
+        letters = LetterWords(model["vocab"], model["end_of_word_suffix"])
+        return WordEncoder(lambda strings: _folded(strings, encode_all, letters))
     return WordEncoder(encode_all)
 
 
+def _ignores_case_and_space(definition: str) -> bool:
+    """Whether a tokenizer lower-cases texts and keeps only what matches its split pattern: letters
+    or punctuation, never both in one token and never white space."""
+    parsed = json.loads(definition)
+    steps = (parsed["normalizer"] or {}).get("normalizers", [])
+    splits = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])
+    patterns = [s["pattern"].get("Regex") for s in splits if s["type"] == "Split" and s["behavior"] == "Removed" and s["invert"]]
+    return bool(any(s["type"] == "Lowercase" for s in steps) and WORD_SPLIT in patterns and parsed["model"]["end_of_word_suffix"])
+
+
 def ids_array(packed: list[bytes]) -> pa.Array:
     """An Arrow ``list<int32>`` column over packed ids, without a Python object per id."""
     ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
