@@ -3,17 +3,21 @@
 ``scheduled_scan`` and ``scan_with_overrides`` run one whole cycle at ``as_of`` and write its
 artefacts below a run folder in the shared work folder:
 
-* ``reports/report_date=<d>/report_name=<yyyyMMdd_HH-mm-ss.json>/`` - the report, only if rows exist;
+* ``reports/report_date=<d>/<yyyyMMdd_HH-mm-ss>.json`` - the report, only if rows exist;
 * ``outbox/`` - one alert per new report (delivery is the caller's);
 * ``failures/`` - databases that failed in the run, passwords masked;
-* ``state/run_id=<id>/`` - the advanced scan state, a new version per run.
+* ``state/version=<as_of>/`` - the advanced scan state, a new version per cycle.
 
-A rerun with the same ``as_of`` rewrites the same report partition and state version and finds its
-alert already queued, so it adds nothing.
+The next cycle with the same ``out_dir`` continues from there: what a failed database or an outage left
+open is caught up. A cycle that stops half-way leaves no complete version, so the next one starts from
+the state before it. A rerun with the same ``as_of`` starts from the same state as the first run,
+rewrites the same report and state version and finds its alert already queued, so it adds nothing.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +52,10 @@ from sendwatch.sources.report_archive import (
     report_name,
     write_reports,
 )
-from sendwatch.plans.archive import ARCHIVE_CTE, RANGE_END, RANGE_START, summarise_files
+from sendwatch.plans.archive import ARCHIVE_CTE, RANGE_END, RANGE_START, padded, summarise_files
 from sendwatch.plans.registry import CHOSEN_CONNECTIONS_CTE, ROUTING_TABLE_SQL
 from sendwatch.sources.overrides import read_overrides
+from sendwatch.sources.storage import read_versions, versions, write_version
 from sendwatch.sources.tables import SCHEMAS, Tables, read_table
 
 AS_OF = "2024-10-01 00:00:00"
@@ -300,7 +305,7 @@ def summarise_scan_reports(
     dated in ``[start, end]`` as written."""
     out = out_dir or new_run_dir(spark, "summarise_scan_reports")
     _write_past_reports(spark, data_dir, f"{out}/reports")
-    return summarise_files(read_report_folder(spark, f"{out}/reports"), start, end)
+    return summarise_files(read_report_folder(spark, f"{out}/reports", *padded(start, end)), start, end)
 
 
 def summarize_written(written: DataFrame) -> DataFrame:
@@ -357,13 +362,14 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     table.
     """
     t = Tables(spark, data_dir)
+    version = version_name(as_of)
     # A pair without a database name cannot be read (and matches no landed invoice).
     plan = plan.where(F.col("source_id").isNotNull())
     run = run_at(t.scan_runs, as_of).first()
     run_id = run.run_id if run else None
     outcomes = t.scan_outcomes.where(F.col("run_id") == F.lit(run_id)) if run else t.scan_outcomes.limit(0)
     per_source = outcomes.groupBy("source_id").agg(F.max(F.col("error").isNotNull()).alias("read_failed"))
-    state = t.scan_state
+    state = state_before(spark, f"{out}/state", version, t.scan_state)
 
     windows_path = f"{out}/windows"
     planned_windows = windows_for_plan(plan, state, as_of).join(bounded_broadcast(per_source), "source_id", "left")
@@ -403,10 +409,21 @@ def run_cycle(spark: SparkSession, data_dir: str, plan: DataFrame, as_of: str, o
     untouched = state.join(planned, ["source_id", "tenant_id"], "left_anti")
     read = outcomes_with_planned(per_source, planned)
     advanced = advance_state(known.unionByName(new_pairs), read, as_of)
-    write_state_version(advanced.unionByName(untouched), f"{out}/state", run_id if run_id is not None else 0)
+    write_version(advanced.unionByName(untouched), f"{out}/state", version)
     return report
 
 
+def version_name(as_of: str) -> str:
+    """A time as the name of a state version; names sort as times do."""
+    return datetime.fromisoformat(as_of).strftime("%Y%m%dT%H%M%S.%f")
+
+
+def state_before(spark: SparkSession, table: str, version: str, first: DataFrame) -> DataFrame:
+    """The scan state that the last complete cycle before ``version`` left, else ``first``."""
+    earlier = [v for v in versions(spark, table) if v < version]
+    return read_versions(spark, table, earlier[-1:], SCHEMAS["scan_state"]) if earlier else first
+
+
 def land_scan_windows(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Land what one scan needs from the landed databases: the stuck invoices of every discovered
     tenant in its window, repeats removed. Databases that failed in the run at ``as_of`` give no

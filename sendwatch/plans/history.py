@@ -14,12 +14,18 @@ from sendwatch.operators.stuck import LOOKBACK_HOURS, with_status
 from sendwatch.sources.tables import read_table
 
 
-def read_windows(outcomes: DataFrame, lookback_hours: float = LOOKBACK_HOURS) -> DataFrame:
+def read_windows(outcomes: DataFrame, lookback_hours: float = LOOKBACK_HOURS, state: DataFrame | None = None) -> DataFrame:
     """The creation-time window every database read had to cover, with ``read_failed``.
 
     A read catches up from the database's last successful read, ``[lo, hi]``, if the read before it
     failed or that success is over 2 hours old; otherwise it looks back 12 hours, ``[lo, hi)``.
+    ``state`` (``source_id``, ``checkpoint_ts``, ``failed``) says how earlier reads left each database.
     """
+    if state is None:
+        before, failed_before = F.lit(None).cast("timestamp_ntz"), F.lit(False)
+    else:
+        outcomes = outcomes.join(bounded_broadcast(state), "source_id", "left")
+        before, failed_before = F.col("checkpoint_ts"), F.coalesce(F.col("failed"), F.lit(False))
     history = Window.partitionBy("source_id").orderBy("run_ts", "run_id")
     failed = F.col("error").isNotNull()
     last_success = F.last(F.when(~failed, F.col("run_ts")), ignorenulls=True).over(
@@ -30,8 +36,8 @@ def read_windows(outcomes: DataFrame, lookback_hours: float = LOOKBACK_HOURS) ->
         "source_id",
         "run_ts",
         failed.alias("read_failed"),
-        F.coalesce(last_success, F.col("run_ts")).alias("checkpoint"),
-        F.coalesce(F.lag(failed).over(history), F.lit(False)).alias("after_failure"),
+        F.coalesce(last_success, before, F.col("run_ts")).alias("checkpoint"),
+        F.coalesce(F.lag(failed).over(history), failed_before).alias("after_failure"),
     )
     catchup = F.col("after_failure") | (delta_seconds(F.col("checkpoint"), F.col("run_ts")) > CATCHUP_AFTER_SECONDS)
     return reads.select(

@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendwatch.sources.storage import glob_paths, move_into_place, staging_folder
+
 REPORT_SCHEMA = "array<struct<TaxCode:string,SellerLegalName:string,SendingInvoice:bigint>>"
 NAME_FORMAT = "yyyyMMdd_HH-mm-ss"
+DATE_FOLDER = "report_date="
 # A well-formed report file name: run date and time, then the .json suffix.
 NAME_PATTERN = r"^[0-9]{8}_[0-9]{2}-[0-9]{2}-[0-9]{2}\.json\z"
 
@@ -103,15 +106,18 @@ def seller_label(tax_code: Column, name: Column) -> Column:
     return F.concat(F.coalesce(tax_code, F.lit("None")), F.lit(" - "), F.coalesce(name, F.lit("None")))
 
 
-def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_report_folder(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """``(path, body)`` rows for every file below ``folder`` (one row per whole file).
 
-    A report written by ``write_reports`` is a part file in a folder that bears the report's name;
-    its path is given as that of a file with this name, so both layouts read alike.
+    If ``folder`` is divided by date, as ``write_reports`` does it, a range of dates (``yyyy-MM-dd``,
+    both ends included) opens only the folders of those days.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"report_name=([^/]+)/[^/]+$", "$1")
-    return files.select(path.alias("path"), F.col("value").alias("body"))
+    days = glob_paths(spark, f"{folder}/{DATE_FOLDER}*") if start and end else []
+    wanted = [day for day in days if start <= day.rsplit(DATE_FOLDER, 1)[1] <= end]
+    if days and not wanted:
+        return spark.createDataFrame([], "path string, body string")
+    files = spark.read.option("recursiveFileLookup", "true").text(wanted or folder, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def report_documents(rows: DataFrame, *keys: str) -> DataFrame:
@@ -125,25 +131,29 @@ def report_documents(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def write_reports(documents: DataFrame, folder: str) -> None:
-    """Write ``(report_date, report_name, body)`` rows as one text file per report below
-    ``folder/report_date=<d>/report_name=<name>/``. Only the partitions written are replaced,
-    so rewriting a run replaces its report and nothing else."""
-    (
-        documents.select("report_date", "report_name", "body")
-        .repartition("report_date", "report_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date", "report_name")
-        .text(folder)
-    )
+    """Write ``(report_date, report_name, body)`` rows as one file per report, which bears the
+    report's name: ``folder/report_date=<d>/<name>``.
+
+    The files are written elsewhere first and then given their names, so a task that runs twice leaves
+    one file and no reader sees half a report. Writing a report again replaces it and nothing else.
+    """
+    spark = documents.sparkSession
+    with staging_folder(spark, folder) as staged:
+        by_report = documents.select("report_date", "report_name", "body").repartition("report_date", "report_name")
+        by_report.write.partitionBy("report_date", "report_name").text(staged)
+        written = glob_paths(spark, f"{staged}/{DATE_FOLDER}*/report_name=*/part-*")
+        moves = []
+        for path in written:
+            day, name, _ = path.rsplit("/", 3)[1:]
+            moves.append((path, f"{folder}/{day}/{name.split('=', 1)[1]}"))
+        move_into_place(spark, moves)
 
 
 def read_written_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports written by ``write_reports``: ``report_date``, ``report_name``, ``body``."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
+    files = read_report_folder(spark, folder)
     return files.select(
-        F.to_date(F.regexp_extract(path, r"report_date=([0-9-]+)/", 1)).alias("report_date"),
-        F.regexp_extract(path, r"report_name=([^/]+)/", 1).alias("report_name"),
-        F.col("value").alias("body"),
+        F.to_date(F.regexp_extract("path", DATE_FOLDER + "([0-9-]+)/", 1)).alias("report_date"),
+        base_name(F.col("path")).alias("report_name"),
+        "body",
     )
