@@ -21,12 +21,15 @@ from sendwatch.functions.timecols import hours, instant, ntz
 from sendwatch.operators.changes import CHANGE_COLUMNS, first_deliveries, latest_state
 from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, seller_counts
 from sendwatch.runtime import new_run_dir
+from sendwatch.sources.tables import SCHEMAS
+from sendwatch.streaming.buckets import BucketTable
 from sendwatch.streaming.feed import change_stream, run_to_end, table_stream_path
 
 AS_OF = "2024-10-01 00:00:00"
 # Clean changes are stored in blocks of change_seq, so looking up a batch's sequence numbers
 # touches only the blocks they fall in (dynamic partition pruning on the block column).
 SEQ_BLOCK = 1_000_000
+LANDED_SCHEMA = f"{SCHEMAS['invoice_changes']}, batch_id int, seq_block bigint"
 STATE_COLUMNS = (
     "source_id",
     "invoice_id",
@@ -41,9 +44,15 @@ STATE_COLUMNS = (
 )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+STATE_SCHEMA = (
+    "source_id string, invoice_id string, tenant_id string, seller_tax_code string, seller_legal_name string, "
+    "send_tax_status int, creation_time timestamp_ntz, date_sign timestamp_ntz, changed_at timestamp, change_seq bigint"
+)
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -61,7 +70,7 @@ def land_first_deliveries(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     firsts = first_deliveries(batch, with_count=True).withColumn("seq_block", F.floor(F.col("change_seq") / SEQ_BLOCK))
     firsts = firsts.persist()
-    landed = _read_or_none(spark, f"{out}/clean")
+    landed = _read_or_none(spark, f"{out}/clean", LANDED_SCHEMA)
     fresh = firsts
     if landed is not None:
         keys = firsts.select("seq_block", "change_seq")
@@ -100,8 +109,12 @@ def dedupe_change_feed(
         .start()
     )
     # A change is landed again when an earlier delivery of it turns up in a later batch.
-    clean = first_deliveries(spark.read.parquet(f"{out}/clean"))
-    deliveries = spark.read.parquet(f"{out}/deliveries").groupBy("change_seq").agg(
+    landed = _read_or_none(spark, f"{out}/clean", LANDED_SCHEMA)
+    if landed is None:  # no change has ever arrived
+        return spark.createDataFrame([], f"{SCHEMAS['invoice_changes']}, n_deliveries bigint")
+    clean = first_deliveries(landed)
+    counts = spark.read.schema("change_seq bigint, n_deliveries bigint").parquet(f"{out}/deliveries")
+    deliveries = counts.groupBy("change_seq").agg(
         F.sum("n_deliveries").cast("bigint").alias("n_deliveries")
     )
     return clean.join(deliveries, "change_seq").select(*CHANGE_COLUMNS, "n_deliveries")
@@ -119,31 +132,28 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_state(candidates).select(*STATE_COLUMNS)
 
 
-def _slot(table: str, batch_id: int) -> str:
-    return f"{table}/slot={batch_id % 2}"
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keep=None) -> DataFrame:
+    """Merge this batch into the table at ``path``, one row per invoice, and return the whole table.
 
-
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, keep=None) -> DataFrame:
-    """Merge this batch into ``table``, one row per invoice, and return the merged table.
-
-    ``table`` has two slots: a batch reads the slot of the batch before it and replaces the other.
-    A batch that is run again after a failure thus finds its input unchanged, and the table takes
-    the space of two copies however many batches it has seen. ``keep`` optionally filters the
-    merged rows (eviction).
+    Only hash buckets that the batch has invoices of are read and rewritten. ``keep`` optionally filters
+    their merged rows (eviction).
     """
-    spark = batch.sparkSession
-    previous = spark.read.parquet(_slot(table, batch_id - 1)) if batch_id > 0 else None
-    merged = merge_latest(previous, batch)
+    table = BucketTable(batch.sparkSession, path, STATE_SCHEMA)
+    slots = table.slots(batch_id - 1)
+    batch = batch.persist()
+    touched = table.touched(batch)
+    merged = merge_latest(table.rows({b: s for b, s in slots.items() if b in touched}), batch)
     if keep is not None:
         merged = merged.where(keep)
-    merged.write.mode("overwrite").parquet(_slot(table, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{table}-latest")
-    return spark.read.parquet(_slot(table, batch_id))
+    now = table.replace(merged, touched, slots, batch_id)
+    table.finish(batch_id)
+    batch.unpersist()
+    return table.rows(now)
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame:
+def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table as the last batch left it."""
-    return spark.read.parquet(_slot(table, spark.read.parquet(f"{table}-latest").first().batch_id))
+    return BucketTable(spark, path, STATE_SCHEMA).current()
 
 
 def invoice_snapshot_upsert(
@@ -152,8 +162,8 @@ def invoice_snapshot_upsert(
     """Merge the change feed into a current-state table, one row per database and invoice;
     late older changes never overwrite newer ones. Returns the table after the feed is read.
 
-    Each micro-batch rewrites the table with its changes merged in, so batches should be large
-    (a long trigger interval) when the table is. No state is kept besides the table.
+    Each micro-batch rewrites only the hash buckets it has invoices of. No state is kept besides the
+    table.
     """
     out = out_dir or new_run_dir(spark, "invoice_snapshot_upsert")
     table = f"{out}/snapshot"

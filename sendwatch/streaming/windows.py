@@ -44,9 +44,22 @@ def set_aside(changes: DataFrame) -> DataFrame:
     return untimely.join(counted, "change_seq", "left_anti")
 
 
-def windowed(rows: DataFrame, size: str, slide: str | None, groups: tuple[str, ...], agg: Column) -> DataFrame:
-    window = F.window("changed_at", size, slide) if slide else F.window("changed_at", size)
-    grouped = rows.where(is_sending(F.col("send_tax_status"))).groupBy(window.alias("w"), *groups).agg(agg.alias("value"))
+def windowed(
+    rows: DataFrame, size: str, slide: str | None, groups: tuple[str, ...], agg: Column, merge: Column | None = None
+) -> DataFrame:
+    """``agg`` over entries into sending status per time window and group.
+
+    Sliding windows overlap, so each entry lies in many. Entries are first aggregated per ``slide``,
+    and only these partial values (``value``) are copied into the windows and combined by ``merge``.
+    """
+    rows = rows.where(is_sending(F.col("send_tax_status")))
+    if slide:
+        steps = rows.groupBy(F.window("changed_at", slide).alias("step"), *groups).agg(agg.alias("value"))
+        window, agg = F.window("step", size, slide), F.sum("value") if merge is None else merge
+        rows = steps
+    else:
+        window = F.window("changed_at", size)
+    grouped = rows.groupBy(window.alias("w"), *groups).agg(agg.alias("value"))
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *groups, "value")
 
 

@@ -180,13 +180,29 @@ def test_earlier_delivery_in_a_later_file_wins(spark, tmp_path):
     assert sorted((r.change_seq, r.received_at.hour, r.n_deliveries) for r in rows) == [(1, 2, 2), (2, 1, 2)]
 
 
+def test_a_feed_without_changes_gives_no_rows(spark, tmp_path):
+    data = _made_up_feed(spark, tmp_path / "data", [[]])
+    assert state.dedupe_change_feed(spark, data, out_dir=str(tmp_path / "a")).collect() == []
+    assert state.invoice_snapshot_upsert(spark, data, out_dir=str(tmp_path / "b")).collect() == []
+
+
 def test_snapshot_has_one_row_per_invoice_after_every_batch(spark, tmp_path):
     data = _made_up_feed(spark, tmp_path / "data", [[(1, "a", 3, 0, 1)], [(2, "a", 4, 2, 3), (3, "b", 3, 1, 3)], [(4, "a", 1, 1, 4)]])
     out = str(tmp_path / "out")
     table = state.invoice_snapshot_upsert(spark, data, out_dir=out, max_files_per_trigger=1)
     want = [("a", 4), ("b", 3)]
     assert sorted((r.invoice_id, r.send_tax_status) for r in table.collect()) == want
-    # Both copies that the table keeps hold each invoice once, and a restart changes nothing.
-    assert [spark.read.parquet(f"{out}/snapshot/slot={i}").count() for i in (0, 1)] == [2, 2]
+    # The last batch rewrote the bucket of "a" alone, and a restart changes nothing.
+    kept = spark.read.parquet(f"{out}/snapshot").groupBy("invoice_id").count().collect()
+    assert {r.invoice_id: r["count"] for r in kept} == {"a": 2, "b": 1}
     again = state.invoice_snapshot_upsert(spark, data, out_dir=out)
     assert sorted((r.invoice_id, r.send_tax_status) for r in again.collect()) == want
+
+
+def test_entries_are_counted_before_they_are_copied_into_windows(spark, tiny):
+    feed = first_deliveries(spark.read.parquet(f"{tiny}/invoice_changes.parquet"))
+    counts = windows.windowed(feed, "12 hours", "5 minutes", windows.SELLER_GROUP, F.count(F.lit(1)))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    # The copying node lies between two aggregations: one over it, one below it.
+    above, below = plan.split("Expand", 1) if "Expand" in plan else plan.split("Generate", 1)
+    assert "Aggregate" in above and "Aggregate" in below
