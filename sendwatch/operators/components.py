@@ -7,7 +7,8 @@ hub shared by ``k`` nodes costs ``k`` rows, not ``k * k``.
 Each round moves the smallest label from nodes to hubs and back (two hash aggregations with
 map-side combining, so a hub holding a third of all nodes is reduced before it is shuffled; the
 joins back to the links meet one row per hub or node). The aggregated side of such a join is spread
-over other columns first: adaptive execution splits a hot key only between two plain shuffles. Then every node jumps to its label's own label when that is smaller
+over other columns first, and the labels to join with are stored: adaptive execution splits a hot key
+only between two plain shuffles. Then every node jumps to its label's own label when that is smaller
 (pointer jumping), which cuts the number of rounds from the graph's diameter to about its
 logarithm. Labels stay node ids of the same component and only decrease, so the fixed point gives
 every node the smallest node of its component.
@@ -34,7 +35,7 @@ def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _jump(labels: DataFrame) -> DataFrame:
-    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("parent_label")).repartition("label", "parent_label")
     return labels.join(parents, "label", "left").select(
         "node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
     )
@@ -49,7 +50,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = cut_lineage(links.select("node", "hub").distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        updated = cut_lineage(_jump(_propagate(links, labels)))
+        updated = cut_lineage(_jump(cut_lineage(_propagate(links, labels))))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         if changed.limit(1).count() == 0:
             return updated

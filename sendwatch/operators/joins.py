@@ -1,7 +1,7 @@
 """Join strategies the optimizer cannot pick on its own.
 
-* ``bounded_broadcast`` broadcasts a side only after counting it against a row bound; above the
-  bound the join stays a shuffle join (and AQE may still convert it at run time).
+* ``bounded_broadcast`` broadcasts a side only after measuring its rows and bytes; above the
+  bounds the join stays a shuffle join (and AQE may still convert it at run time).
 * ``hour_range_join`` turns a time-range condition into an equi-join on whole-hour buckets, so a
   large fact table is joined to a list of instants without a nested loop.
 * ``substring_join`` finds, for each text, the rows of a pattern table whose value occurs in it.
@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 
 from sendwatch.functions.timecols import epoch_hour
 
-# Row bound under which a dimension is broadcast to every executor. 2M short rows stay well
-# below the default 8 GB broadcast limit while covering any realistic tenant or route registry.
+# Bounds under which a dimension is broadcast to every executor: they cover any realistic tenant or
+# route registry and are small beside an executor's memory, however wide the rows are.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
+# Bytes that a row takes beside its text: a hash entry and its fixed-width columns.
+ROW_OVERHEAD = 64
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``
+    unchanged.
 
-    The check runs a count limited to ``max_rows + 1`` rows, so it stops early on a large input.
+    Both are measured over at most ``max_rows + 1`` rows, so the check stops early on a large input.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.octet_length(F.col(f"`{c}`").cast("string")) for c, kind in df.dtypes if not kind.startswith(FIXED_WIDTH)]
+    width = sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(ROW_OVERHEAD)).cast("bigint")
+    n, size = df.limit(max_rows + 1).select(width.alias("width")).agg(F.count("width"), F.coalesce(F.sum("width"), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
+
+
+FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp", "decimal")
 
 
 def single_row(df: DataFrame) -> DataFrame:
@@ -68,37 +77,33 @@ def hour_range_join(
     return facts.withColumn("_hour", epoch_hour(F.col(fact_ts))).join(instants_side, "_hour").drop("_hour")
 
 
-# Up to this many patterns, each text is tested against every pattern with ``contains``; the cost
-# is texts x patterns string scans, so the bound stays small.
-SUBSTRING_SCAN_MAX_PATTERNS = 256
+# Length of the pieces by which patterns are looked up.
+GRAM = 8
 
 
-def substring_join(
-    texts: DataFrame,
-    text_col: str,
-    patterns: DataFrame,
-    pattern_col: str,
-    max_broadcast: int = SUBSTRING_SCAN_MAX_PATTERNS,
-) -> DataFrame:
+def substring_join(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
     """Rows of ``texts`` paired with every ``patterns`` row whose value occurs in the text
-    (case-sensitive, anywhere).
+    (case-sensitive, anywhere). Repeated rows give repeated pairs.
 
-    A small pattern table is broadcast and tested with ``contains``. A larger one is matched
-    exactly as an equi-join: every substring of each text whose length equals some pattern
-    length is generated and joined to the patterns by value, so the work grows with text length
-    times the number of distinct pattern lengths, not with the number of patterns.
+    Every pattern is indexed by one of its pieces, the one that fewest patterns share. A text can hold
+    a pattern only if it holds that piece, so an equi-join on pieces finds all candidates, and an exact
+    test follows. The work grows with the texts' length, whatever the number of patterns.
     """
-    n = patterns.limit(max_broadcast + 1).count()
-    if n <= max_broadcast:
-        return texts.join(F.broadcast(patterns), F.col(text_col).contains(F.col(pattern_col)))
-    # Distinct pattern lengths: at most the longest pattern's length, so safe to broadcast.
-    lengths = F.broadcast(patterns.select(F.length(pattern_col).alias("_len")).distinct())
-    positions = (
-        texts.withColumn("_tlen", F.length(text_col))
-        .join(lengths, F.col("_len") <= F.col("_tlen"))
-        .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.col("_tlen") - F.col("_len") + 1)))
-        .withColumn("_piece", F.expr(f"substring({text_col}, _pos, _len)"))
-    )
-    matched = positions.join(patterns, F.col("_piece") == F.col(pattern_col))
-    keep: list[Column] = [F.col(c) for c in texts.columns] + [F.col(c) for c in patterns.columns]
-    return matched.select(*keep).dropDuplicates([*texts.columns, *patterns.columns])
+    size = F.least(F.length(pattern_col), F.lit(GRAM))
+
+    def pieces(text: Column, length: Column) -> Column:
+        last = F.greatest(F.length(text) - length + 1, F.lit(1))
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda at: F.substring(text, at, length)))
+
+    values = patterns.where(F.col(pattern_col).isNotNull()).select(pattern_col).distinct()
+    listed = values.select(F.col(pattern_col).alias("_pattern"), F.explode(pieces(F.col(pattern_col), size)).alias("_piece"))
+    shared = listed.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = listed.join(shared, "_piece").groupBy("_pattern").agg(F.min(F.struct("_n", "_piece")).alias("_best"))
+    index = patterns.join(rarest.select("_pattern", F.col("_best._piece").alias("_piece")), F.col(pattern_col) == F.col("_pattern"))
+
+    # At most GRAM different lengths: those of short patterns, and GRAM itself.
+    lengths = patterns.select(size.alias("_size")).agg(F.collect_set("_size").alias("_sizes"))
+    held = F.array_distinct(F.flatten(F.transform("_sizes", lambda length: pieces(F.col(text_col), length))))
+    found = with_scalars(texts, lengths).withColumn("_piece", F.explode(held))
+    pairs = found.join(bounded_broadcast(index.drop("_pattern")), "_piece").where(F.col(text_col).contains(F.col(pattern_col)))
+    return pairs.select(*texts.columns, *patterns.columns)

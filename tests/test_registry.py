@@ -129,16 +129,24 @@ def test_scan_plan_matches_sql(spark, folder):
     assert_same(cycle.scan_plan(spark, _dir(folder)), _dir(folder), cycle.SCAN_PLAN_SQL)
 
 
-def test_substring_join_paths_agree(spark):
+@pytest.mark.parametrize("n_others", [0, 1000])
+def test_substring_join(spark, n_others):
     from sendwatch.operators.joins import substring_join
 
     # Made-up connection strings and host names.
-    texts = spark.createDataFrame(
-        [("a", "Host=pg-a.example;Password=pg-b.example;"), ("b", "Host=pg-a.example2;"), ("c", "Host=x;")],
-        "id string, value string",
-    )
-    patterns = spark.createDataFrame([(1, "pg-a.example"), (2, "pg-b.example"), (3, "nowhere")], "priority int, primary_host string")
-    small = substring_join(texts, "value", patterns, "primary_host")
-    large = substring_join(texts, "value", patterns, "primary_host", max_broadcast=0)
-    rows = lambda df: sorted((r.id, r.priority) for r in df.collect())
-    assert rows(small) == rows(large) == [("a", 1), ("a", 2), ("b", 1)]
+    texts = ["Host=pg-a.example;Password=pg-b.example;", "Host=pg-a.example2;", "Host=x;", "Host=x;", "", None, "pg-a.example" * 3]
+    hosts = ["pg-a.example", "pg-b.example", "pg-b.example", "nowhere", "x", "", None] + [f"pg-{i}.example" for i in range(n_others)]
+    left = spark.createDataFrame(list(enumerate(texts)), "id int, value string")
+    right = spark.createDataFrame(list(enumerate(hosts)), "priority int, primary_host string")
+    found = substring_join(left.drop("id"), "value", right.drop("priority"), "primary_host")
+    assert found.columns == ["value", "primary_host"]
+    expected = [(t, h) for t in texts for h in hosts if t is not None and h is not None and h in t]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_only_small_tables_are_broadcast(spark):
+    from sendwatch.operators.joins import bounded_broadcast
+
+    rows = spark.range(100).selectExpr("id", "repeat('x', 1000) AS wide", "map('k', id) AS m")
+    plans = [bounded_broadcast(rows, *bounds)._jdf.queryExecution().logical().toString() for bounds in ((100, 10**6), (99, 10**6), (100, 10**5))]
+    assert ["broadcast" in plan for plan in plans] == [True, False, False]
