@@ -112,7 +112,10 @@ def held_out(id_col: str = "doc_id"):
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from the labelled ones that are not held out."""
+    """The language of every document, learned from the labelled ones that are not held out.
+
+    ``rejected`` marks texts whose language leads by too little to be relied on.
+    """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
     dictionaries = learn_dictionaries(docs.where(~held_out()))
     return with_language(docs.select("doc_id", "text"), dictionaries).select(
@@ -120,4 +123,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         F.col("language.lang").alias("lang_pred"),
         F.col("language.margin").alias("score"),
+        (F.col("language.margin") < MIN_MARGIN).alias("rejected"),
     )

@@ -324,10 +324,14 @@ def with_redacted(docs: DataFrame, tagger: Tagger, text_col: str = "text", name:
 
 
 def background(docs: DataFrame, text_col: str = "text", samples: int = 1000, chars: int = 96) -> list[str]:
-    """At most ``samples`` short pieces of texts, to learn what surrounds personal data."""
+    """At most ``samples`` short pieces of texts, to learn what surrounds personal data.
+
+    Texts are chosen by their checksum, so the same corpus gives the same pieces however it is stored.
+    """
     text = F.col(text_col)
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(1)).cast("long")).cast("int") + 1
-    return [r[0] for r in docs.where(F.length(text) > 0).select(F.substring(text, place, F.lit(chars))).limit(samples).collect()]
+    pieces = docs.where(F.length(text) > 0).select(F.substring(text, place, F.lit(chars)).alias("piece"), F.xxhash64(text).alias("checksum"))
+    return [r.piece for r in pieces.orderBy("checksum", "piece").limit(samples).collect()]
 
 
 def learned_tagger(docs: DataFrame, text_col: str = "text") -> Tagger:

@@ -15,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)")
 BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|main|title|blockquote|pre|hr)\b[^>]*>")
 TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-LINKS = re.compile(r"(?i)<a\b[^>]*\bhref\s*=")
+TITLE_START = re.compile(r"(?i)<title\b[^>]*>")
+TITLE_END = re.compile(r"(?i)</title\s*>")
+ANCHORS = re.compile(r"(?i)<a\b[^>]*>")
+HREF = re.compile(r"(?i)\bhref\s*=")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
 DERIVED = (
     "source_id STRING, type STRING, record_id STRING, refers_to STRING, target_uri STRING, date STRING, "
@@ -38,13 +41,32 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def closed_part(page: str) -> int:
+    """Where the last tag can end. Tags are searched only up to there, so every ``<`` finds its ``>``
+    and a search takes one pass, however many tags a page leaves open."""
+    return page.rfind(">") + 1
+
+
 def plain_text(page: str) -> str:
     """The text a reader of the page sees, one line per block element, without empty lines."""
-    text = TAGS.sub("", BREAKS.sub("\n", UNSEEN.sub(" ", page)))
+    text = UNSEEN.sub(" ", page)
+    end = closed_part(text)
+    text = TAGS.sub("", BREAKS.sub("\n", text[:end])) + text[end:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str:
+    """The text of the first title; empty if there is none or it has no end."""
+    start = TITLE_START.search(page, 0, closed_part(page))
+    end = TITLE_END.search(page, start.end()) if start else None
+    return plain_text(page[start.end() : end.start()]) if end else ""
+
+
+def count_links(page: str) -> int:
+    return sum(HREF.search(anchor[0]) is not None for anchor in ANCHORS.finditer(page, 0, closed_part(page)))
+
+
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and body of an HTTP response; a block without a head is all body."""
     if not block.startswith(b"HTTP/"):
@@ -55,6 +77,48 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in headers], body
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; what follows a damaged chunk size is left out."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts)
+
+
+def inflated(body: bytes, window: int) -> bytes:
+    """The content of a compressed body, as far as it is intact; the body itself if nothing is."""
+    inflate = zlib.decompressobj(window)
+    parts = []
+    try:
+        for at in range(0, len(body), 1 << 16):
+            parts.append(inflate.decompress(body[at : at + (1 << 16)]))
+    except zlib.error:
+        pass
+    return b"".join(parts) or body
+
+
+def content_of(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without its transfer and content encodings. Encodings other than chunked, gzip and
+    deflate are left as they are, and so are bodies that were stored decoded under their old headers."""
+    named = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in named.get("transfer-encoding", ""):
+        body = joined_chunks(body) or body
+    for encoding in reversed(named.get("content-encoding", "").split(",")):
+        if encoding.strip() in ("gzip", "x-gzip") and body[:2] == b"\x1f\x8b":
+            body = inflated(body, 16 + zlib.MAX_WBITS)
+        elif encoding.strip() == "deflate":
+            wrapped = len(body) > 1 and body[0] & 15 == 8 and int.from_bytes(body[:2], "big") % 31 == 0
+            body = inflated(body, zlib.MAX_WBITS if wrapped else -zlib.MAX_WBITS)
+    return body
+
+
 def decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
     """The body as text, in the charset that the headers name, else UTF-8."""
     named = next((m[1] for name, value in headers if name.lower() == "content-type" and (m := CHARSET.search(value))), "utf-8")
@@ -73,16 +137,15 @@ def record(fields: list[tuple[str, str | None]], block: bytes) -> bytes:
 def derivatives(source_id: str, uri: str | None, date: str | None, block: bytes) -> Iterator[tuple]:
     """The metadata and the conversion record of one response, as rows of ``DERIVED``."""
     status, headers, body = split_response(block)
-    page = decoded(body, headers)
+    page = decoded(content_of(body, headers), headers)
     text = plain_text(page)
-    title = TITLE.search(page)
     facts = [
         ("http-status", status),
         *((f"http-header-{name.lower()}", value) for name, value in headers),
         ("source-block-digest", digest(block)),
         ("source-payload-digest", digest(body)),
-        ("title", plain_text(title[1]) if title else ""),
-        ("links", str(len(LINKS.findall(page)))),
+        ("title", page_title(page)),
+        ("links", str(count_links(page))),
     ]
     metadata = "".join(f"{name}: {' '.join(value.splitlines())}\r\n" for name, value in facts)
     for kind, content_type, content in (("metadata", "application/warc-fields", metadata), ("conversion", "text/plain; charset=utf-8", text)):

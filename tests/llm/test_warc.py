@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+import time
+import zlib
+
 import pytest
 
 from sendwatch.llm import warc
@@ -57,3 +61,35 @@ def test_records(responses):
 
 def test_no_responses(responses):
     assert warc.build_derivatives(responses.where("false")).count() == 0
+
+
+def chunked(data: bytes) -> bytes:
+    parts = [data[i : i + 7] for i in range(0, len(data), 7)]
+    return b"".join(b"%x;x=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\nTrailer: 1\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    ("headers", "encode"),
+    [
+        ("Transfer-Encoding: chunked", chunked),
+        ("Content-Encoding: gzip", gzip.compress),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", lambda b: chunked(gzip.compress(b))),
+        ("Content-Encoding: deflate", zlib.compress),
+        ("Content-Encoding: deflate", lambda b: zlib.compress(b)[2:-4]),
+        ("Content-Encoding: gzip", lambda b: b),
+        ("Transfer-Encoding: chunked", lambda b: b),
+    ],
+)
+def test_encoded_bodies_are_decoded(headers, encode):
+    block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + encode(PAGE.encode())
+    metadata, conversion = warc.derivatives("<urn:a>", None, None, block)
+    assert conversion[8] == "A & B\nHead\nOne two three\nfour\nlink 3 < 4"
+    assert "title: A & B\r\nlinks: 1\r\n" in metadata[8]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title>", "<title", "<p", "<a href=x", "<!--", "<script>", "</title "])
+@pytest.mark.parametrize("end", ["", ">"])
+def test_very_long_pages_take_one_pass(part, end):
+    started = time.process_time()
+    list(warc.derivatives("<urn:a>", None, None, (part * 500_000 + end).encode()))
+    assert time.process_time() - started < 10
