@@ -85,16 +85,23 @@ def name_core(names: pd.Series) -> pd.Series:
     return names.map(name_core_text, na_action="ignore")
 
 
+# Words from which a core is compared in any order.
+REARRANGED_WORDS = 4
+
+
 def name_keys_text(name: str | None) -> list[str]:
     """Blocking keys of a business name: its normal form, its accent-folded form, and its core
-    (folded, legal-form words removed, remaining words sorted). Names sharing a key are treated
-    as likely the same business."""
+    (folded, legal-form words removed). Names sharing a key are treated as likely the same business.
+
+    The words of a long core are sorted, since long names are often rearranged. A short one keeps its
+    order: AN BINH and BINH AN are two names."""
     if name is None:
         return []
     keys = ["norm:" + (normalize_name_text(name) or "")]
     folded = fold_accents(name)
     keys.append("fold:" + folded)
-    keys.append("core:" + " ".join(sorted((name_core_text(name) or "").split())))
+    words = (name_core_text(name) or "").split()
+    keys.append("core:" + " ".join(sorted(words) if len(words) >= REARRANGED_WORDS else words))
     return [k for k in keys if not k.endswith(":")]
 
 

@@ -15,7 +15,7 @@ MIN_MISSPELT_CHARS = 12
 
 
 def seller_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (tax code, legal name) pairs from the invoices and the report archive."""
+    """(``code``, ``name``) pairs from the invoices and the report archive, with their rows (``n``)."""
     invoices = read_table(spark, data_dir, "invoices").select(
         F.col("seller_tax_code").alias("code"), F.col("seller_legal_name").alias("name")
     )
@@ -23,7 +23,7 @@ def seller_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("TaxCode").alias("code"), F.col("SellerLegalName").alias("name")
     )
     both = invoices.unionByName(reported)
-    return both.where(F.col("code").isNotNull() & F.col("name").isNotNull()).distinct()
+    return both.where(F.col("code").isNotNull() & F.col("name").isNotNull()).groupBy("code", "name").agg(F.count(F.lit(1)).alias("n"))
 
 
 def misspellings(cores: DataFrame) -> DataFrame:
@@ -59,12 +59,15 @@ def seller_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_names(pairs: DataFrame) -> DataFrame:
-    """Groups the codes of distinct (``code``, ``name``) pairs by their names.
+    """Groups the codes of distinct (``code``, ``name``) pairs by their names. ``n`` tells how often a
+    pair occurs; without it, each counts once.
 
     Each distinct name yields blocking keys (normal form; accents folded; core words without the
-    legal form, sorted). Codes are linked if they share a key or if their cores are misspellings of
+    legal form). Codes are linked if they share a key or if their cores are misspellings of
     each other, and linked codes form groups by connected components.
     """
+    if "n" not in pairs.columns:
+        pairs = pairs.withColumn("n", F.lit(1))
     names = pairs.select("name").distinct()
     keyed = names.select("name", F.explode(name_keys(F.col("name"))).alias("hub"), normalize_name(F.col("name")).alias("norm"))
     cores = names.select("name", name_core(F.col("name")).alias("core"))
@@ -78,7 +81,7 @@ def match_names(pairs: DataFrame) -> DataFrame:
     display = (
         pairs.join(keyed.select("name", "norm").distinct(), "name")
         .groupBy("code", "norm")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("code")
         .agg(F.max(F.struct("n", "norm")).alias("best"))
     )

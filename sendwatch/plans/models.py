@@ -155,11 +155,13 @@ SHORT_WEIGHT = 0.6
 
 def daily_stuck_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant and UTC day: invoices that entered sending status that day - episode starts
-    in the change feed plus stuck invoices of the landed snapshot by creation day."""
+    in the change feed plus, by creation day, stuck invoices of the landed snapshot that the feed does
+    not have."""
     feed = first_deliveries(read_table(spark, data_dir, "invoice_changes"))
     starts = episodes(feed).select("tenant_id", F.to_date("start_at").alias("day"))
     snapshot = with_status(read_table(spark, data_dir, "invoices")).where(F.col("invoice_id").isNotNull())
-    landed = snapshot.groupBy("source_id", "invoice_id").agg(
+    followed = feed.select("source_id", "invoice_id").distinct()
+    landed = snapshot.join(followed, ["source_id", "invoice_id"], "left_anti").groupBy("source_id", "invoice_id").agg(
         F.min(F.struct("creation_time", "tenant_id")).alias("f")
     ).select(F.col("f.tenant_id").alias("tenant_id"), F.to_date("f.creation_time").alias("day"))
     return starts.unionByName(landed).groupBy("tenant_id", "day").agg(F.count(F.lit(1)).alias("n"))

@@ -38,6 +38,22 @@ def test_misspelt_names_are_linked(spark):
     assert {r.seller_tax_code: r.match_group for r in found} == {"1": "1", "2": "1", "3": "3", "4": "3", "5": "5", "6": "5"}
 
 
+def test_short_names_keep_their_word_order(spark):
+    # Made-up business names.
+    rows = [
+        ("1", "CÔNG TY TNHH AN BÌNH", 1),
+        ("2", "CÔNG TY CỔ PHẦN BÌNH AN", 1),
+        ("3", "CÔNG TY TNHH BÌNH AN", 2),
+        ("3", "Công ty TNHH Binh An", 1),
+        ("3", "CONG TY TNHH BINH AN", 4),
+    ]
+    found = matching.match_names(spark.createDataFrame(rows, "code STRING, name STRING, n LONG")).collect()
+    assert {r.seller_tax_code: (r.match_group, r.name) for r in found} == {
+        "2": ("2", "CÔNG TY CỔ PHẦN BÌNH AN"),
+        "3": ("2", "CONG TY TNHH BINH AN"),
+    }
+
+
 def test_groups_match_union_find(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     pairs = set(
