@@ -21,7 +21,8 @@ from sendwatch.functions.timecols import hours, instant, ntz
 from sendwatch.operators.changes import CHANGE_COLUMNS, first_deliveries, latest_state
 from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, seller_counts
 from sendwatch.runtime import new_run_dir
-from sendwatch.sources.tables import SCHEMAS
+from sendwatch.plans.changes import INVOICE_SNAPSHOT_SQL
+from sendwatch.sources.tables import SCHEMAS, read_table
 from sendwatch.streaming.buckets import BucketTable
 from sendwatch.streaming.feed import change_stream, run_to_end, table_stream_path
 
@@ -239,3 +240,45 @@ SELECT x.code AS TaxCode, x.name AS SellerLegalName, count(*) AS SendingInvoice
 FROM s WHERE x.st = 3 AND x.ct >= TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 12 HOUR
 GROUP BY source_id, x.tenant, x.code, x.name
 """
+
+
+# --- snapshot and feed together ----------------------------------------------------------------
+
+INVOICE_STATE = "tenant_id string, seller_tax_code string, seller_legal_name string, send_tax_status int, creation_time timestamp_ntz, date_sign timestamp_ntz"
+CURRENT_SCHEMA = f"source_id string, invoice_id string, {INVOICE_STATE}, changed_at timestamp, origin string"
+
+
+def current_invoices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One table of all invoices, each once: as the change feed left it or, if the feed never had it, as
+    the landed snapshot has it (``origin`` tells which).
+
+    A later call with the same ``out_dir`` reads only the changes that are new. Snapshot rows without an
+    invoice id are set aside below ``<out>/without_id``.
+    """
+    out = out_dir or new_run_dir(spark, "current_invoices")
+    columns = [field.split()[0] for field in CURRENT_SCHEMA.split(", ")]
+    feed = invoice_snapshot_upsert(spark, data_dir, f"{out}/feed", max_files_per_trigger)
+    invoices = read_table(spark, data_dir, "invoices")
+    invoices.where("invoice_id IS NULL").write.mode("overwrite").parquet(f"{out}/without_id")
+    order = ("creation_time", "date_sign", "send_tax_status", "tenant_id", "seller_tax_code", "seller_legal_name")
+    landed = invoices.where("invoice_id IS NOT NULL").groupBy("source_id", "invoice_id").agg(F.max(F.struct(*order)).alias("row"))
+    missed = landed.select("source_id", "invoice_id", "row.*").join(feed, ["source_id", "invoice_id"], "left_anti")
+    started = missed.withColumns({"changed_at": F.lit(None).cast("timestamp"), "origin": F.lit("snapshot")})
+    both = feed.withColumn("origin", F.lit("feed")).select(*columns).unionByName(started)
+    both.write.mode("overwrite").parquet(f"{out}/current")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{out}/current")
+
+
+CURRENT_INVOICES_SQL = f"""
+WITH feed AS ({INVOICE_SNAPSHOT_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_id, invoice_id ORDER BY creation_time DESC, date_sign DESC NULLS LAST,
+             send_tax_status DESC NULLS LAST, tenant_id DESC, seller_tax_code DESC NULLS LAST, seller_legal_name DESC NULLS LAST) AS place
+           FROM invoices WHERE invoice_id IS NOT NULL)
+SELECT source_id, invoice_id, tenant_id, seller_tax_code, seller_legal_name, send_tax_status, creation_time, date_sign, changed_at,
+       'feed' AS origin FROM feed
+UNION ALL
+SELECT source_id, invoice_id, tenant_id, seller_tax_code, seller_legal_name, send_tax_status, creation_time, date_sign, NULL, 'snapshot'
+FROM ranked r WHERE place = 1 AND NOT EXISTS (SELECT 1 FROM feed f WHERE f.source_id = r.source_id AND f.invoice_id = r.invoice_id)
+"""
