@@ -326,12 +326,14 @@ def with_redacted(docs: DataFrame, tagger: Tagger, text_col: str = "text", name:
 def background(docs: DataFrame, text_col: str = "text", samples: int = 1000, chars: int = 96) -> list[str]:
     """At most ``samples`` short pieces of texts, to learn what surrounds personal data.
 
-    Texts are chosen by their checksum, so the same corpus gives the same pieces however it is stored.
+    Texts are dealt into ``samples`` groups by checksum, and each group gives its first. So the same
+    corpus gives the same pieces however it is stored, and only those ever reach the driver.
     """
-    text = F.col(text_col)
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(1)).cast("long")).cast("int") + 1
-    pieces = docs.where(F.length(text) > 0).select(F.substring(text, place, F.lit(chars)).alias("piece"), F.xxhash64(text).alias("checksum"))
-    return [r.piece for r in pieces.orderBy("checksum", "piece").limit(samples).collect()]
+    text, checksum = F.col(text_col), F.xxhash64(text_col)
+    place = F.pmod(checksum, F.greatest(F.length(text) - chars, F.lit(1)).cast("long")).cast("int") + 1
+    piece = F.struct(checksum.alias("checksum"), F.substring(text, place, F.lit(chars)).alias("piece"))
+    groups = docs.where(F.length(text) > 0).groupBy(F.pmod(checksum, F.lit(samples)).alias("number")).agg(F.min(piece).alias("first"))
+    return [r.piece for r in groups.select("number", "first.piece").orderBy("number").collect()]
 
 
 def learned_tagger(docs: DataFrame, text_col: str = "text") -> Tagger:
