@@ -16,7 +16,9 @@ import base64
 import os
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,11 +247,22 @@ def encode_texts(docs: DataFrame, rank_lines: str, text_col: str = "text", name:
 
 
 def _decoder(rank_lines: str):
-    """A function from an Arrow column of ids to one of bytes."""
-    token = vocabulary_of(rank_lines).tokens.__getitem__
+    """A function from an Arrow column of ids to one of bytes.
+
+    The tokens of all rows are looked up at once. They then lie end to end in one buffer, in which
+    each row only needs its bounds.
+    """
+    tokens = vocabulary_of(rank_lines).tokens
+    by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(token, row.values.to_pylist() if row.is_valid else ())) for row in ids], pa.binary())
+        found = by_id.take(ids.flatten())
+        if found.null_count:
+            raise ValueError("an id stands for no token")
+        _, bounds, data = found.buffers()
+        row_ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        row_bounds = np.frombuffer(bounds, np.int32)[row_ends] if len(found) else np.zeros(len(ids) + 1, np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(row_bounds), data or pa.py_buffer(b"")])
 
     return decode
 

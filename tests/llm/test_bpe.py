@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -62,6 +63,20 @@ def test_documents(odd_documents, no_documents, ranks, library):
     assert bpe.encode_texts(no_documents, ranks, name="tokens").count() == 0
 
 
+def test_decoding_null_and_empty_rows_and_unknown_ids(ranks):
+    decode = bpe._decoder(ranks)
+    column = lambda rows: pa.array(rows, pa.list_(pa.int32()))
+    rows = column([[72], None, [], [72, 73, 300], None])
+    tokens = bpe.vocabulary_of(ranks).tokens
+    expected = [b"".join(map(tokens.get, row or ())) for row in rows.to_pylist()]
+    assert decode(rows).to_pylist() == expected
+    assert decode(rows.slice(2)).to_pylist() == expected[2:]
+    assert decode(column([None, []])).to_pylist() == [b"", b""]
+    assert decode(column([])).to_pylist() == []
+    with pytest.raises(IndexError):
+        decode(column([[max(tokens) + 1000]]))
+
+
 def test_digests(spark, tiny, library):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
     rows = bpe.document_token_digests(spark, tiny).collect()
