@@ -5,7 +5,8 @@ long windows are cut off first, and what is left goes to the smallest tier that
 is then packed, longest first. A gap behind a document is filled with whole documents of shorter
 tiers that fit, and the last bit with a part of one more. Every sequence therefore holds exactly a
 tier's size, a power of two, and needs no padding; only the last few tokens of a task's input do.
-Sequences are gathered into step groups of equal token counts, so training steps are balanced.
+Sequences are gathered into step groups of equal token counts, so training steps are balanced; a
+task's groups stay open from pool to pool until they are full.
 
 Each task packs its own documents in pools of bounded size, so there is no shuffle, no group that
 meets in one task, and a lost task is simply repeated with the same result.
@@ -14,7 +15,7 @@ meets in one task, and a lost task is simply repeated with the same result.
 from __future__ import annotations
 
 import os
-from bisect import bisect_right, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -114,6 +115,31 @@ class TierPacker:
             yield sequence
 
 
+class StepGroups:
+    """Gathers sequences into groups of equal token counts.
+
+    A sequence goes to the open group that it fills best, and only to a new one if it fits in none.
+    Sizes are powers of two, so there are never more open groups than sizes.
+    """
+
+    def __init__(self, first: int, tokens: int):
+        self.next = first
+        self.tokens = tokens
+        self.open: list[tuple[int, int]] = []
+
+    def place(self, size: int) -> int:
+        """The number of the group that takes a sequence of this size."""
+        best = bisect_left(self.open, (size, 0))
+        if best < len(self.open):
+            room, group = self.open.pop(best)
+        else:
+            room, group = self.tokens, self.next
+            self.next += 1
+        if room > size:
+            insort(self.open, (room - size, group))
+        return group
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -135,19 +161,18 @@ def pack_documents(
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_group"]
     end = end_id.to_bytes(4, "little")
 
-    def rows(docs_of_pool, sequences, first) -> Iterator[pa.RecordBatch]:
-        """Longer sequences come first: powers of two then fill step groups without overlap."""
-        filled, columns, ids = 0, [[] for _ in names], []
+    def rows(docs_of_pool, sequences, first, groups) -> Iterator[pa.RecordBatch]:
+        """Longer sequences come first, so that shorter ones fill what is left of a step group."""
+        columns, ids = [[] for _ in names], []
         for number, sequence in enumerate(sorted(sequences, key=lambda s: -s.size)):
-            offset = 0
+            offset, group = 0, groups.place(sequence.size)
             for piece in sequence.pieces:
                 doc_id, packed = docs_of_pool[piece.doc]
-                row = (doc_id, piece.start, piece.length, len(packed) // 4, first + number, offset, sequence.size, first + filled // group_tokens)
+                row = (doc_id, piece.start, piece.length, len(packed) // 4, first + number, offset, sequence.size, group)
                 for column, value in zip(columns, row):
                     column.append(value)
                 ids.append(packed[4 * piece.start : 4 * (piece.start + piece.length)])
                 offset += piece.length
-            filled += sequence.size
         arrays = [pa.array(c, pa.int64()) for c in columns] + [pa.array(ids, pa.binary())]
         yield pa.RecordBatch.from_arrays(arrays, [*names, "ids"])
 
@@ -155,6 +180,7 @@ def pack_documents(
         encoder = library_encoder(tokenizer)
         packer = TierPacker(tiers)
         first = TaskContext.get().partitionId() << 40
+        groups = StepGroups(first, group_tokens)
         pool: list[tuple[int | None, bytes]] = []
         sequences: list[Sequence] = []
         size = 0
@@ -168,13 +194,13 @@ def pack_documents(
                 if size >= pool_tokens:
                     sequences += packer.pack()
                     waiting = sorted(p for pieces in packer.waiting.values() for p in pieces)
-                    yield from rows(pool, sequences, first)
+                    yield from rows(pool, sequences, first, groups)
                     first += len(sequences)
                     pool = _carry_over(packer, pool, waiting)
                     sequences, size = [], 0
         sequences += [*packer.pack(), *packer.rest()]
         if sequences:
-            yield from rows(pool, sequences, first)
+            yield from rows(pool, sequences, first, groups)
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, PIECES)
 

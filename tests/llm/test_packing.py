@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from array import array
 from collections import defaultdict
+from zlib import crc32
 
 import pytest
+from tokenizers import Tokenizer
 
 from sendwatch.llm import packing
 from sendwatch.llm.words import library_encoder
@@ -69,6 +72,45 @@ def test_step_groups_are_balanced(spark, tiny, tokenizer):
     assert sum(size != 8192 for size in groups.values()) <= 1
 
 
+def test_step_groups_fill_up_over_pools(spark, tiny, tokenizer):
+    documents = spark.read.parquet(f"{tiny}/documents.parquet").coalesce(1)
+    rows = packing.pack_documents(documents, tokenizer, 1, pool_tokens=20_000, group_tokens=8192).collect()
+    groups = defaultdict(int)
+    for row in rows:
+        groups[row.step_group] += row.length
+    assert len(groups) > 20 and max(groups.values()) == 8192
+    assert sum(size != 8192 for size in groups.values()) <= len(packing.TIERS)
+
+
+def test_open_groups_stay_few():
+    pick = random.Random(4)
+    groups, sizes = packing.StepGroups(10, 8192), defaultdict(int)
+    for _ in range(5000):
+        size = pick.choice(packing.TIERS)
+        sizes[groups.place(size)] += size
+        assert len(groups.open) <= len(packing.TIERS)
+    assert min(sizes) == 10 and sum(size != 8192 for size in sizes.values()) == len(groups.open)
+
+
+def test_packed_documents_against_the_library(spark, tiny, tokenizer):
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    ids = {i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    ends, placed = defaultdict(int), defaultdict(list)
+    for row in packing.packed_documents(spark, tiny).orderBy("doc_id", "start").collect():
+        piece = ids[row.doc_id][row.start : row.start + row.length]
+        assert row.start == ends[row.doc_id] and row.doc_tokens == len(ids[row.doc_id])
+        assert row.ids_crc32 == crc32(array("I", piece).tobytes())
+        ends[row.doc_id] += row.length
+        placed[row.sequence_id].append((row.offset, row.length))
+    assert ends == {i: len(tokens) for i, tokens in ids.items()}
+    for pieces in placed.values():
+        pieces.sort()
+        assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+        assert sum(n for _, n in pieces) <= 2048
+
+
 def test_repeated_rows_null_ids_and_no_rows(odd_documents, no_documents, tokenizer):
     rows = packing.pack_documents(odd_documents, tokenizer, 1).collect()
     expected = sum(len(library_encoder(tokenizer).encode(r.text or "")) // 4 + 1 for r in odd_documents.collect())

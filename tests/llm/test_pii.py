@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -111,3 +112,17 @@ def test_redaction(tagger):
     ((_, spans),) = pii.find_spans(tagger, [text])
     assert pii.redact(text, spans) == "Mail [email] or [phone]."
     assert pii.redact("abcdef", [(1, 4, "ip"), (2, 5, "card")]) == "a[ip]f"
+
+
+def test_document_personal_data(spark, tiny):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    rows = pii.document_personal_data(spark, tiny).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for row in rows:
+        base = by_regex(texts[row.doc_id])
+        written = [f"{kind}:{start}:{end}" for start, end, kind in base]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(s[2] == k for s in base) for k in pii.KINDS)
+        assert row.base_sha256 == sha256(",".join(written).encode()).hexdigest()
+        spans = [s.split(":") for s in row.spans.split(",") if s]
+        assert set(written) <= {":".join(s) for s in spans}
+        assert spans == sorted(spans, key=lambda s: (int(s[1]), pii.KINDS.index(s[0])))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from array import array
+from zlib import crc32
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sendwatch.llm import token_files
 from sendwatch.llm.words import library_encoder
@@ -47,3 +51,15 @@ def test_documents(spark, odd_documents, no_documents, tokenizer):
     empty = new_run_dir(spark, "token-files-test")
     token_files.write_token_files(no_documents, empty, tokenizer, 2)
     assert token_files.read_token_files(spark, empty).count() == 0
+
+
+def test_document_token_files_against_the_library(spark, tiny, tokenizer):
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    expected, start = [], 0
+    for row in spark.read.parquet(f"{tiny}/documents.parquet").orderBy("doc_id").collect():
+        ids = [*library.encode(row.text or "", add_special_tokens=False).ids, 2]
+        expected.append((row.doc_id, start, len(ids), crc32(array("I", ids).tobytes())))
+        start += len(ids)
+    found = token_files.document_token_files(spark, tiny).select("doc_id", "start", "n_tokens", "ids_crc32")
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == expected

@@ -75,3 +75,19 @@ def test_repeated_rows_take_one_place(spark):
     frame = spark.createDataFrame(rows + rows[:3] * 8 + [(1, [99, 0])], "vec_id BIGINT, vector ARRAY<BIGINT>")
     found = vector_search.top_k(frame.where("vec_id = 6"), frame, 5).orderBy("rank").collect()
     assert [(r.score, r.vec_id) for r in found] == brute_force(np.arange(7), vectors, vectors[6], 5, 6)
+
+
+def test_nearest_embeddings(spark, tiny):
+    rows = spark.read.parquet(f"{tiny}/embeddings.parquet").collect()
+    usable = [r for r in rows if r.embedding is not None and all(x is not None and np.isfinite(x) for x in r.embedding)]
+    ids = np.array([r.vec_id for r in usable])
+    vectors = np.floor(np.array([r.embedding for r in usable], "f8") * 256).astype("i8")
+    expected = {
+        (i, rank): (vec_id, score)
+        for i, query in zip(ids.tolist(), vectors)
+        if i % 50 == 0
+        for rank, (score, vec_id) in enumerate(brute_force(ids, vectors, query, 5, i), 1)
+    }
+    found = vector_search.nearest_embeddings(spark, tiny).collect()
+    assert len(found) == len(expected) > 0
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found} == expected
