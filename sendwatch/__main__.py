@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sendwatch.plans import archive, changes, cycle, graphs, history, hygiene, landing, matching, models, registry, stuck
-from sendwatch.streaming import state, windows
+from sendwatch.plans import archive, backlog, changes, continued, cycle, graphs, history, hygiene, landing, matching, models, news, registry, stuck
+from sendwatch.streaming import live, state, windows
 
-MODULES = (stuck, hygiene, registry, archive, cycle, history, changes, graphs, landing, models, matching, state, windows)
+MODULES = (stuck, hygiene, registry, archive, cycle, continued, history, changes, backlog, graphs, landing, models, matching, news, state, windows, live)
 
 
 def jobs() -> dict:

@@ -10,6 +10,7 @@ from sendwatch.__main__ import jobs, main
 def test_every_listed_job_is_runnable_from_the_command_line():
     names = set(jobs())
     assert {"stuck_recent", "period_summary", "routing_table", "scheduled_scan", "sliding_stuck_counts"} <= names
+    assert {"continued_scans", "report_news", "live_monitor", "seller_incidents"} <= names
 
 
 def test_cli_writes_a_result(spark, tmp_path):
