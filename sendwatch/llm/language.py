@@ -12,7 +12,7 @@ driver; documents are judged where they lie, without a shuffle.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,17 +43,19 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary per language from at most ``samples`` texts each, ``sample_chars`` from every one.
 
-    Texts are chosen by hash, and the place in a text too. Rows without text or language are left
-    out. Each task passes on at most ``samples`` rows per language.
+    Each language's texts are dealt into ``samples`` groups by checksum, and each group gives its first. So
+    copies count once, the groups spread over many tasks, and the same corpus gives the same dictionaries
+    however it is stored. The checksum also sets the place in a text. Rows without text or language are left out.
     """
     text = F.col(text_col)
     order = F.xxhash64(text)
     start = F.pmod(order, F.greatest(F.length(text) - sample_chars, F.lit(1)).cast("long")).cast("int") + 1
     taken = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), order.alias("order"), F.substring(text, start, F.lit(sample_chars)).alias("sample")
+        F.col(lang_col).alias("lang"),
+        F.pmod(order, F.lit(samples)).alias("number"),
+        F.struct(order.alias("order"), F.substring(text, start, F.lit(sample_chars)).alias("sample")).alias("piece"),
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "sample"))
-    rows = taken.withColumn("place", place).where(F.col("place") <= samples).drop("place").collect()
+    rows = taken.groupBy("lang", "number").agg(F.min("piece").alias("first")).select("lang", "first.order", "first.sample").collect()
     found: dict[str, list[str]] = {}
     for row in sorted(rows):
         found.setdefault(row.lang, []).append(row.sample)

@@ -32,3 +32,12 @@ def test_odd_rows(odd_documents, no_documents):
 def test_samples_are_bounded(odd_documents):
     learned = language.learn_dictionaries(odd_documents, samples=2, sample_chars=10)
     assert set(learned) == {"en"} and len(learned["en"]) <= 21
+
+
+def test_copies_count_once_in_any_layout(spark):
+    # Made-up texts; one of them is repeated many times.
+    texts = [f"text number {i} with words" for i in range(40)] + ["the very same text"] * 60
+    rows = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
+    learned = language.learn_dictionaries(rows.repartition(7), samples=16)
+    assert learned == language.learn_dictionaries(rows.coalesce(1).orderBy("text"), samples=16)
+    assert learned["aa"].count(b"very same") <= 1
