@@ -174,6 +174,20 @@ def test_changes_stamped_ahead_or_very_late_are_counted(spark, tmp_path):
     assert hourly.selectExpr("sum(invoices_approx)").first()[0] == 7
 
 
+def test_closed_windows_are_written_once_and_in_few_rows(spark, tmp_path):
+    files = [[(1, "a", 3, 0, 1), (2, "b", 3, 5, 6)], [(3, "c", 3, 50, 51)], [(1, "a", 3, 0, 30), (4, "d", 3, 80, 100)]]
+    data, out = _made_up_feed(spark, tmp_path / "data", files), str(tmp_path / "out")
+    windows.sliding_stuck_counts(spark, data, out_dir=out, max_files_per_trigger=1)
+    closed = windows.closed_windows(spark, out).collect()
+    # By hour 100, all windows that end by hour 52 are closed: 204 hold a change up to hour 5 and 24 that of hour 50.
+    # The first count rises to 2 and falls to 1 again. The second file closed the windows until hour 3, so one row more.
+    step = windows.timedelta(minutes=5)
+    assert sum((r.last - r.first) // step + 1 for r in closed) == 204 + 24
+    assert sorted(r.n for r in closed) == [1, 1, 1, 1, 2]
+    starts = [r.first + i * step for r in closed for i in range((r.last - r.first) // step + 1)]
+    assert len(starts) == len(set(starts))
+
+
 def test_earlier_delivery_in_a_later_file_wins(spark, tmp_path):
     data = _made_up_feed(spark, tmp_path / "data", [[(1, "a", 3, 0, 5), (2, "b", 3, 0, 1)], [(1, "a", 3, 0, 2), (2, "b", 3, 0, 4)]])
     rows = state.dedupe_change_feed(spark, data, out_dir=str(tmp_path / "out"), max_files_per_trigger=1).collect()
