@@ -104,13 +104,14 @@ def state_intervals(changes: DataFrame) -> DataFrame:
     return changes.withColumn("valid_to", F.lead("changed_at").over(invoice_order()))
 
 
-def latest_state(changes: DataFrame) -> DataFrame:
+def latest_state(changes: DataFrame, keys: tuple[str, ...] = INVOICE) -> DataFrame:
     """One row per invoice: its change with the greatest ``(changed_at, change_seq)``, whatever
-    the arrival order. A max over a struct, so it is order-independent and combines map-side."""
+    the arrival order. A max over a struct, so it is order-independent and combines map-side.
+    ``keys`` may name columns beside the invoice's that follow from it."""
     others = [c for c in CHANGE_COLUMNS if c not in ("changed_at", "change_seq", "received_at", *INVOICE)]
-    best = changes.groupBy(*INVOICE).agg(F.max(F.struct("changed_at", "change_seq", *others)).alias("s"))
+    best = changes.groupBy(*keys).agg(F.max(F.struct("changed_at", "change_seq", *others)).alias("s"))
     return best.select(
-        *INVOICE,
+        *keys,
         *[F.col(f"s.{c}").alias(c) for c in others],
         F.col("s.changed_at").alias("changed_at"),
         F.col("s.change_seq").alias("change_seq"),

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from sendwatch.operators.changes import INVOICE
 
 BUCKETS = 64
+# Tasks that may share the rows of one bucket.
+SLICES = 4
 
 
 class BucketTable:
@@ -24,8 +26,16 @@ class BucketTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = BUCKETS):
         self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
 
+    def slice(self) -> Column:
+        return F.pmod(F.xxhash64(*INVOICE), F.lit(self.buckets * SLICES)).cast("int")
+
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*INVOICE), F.lit(self.buckets)).cast("int")
+        return F.pmod(self.slice(), F.lit(self.buckets))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Rows with their ``slice``, all rows of a slice in one task. What groups them by ``slice`` and invoice,
+        and ``replace`` in the end, need not move them again."""
+        return rows.withColumn("slice", self.slice()).repartition("slice")
 
     def slots(self, batch_id: int) -> dict[int, int]:
         """The current slot of every filled bucket, as batch ``batch_id`` left it."""
@@ -52,16 +62,14 @@ class BucketTable:
 
     def replace(self, rows: DataFrame, touched: list[int], slots: dict[int, int], batch_id: int) -> dict[int, int]:
         """Writes the new rows of the touched buckets and returns the slots now current. Buckets left
-        without rows have none."""
-        rows = rows.persist()
-        filled = set(self.touched(rows))
-        new = {bucket: 1 - slots.get(bucket, 1) for bucket in filled}
+        without rows have none. The rows come from ``spread`` and are read twice."""
+        new = {bucket: 1 - slots.get(bucket, 1) for bucket in self.touched(rows)}
         if new:
             pairs = [F.lit(value) for pair in new.items() for value in pair]
-            placed = rows.withColumn("bucket", self.bucket()).withColumn("slot", F.create_map(*pairs)[F.col("bucket")])
-            writer = placed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            placed = rows.drop("slice").withColumn("bucket", self.bucket())
+            placed = placed.withColumn("slot", F.create_map(*pairs)[F.col("bucket")])
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("bucket", "slot").parquet(self.path)
-        rows.unpersist()
         now = {bucket: slot for bucket, slot in slots.items() if bucket not in touched} | new
         listed = self.spark.createDataFrame(list(now.items()), "bucket int, slot int")
         listed.write.mode("overwrite").parquet(f"{self.path}-slots/turn={batch_id % 2}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sendwatch.functions.timecols import hour_ceil, hour_floor, hours, instant
 from sendwatch.operators.changes import INVOICE
 from sendwatch.operators.stuck import LOOKBACK_HOURS, SELLER_KEYS, SENDING
-from sendwatch.plans.history import STATE_ORDER, replaced_at
+from sendwatch.plans.history import STATE_ORDER
 from sendwatch.runtime import new_run_dir
 from sendwatch.streaming.buckets import BucketTable
 from sendwatch.streaming.feed import change_stream, run_to_end, table_stream_path
@@ -33,22 +33,28 @@ def left_lookback(lookback_hours: int) -> Column:
     return hour_floor(created) + hours(lookback_hours + 1)
 
 
-def stuck_spans(known: DataFrame, arriving: DataFrame, lookback_hours: int) -> tuple[DataFrame, DataFrame]:
-    """The new state of all invoices of a batch, and what the batch changes in the ledger.
+def mark_changes(table: BucketTable, known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """All states of the touched invoices: which is the newest (``place`` 1), when a newer one ``replaced`` each
+    and whether it is ``old``.
 
     ``known`` has the invoices' states so far and ``arriving`` the new changes, both with ``visible``, the
     first hour whose report knows them. Repeated deliveries are known from the first on.
     """
-    first_seen = F.min("visible").alias("visible")
     both = arriving.withColumn("old", F.lit(False)).unionByName(known.withColumn("old", F.lit(True)))
-    changes = both.groupBy(*STATE_COLUMNS).agg(first_seen, F.max("old").alias("old"))
-    marked = changes.withColumns({"replaced": replaced_at(F.col("visible")), "place": newest_row()})
-    state = marked.where(F.col("place") == 1)
+    changes = table.spread(both).groupBy("slice", *STATE_COLUMNS).agg(F.min("visible").alias("visible"), F.max("old").alias("old"))
+    newest_first = Window.partitionBy("slice", *INVOICE).orderBy(*[F.desc_nulls_last(c) for c in STATE_ORDER])
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return changes.withColumns({"replaced": F.min("visible").over(newer), "place": F.row_number().over(newest_first)})
+
+
+def ledger_entries(marked: DataFrame, lookback_hours: int) -> DataFrame:
+    """What the changes of a batch change in the ledger."""
     out_of_range = left_lookback(lookback_hours)
     stuck = marked.where((F.col("send_tax_status") == SENDING) & (F.col("visible") < out_of_range))
     # A state replaced within the hour in which it came was never reported: its span is empty.
     end = F.greatest(F.least(F.coalesce("replaced", out_of_range), out_of_range), "visible")
     spans = stuck.select(*GROUP, "old", "visible", end.alias("end"), out_of_range.alias("planned_end"))
+    spans = spans.where("NOT old OR end < planned_end")
 
     def entry(hour: str, change: int) -> Column:
         return F.struct(F.col(hour).alias("hour"), F.lit(change).cast("bigint").alias("change"))
@@ -56,12 +62,7 @@ def stuck_spans(known: DataFrame, arriving: DataFrame, lookback_hours: int) -> t
     # What was known stays in the ledger; only its end moves forward.
     added = F.array(entry("visible", 1), entry("end", -1))
     moved = F.array(entry("planned_end", 1), entry("end", -1))
-    entries = spans.select(*GROUP, F.inline(F.when(F.col("old"), moved).otherwise(added)))
-    return state.select(*STATE_COLUMNS, "visible"), entries
-
-
-def newest_row() -> Column:
-    return F.row_number().over(Window.partitionBy(*INVOICE).orderBy(*[F.desc_nulls_last(c) for c in STATE_ORDER]))
+    return spans.select(*GROUP, F.inline(F.when(F.col("old"), moved).otherwise(added)))
 
 
 def settle(entries: DataFrame) -> DataFrame:
@@ -100,20 +101,18 @@ def live_batch(batch: DataFrame, batch_id: int, out: str, lookback_hours: int) -
     if reported is not None:
         passed = max(passed, reported)
         visible = F.greatest(visible, instant(reported) + hours(1))
-    arriving = batch.select(*STATE_COLUMNS, visible.alias("visible")).persist()
+    arriving = batch.select(*STATE_COLUMNS, visible.alias("visible"))
     slots = table.slots(batch_id - 1)
     touched = table.touched(arriving)
-    changed = arriving.select(*INVOICE).distinct()
     stored = table.rows({b: s for b, s in slots.items() if b in touched})
-    state, entries = stuck_spans(stored.join(changed, list(INVOICE), "left_semi"), arriving, lookback_hours)
-    table.replace(state.unionByName(stored.join(changed, list(INVOICE), "left_anti")), touched, slots, batch_id)
-
-    settle(ledger.unionByName(entries)).write.mode("overwrite").parquet(f"{out}/working")
+    marked = mark_changes(table, stored, arriving).persist()
+    table.replace(marked.where("place = 1").select("slice", *STATE_COLUMNS, "visible"), touched, slots, batch_id)
+    settle(ledger.unionByName(ledger_entries(marked, lookback_hours))).write.mode("overwrite").parquet(f"{out}/working")
+    marked.unpersist()
     ledger = spark.read.schema(LEDGER).parquet(f"{out}/working")
     reports_until(ledger, passed, reported).write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
     past = F.when(F.col("hour") <= instant(passed), instant(passed)).otherwise(F.col("hour"))
     keep_ledger(settle(ledger.withColumn("hour", past)), passed, out, batch_id, table)
-    arriving.unpersist()
 
 
 def keep_ledger(ledger: DataFrame, reported: str | None, out: str, batch_id: int, table: BucketTable) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwatch.functions.timecols import hours, instant, ntz
-from sendwatch.operators.changes import CHANGE_COLUMNS, first_deliveries, latest_state
+from sendwatch.operators.changes import CHANGE_COLUMNS, INVOICE, first_deliveries, latest_state
 from sendwatch.operators.stuck import LOOKBACK_HOURS, report_columns, seller_counts
 from sendwatch.runtime import new_run_dir
 from sendwatch.plans.changes import INVOICE_SNAPSHOT_SQL
@@ -141,14 +141,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, keep=None) -> DataF
     """
     table = BucketTable(batch.sparkSession, path, STATE_SCHEMA)
     slots = table.slots(batch_id - 1)
-    batch = batch.persist()
     touched = table.touched(batch)
-    merged = merge_latest(table.rows({b: s for b, s in slots.items() if b in touched}), batch)
+    stored = table.rows({b: s for b, s in slots.items() if b in touched})
+    merged = latest_state(table.spread(batch.select(*STATE_COLUMNS).unionByName(stored)), ("slice", *INVOICE))
     if keep is not None:
         merged = merged.where(keep)
+    merged = merged.persist()
     now = table.replace(merged, touched, slots, batch_id)
     table.finish(batch_id)
-    batch.unpersist()
+    merged.unpersist()
     return table.rows(now)
 
 
