@@ -41,6 +41,15 @@ def _stands_alone(piece: str) -> bool:
     return not piece[-1].isspace() and not (piece[0] in " \n" and piece[1].isspace())
 
 
+# Finds every piece that does not stand alone, in pieces with a zero character behind each.
+TOUCHES_SPACE = re.compile(r"\s\0|[ \n]\s")
+
+
+def _all_stand_alone(pieces: Iterable[str]) -> bool:
+    """Whether ``_stands_alone`` holds for all pieces; most need only one search through them together."""
+    return not TOUCHES_SPACE.search("\0".join(pieces) + "\0") or all(map(_stands_alone, pieces))
+
+
 def _join_white_space(pieces: list[str]) -> list[str]:
     """Pieces whose borders lie inside a run of white space are put together again."""
     groups: list[list[str]] = []
@@ -85,7 +94,8 @@ class WordEncoder:
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         cut = [pieces_of(text) for text in texts]
         new = set().union(*cut).difference(self.known)
-        if not all(map(_stands_alone, new)):
+        alone = _all_stand_alone(new)
+        if not alone:
             cut = [p if all(map(_stands_alone, new.intersection(p))) else _join_white_space(p) for p in cut]
             new = set().union(*cut).difference(self.known)
         words = list(new)
@@ -95,9 +105,10 @@ class WordEncoder:
             self.known.clear()
         self.known.update(fresh)
         packed = [b"".join(map(self.known.__getitem__, p)) for p in cut]
-        for word in words:
-            if len(word) > CACHED_CHARS or not _stands_alone(word):
-                del self.known[word]
+        if not alone or max(map(len, words), default=0) > CACHED_CHARS:
+            for word in words:
+                if len(word) > CACHED_CHARS or not _stands_alone(word):
+                    del self.known[word]
         return packed
 
 
@@ -126,9 +137,7 @@ def rank_encoding(definition: str):
         return None
     import tiktoken
 
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    as_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    as_byte = token_bytes()
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     ranks = {bytes(map(as_byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
     merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
@@ -167,53 +176,69 @@ class RankEncoder:
         return list(map(self.encode, texts))
 
 
-# A word of plain letters and the punctuation behind it; the apostrophe may belong to either.
-WORD_AND_MARKS = re.compile(r"[ \n]?([A-Za-z]+)([!-&(-/:-@\[-`{-~]+)")
+# Western European letters. Each takes one or two bytes, and their small and capital forms differ in the last.
+SMALL, CAPITAL = "a-zß-öø-þ", "A-ZÀ-ÖØ-Þ"
+# A word of such letters and the punctuation behind it, if any; the apostrophe may belong to either.
+WORD_AND_MARKS = re.compile(rf"[ \n]?([{SMALL}{CAPITAL}]+)([!-&(-/:-@\[-`{{-~]*)")
+# The last letter of a word, as a capital. The sharp s has none of two bytes and takes a letter that is not used.
+LAST_LETTER = {c: c.upper() for c in map(chr, [*range(97, 123), *range(224, 247), *range(248, 255)])} | {"ß": "ÿ"}
+AS_LAST = LAST_LETTER | {c: c for c in LAST_LETTER.values() if c != "ÿ"}
+
+
+def token_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class LetterWords:
-    """Ids of words of plain small letters, many words in one call.
+    """Ids of words of letters in any case, many words in one call.
 
-    The vocabulary marks tokens that end a word. Here an upper-case last letter does, so that a run
+    The vocabulary marks tokens that end a word. Here a capital last letter does, so that a run
     of words needs no separators and every token that ends in one closes a word.
     """
 
     def __init__(self, vocabulary: dict[str, int], word_end: str):
         import tiktoken
 
-        ranks = {}
+        as_byte = token_bytes()
+        last = {small.encode()[-1]: capital.encode()[-1] for small, capital in LAST_LETTER.items()}
+        inner = {b for small in LAST_LETTER for b in small.encode()}
+        ranks, closing = {}, []
         for token, number in vocabulary.items():
-            body = token.removesuffix(word_end)
-            if body.isascii() and body.isalpha() and body.islower():
-                ranks[(body if body == token else body[:-1] + body[-1].upper()).encode()] = number
-        self.encoding = tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+            body = [as_byte.get(c, -1) for c in token.removesuffix(word_end)]
+            if not body or not inner.issuperset(body):
+                continue
+            if token.endswith(word_end):
+                if body[-1] not in last:
+                    continue
+                body[-1] = last[body[-1]]
+                closing.append(number)
+            ranks[bytes(body)] = number
+        pattern = f"[{SMALL}]*[{CAPITAL}ÿ]"
+        self.encoding = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[number for token, number in ranks.items() if token[-1:].isupper()]] = True
+        self.closes[closing] = True
 
-    def encode_all(self, words: list[str]) -> list[list[int]]:
-        ids = self.encoding.encode_to_numpy("".join([w[:-1] + w[-1].upper() for w in words]))
-        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
-        listed = ids.tolist()
-        return [listed[start:end] for start, end in zip([0, *ends], ends)]
+    def encode_all(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word."""
+        ids = self.encoding.encode_to_numpy("".join([w[:-1].lower() + AS_LAST[w[-1]] for w in words]))
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        packed = ids.astype("<u4").tobytes()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def _folded(strings: list[str], encode_all: Callable[[list[str]], Iterable[list[int]]], letters: LetterWords):
-    """Encodes each distinct word once, whatever its letter case, white space and punctuation.
+def _folded(strings: list[str], encode_all: Callable[[list[str]], Iterable[list[int]]], letters: LetterWords) -> list[bytes]:
+    """The packed ids of strings: letters in bulk, the punctuation behind them and all other strings by ``encode_all``.
 
     For tokenizers that lower-case texts, drop white space and never join letters and punctuation.
     """
-    parts = []
-    for string in strings:
-        found = WORD_AND_MARKS.fullmatch(string)
-        if found:
-            parts.append((found[1].lower(), found[2]))
-        else:
-            parts.append((string.strip(" \n").lower() if string.isascii() else string,))
-    distinct = set().union(*parts)
-    words = [p for p in distinct if p.isascii() and p.isalpha()]
-    others = list(distinct.difference(words))
-    ids = dict(zip(words, letters.encode_all(words))) | dict(zip(others, encode_all(others)))
-    return ([*ids[p[0]], *ids[p[1]]] if len(p) == 2 else ids[p[0]] for p in parts)
+    found = [(m[1], m[2]) if m else ("", s) for s, m in zip(strings, map(WORD_AND_MARKS.fullmatch, strings))]
+    others = list({rest for _, rest in found if rest})
+    known = {"": b""} | {s: array("I", ids).tobytes() for s, ids in zip(others, encode_all(others))}
+    words = iter(letters.encode_all([word for word, _ in found if word]))
+    return [next(words) + known[rest] if word else known[rest] for word, rest in found]
 
 
 @lru_cache(maxsize=4)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import random
 from array import array
 
 import pytest
 from tokenizers import Tokenizer
 
-from sendwatch.llm.words import WordEncoder, library_encoder, pieces_of
+from sendwatch.llm.words import LetterWords, WordEncoder, _folded, library_encoder, library_tokenizer, pieces_of
 
 PARTS = ["a", "b", "The", " ", "\n", "  ", "\t", "'s", "1", "23", ".", " ", "é", "é", "\x1f", "\x1c", "漢", "<|endoftext|>", "Σ", "\r\n"]
 
@@ -33,3 +34,21 @@ def test_memory_is_bounded_and_results_are_not_affected():
     for text in texts:
         assert encoder.encode(text) == array("I", [len(p) for p in pieces_of(text)]).tobytes()
         assert len(encoder.known) <= 10
+
+
+def test_accented_words_are_encoded_in_bulk(tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        definition = f.read()
+    model = json.loads(definition)["model"]
+    library = library_tokenizer(definition, special_as_text=True)
+    left_over = []
+
+    def encode_all(strings):
+        left_over.extend(strings)
+        return [e.ids for e in library.encode_batch_fast(strings, add_special_tokens=False)]
+
+    strings = [" Straße", "été,", "\nÉTÉ", " ñandú!!", " groß", "àÿ", " l'été", " naïve", "Ý", " 12"]
+    packed = _folded(strings, encode_all, LetterWords(model["vocab"], model["end_of_word_suffix"]))
+    want = [e.ids for e in library.encode_batch_fast(strings, add_special_tokens=False)]
+    assert [array("I", p).tolist() for p in packed] == want
+    assert sorted(left_over) == sorted(["àÿ", " l'été", " 12", ",", "!!"])
